@@ -111,7 +111,7 @@ def report_backfill_by_year(spark: SparkSession, data_dir: str, as_of_dates=None
     tag table is as small as the list.
     """
     days = sorted({as_date(d) for d in (as_of_dates or [f"{y}-03-10" for y in range(2016, 2027)])})
-    spec = [(d, years_before(d, EXTREMA.history_years), *release_year_bounds(d)) for d in days]
+    spec = [(d, years_before(d, EXTREMA.history_years), d, *release_year_bounds(d)) for d in days]
     runs = spark.createDataFrame(spec, "asOf DATE, priceFrom DATE, priceTo DATE, relFrom DATE, relTo DATE")
     releases = typed_releases(spark, data_dir)
     events = (

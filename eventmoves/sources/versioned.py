@@ -1,0 +1,106 @@
+"""A table stored as immutable versions and a commit log.
+
+Without a transactional table format, an upsert that rewrote files in place
+could lose rows if it stopped half-way.  Here every change writes new files
+into a fresh folder, and only then appends one row per written part to the
+commit log (``<root>/_log``).  Readers take, for each part, the folder of the
+latest committed version, so a run that stops before its log rows are written
+leaves the table exactly as it was, and running it again is safe.
+
+A table may be split into parts by a column (for instance the year of a
+date); a change then rewrites only the parts it touches.  Each log row also
+carries a ``tag`` (such as a stream's batch id), so a change that was already
+committed can be recognised and skipped.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOG_DDL = "version BIGINT, tag STRING, part STRING, path STRING, committedAt TIMESTAMP"
+WHOLE = "*"
+
+
+class VersionedTable:
+    """Versions of a table under ``root``, read and changed with Spark."""
+
+    def __init__(self, spark: SparkSession, root: str, ddl: str, part_col: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.ddl = ddl
+        self.part_col = part_col
+
+    @property
+    def _log_path(self) -> str:
+        return f"{self.root}/_log"
+
+    def log(self) -> DataFrame:
+        """The commit log; empty before the first commit."""
+        try:
+            return self.spark.read.schema(LOG_DDL).parquet(self._log_path)
+        except Exception as e:  # the log folder does not exist yet
+            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+                return self.spark.createDataFrame([], LOG_DDL)
+            raise
+
+    def _current_parts(self) -> list:
+        latest = self.log().groupBy("part").agg(F.max(F.struct("version", "path")).alias("v"))
+        return [(r["part"], r["v"]["path"]) for r in latest.collect()]
+
+    def has_tag(self, tag: str) -> bool:
+        return self.log().where(F.col("tag") == tag).limit(1).count() > 0
+
+    def read(self) -> DataFrame:
+        """The current rows: the latest committed version of every part."""
+        paths = [p for _, p in self._current_parts()]
+        if not paths:
+            return self.spark.createDataFrame([], self.ddl)
+        return self.spark.read.schema(self.ddl).parquet(*paths)
+
+    def read_parts(self, parts) -> DataFrame:
+        """The current rows of the given parts only."""
+        wanted = {str(p) for p in parts}
+        paths = [p for part, p in self._current_parts() if part in wanted]
+        if not paths:
+            return self.spark.createDataFrame([], self.ddl)
+        return self.spark.read.schema(self.ddl).parquet(*paths)
+
+    def commit(self, rows: DataFrame, tag: str, parts=None) -> None:
+        """Write ``rows`` as the new content of the parts they cover and log it.
+
+        For a table with a part column, ``parts`` lists the part values being
+        replaced (a part listed without rows becomes empty); without one,
+        ``rows`` replace the whole table.
+        """
+        version = self._next_version()
+        base = f"{self.root}/data/v{version:09d}-{uuid.uuid4().hex}"
+        rows = rows.select(*[F.col(c) for c in self.spark.createDataFrame([], self.ddl).columns])
+        if self.part_col is None:
+            rows.write.mode("errorifexists").parquet(base)
+            entries = [(WHOLE, base)]
+        else:
+            staged = rows.withColumn("_part", F.col(self.part_col).cast("string"))
+            staged.write.mode("errorifexists").partitionBy("_part").parquet(base)
+            listed = [str(p) for p in (parts or [])]
+            entries = [(p, f"{base}/_part={p}") for p in listed]
+            empty = [p for p in listed if not self._exists(f"{base}/_part={p}")]
+            for p in empty:
+                self.spark.createDataFrame([], self.ddl).write.parquet(f"{base}/_part={p}")
+        now = _dt.datetime.now(_dt.timezone.utc)
+        log_rows = [(version, tag, part, path, now) for part, path in entries]
+        self.spark.createDataFrame(log_rows, LOG_DDL).coalesce(1).write.mode("append").parquet(self._log_path)
+
+    def _next_version(self) -> int:
+        last = self.log().agg(F.max("version")).first()[0]
+        return 0 if last is None else int(last) + 1
+
+    def _exists(self, path: str) -> bool:
+        try:
+            self.spark.read.parquet(path).schema
+            return True
+        except Exception:
+            return False
