@@ -174,6 +174,7 @@ def sliding_moves(prices: DataFrame, k: int, value: str = "close") -> DataFrame:
     """
     order = Window.partitionBy("quote").orderBy("date")
     whole = Window.partitionBy("quote")
+    whole_ordered = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     x = prices.select(
         "quote",
         "date",
@@ -182,8 +183,10 @@ def sliding_moves(prices: DataFrame, k: int, value: str = "close") -> DataFrame:
         F.lead(value, k - 1).over(order).alias("_ev"),
         F.row_number().over(order).alias("_i"),
         F.count(F.lit(1)).over(whole).alias("_n"),
-        F.last("date").over(order.rowsBetween(0, Window.unboundedFollowing)).alias("_ld"),
-        F.last(value).over(order.rowsBetween(0, Window.unboundedFollowing)).alias("_lv"),
+        # Whole-partition frames are computed once per quote; a frame from the
+        # current row to the end would be recomputed for every row.
+        F.last("date").over(whole_ordered).alias("_ld"),
+        F.last(value).over(whole_ordered).alias("_lv"),
     )
     keep = F.col("_ed").isNotNull() | ((F.col("_n") < k) & (F.col("_i") == 1))
     return x.where(keep).select(

@@ -2,9 +2,9 @@
 
 One plan for all symbols: events and prices are paired by the band join of
 :mod:`eventmoves.operators.windows`, moves are aggregated per event, and the
-result is left-joined back to the events so that events without prices keep
-their row.  The events are the small side, so the left join touches only
-per-event rows; the prices are scanned once.
+events enter that aggregate once more without a price, so that events
+without prices keep their row with no join back to the events.  The prices
+are scanned once.
 """
 
 from __future__ import annotations
@@ -59,14 +59,20 @@ def event_moves(
         price_from=price_from, price_to=price_to,
     )
     e = F.col(event_col)
+    # Each event also enters the aggregate once with no price, so events
+    # without prices keep their row without a join back to the events.
+    no_side = F.lit(None).cast("string").alias("side")
     if profile.move == "extrema":
+        marks = events.select(*keys, no_side, F.lit(None).cast("date").alias("date"),
+                              F.lit(None).cast("double").alias(value))
+        rows = joined.select(*keys, "side", "date", value).unionByName(marks)
         b_lo, b_hi = extrema_parts(value, F.col("side") == BEFORE)
         a_lo, a_hi = extrema_parts(value, F.col("side") == AFTER)
-        per_event = joined.groupBy(*keys).agg(
+        per_event = rows.groupBy(*keys).agg(
             F.min(b_lo).alias("_blo"), F.min(b_hi).alias("_bhi"),
             F.min(a_lo).alias("_alo"), F.min(a_hi).alias("_ahi"),
         )
-        moves = per_event.select(
+        out = per_event.select(
             *keys,
             extrema_move(F.col("_blo"), F.col("_bhi")).alias("_b"),
             extrema_move(F.col("_alo"), F.col("_ahi")).alias("_a"),
@@ -75,21 +81,22 @@ def event_moves(
         )
     else:
         per_side = span_best(joined, keys + ["side"], value=value, min_rows=profile.min_rows)
-        moves = per_side.groupBy(*keys).agg(
+        marks = events.select(*keys, no_side, F.lit(None).cast("int").alias("rows"),
+                              F.lit(None).cast(per_side.schema["move"].dataType).alias("move"))
+        out = per_side.unionByName(marks).groupBy(*keys).agg(
             F.first(F.when(F.col("side") == BEFORE, F.col("move")), ignorenulls=True).alias("_b"),
             F.first(F.when(F.col("side") == AFTER, F.col("move")), ignorenulls=True).alias("_a"),
-            F.max(F.col("side") == BEFORE).alias("_bany"),
-            F.max(F.col("side") == AFTER).alias("_aany"),
+            F.coalesce(F.max(F.col("side") == BEFORE), F.lit(False)).alias("_bany"),
+            F.coalesce(F.max(F.col("side") == AFTER), F.lit(False)).alias("_aany"),
         )
-    out = events.select(*keys).join(moves, keys, "left")
     if profile.empty == "placeholder":
         if profile.move == "extrema":
             b_empty, a_empty = extrema_placeholder(), extrema_placeholder()
         else:
             b_empty = _span_placeholder(e, BEFORE, profile.days)
             a_empty = _span_placeholder(e, AFTER, profile.days)
-        b = F.when(F.coalesce(F.col("_bany"), F.lit(False)), F.col("_b")).otherwise(b_empty)
-        a = F.when(F.coalesce(F.col("_aany"), F.lit(False)), F.col("_a")).otherwise(a_empty)
+        b = F.when(F.col("_bany"), F.col("_b")).otherwise(b_empty)
+        a = F.when(F.col("_aany"), F.col("_a")).otherwise(a_empty)
     else:
         b, a = F.col("_b"), F.col("_a")
     return out.select(*keys, b.alias("maxMovePrior"), a.alias("maxMoveAfter"))
