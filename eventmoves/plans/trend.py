@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmoves.functions.dates import DEFAULT_AS_OF, as_date, release_year_bounds, years_before
+from eventmoves.functions.dates import DEFAULT_AS_OF, as_date, years_before
 from eventmoves.functions.text import usable_close
 from eventmoves.operators import filters, screens
 from eventmoves.plans.inputs import (
@@ -105,20 +105,21 @@ def earnings_trend_adjusted(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
 def report_backfill_by_year(spark: SparkSession, data_dir: str, as_of_dates=None) -> DataFrame:
     """The flagship report as of each given day, tagged ``asOf``.
 
-    One plan for all days: each release is tagged with every ``asOf`` whose
-    look-back holds it, carrying that day's price range, and the prices are
-    scanned once for all of them.  The list of days is a parameter, so the
-    tag table is as small as the list.
+    One plan for all days: each release is tagged, by an equi-join on the
+    year, with every ``asOf`` whose look-back holds it, carrying that day's
+    price range, and the prices are scanned once for all of them.  The list of
+    days is a parameter, so the broadcast tag table is as small as the list.
     """
     days = sorted({as_date(d) for d in (as_of_dates or [f"{y}-03-10" for y in range(2016, 2027)])})
-    spec = [(d, years_before(d, EXTREMA.history_years), d, *release_year_bounds(d)) for d in days]
-    runs = spark.createDataFrame(spec, "asOf DATE, priceFrom DATE, priceTo DATE, relFrom DATE, relTo DATE")
-    releases = typed_releases(spark, data_dir)
-    events = (
-        releases.join(F.broadcast(runs), F.col("releaseDate").between(F.col("relFrom"), F.col("relTo")))
-        .select("asOf", "quote", F.col("releaseDate").alias("relDate"), "qtr", "priceFrom", "priceTo")
+    spec = [(d, d.year, years_before(d, EXTREMA.history_years), d) for d in days]
+    runs = spark.createDataFrame(spec, "asOf DATE, runYear INT, priceFrom DATE, priceTo DATE")
+    # A release of year y is in the look-back of every day of years y+1 .. y+4.
+    years = F.explode(F.sequence(F.year("releaseDate") + 1, F.year("releaseDate") + 4)).alias("runYear")
+    releases = typed_releases(spark, data_dir).select("quote", "releaseDate", "qtr", years)
+    events = releases.join(F.broadcast(runs), "runYear").select(
+        "asOf", "quote", F.col("releaseDate").alias("relDate"), "qtr", "priceFrom", "priceTo"
     )
-    lo, hi = min(s[1] for s in spec), max(s[2] for s in spec)
+    lo, hi = min(s[2] for s in spec), max(s[3] for s in spec)
     prices = filters.prices_between_closed(typed_prices(spark, data_dir), lo, hi)
     moves = event_moves(
         events, prices, EXTREMA, keys=["asOf", "quote", "relDate", "qtr"], price_from="priceFrom", price_to="priceTo"
