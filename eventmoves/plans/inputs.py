@@ -16,9 +16,13 @@ from eventmoves.sources import tables
 from eventmoves.sources.records import price_of_record, release_of_record
 
 
-def typed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prices of record ``quote, date, close, adjClose`` of the raw feed."""
-    return price_of_record(tables.daily_prices(spark, data_dir))
+def typed_prices(spark: SparkSession, data_dir: str, with_adj_close: bool = True) -> DataFrame:
+    """Prices of record ``quote, date, close, adjClose`` of the raw feed
+    (``adjClose`` left out, and not read, when ``with_adj_close`` is false)."""
+    raw = tables.daily_prices(spark, data_dir)
+    if not with_adj_close:
+        raw = raw.drop("adj_close")
+    return price_of_record(raw, with_adj_close)
 
 
 def typed_releases(spark: SparkSession, data_dir: str) -> DataFrame:

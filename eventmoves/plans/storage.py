@@ -35,7 +35,7 @@ def report_csv_sink(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out
     """Write the flagship report as one CSV file per symbol under ``out``
     (which must not exist) and return the written rows read back."""
     out = out or scratch_path(spark, "report_csv_sink")
-    report = trend_report(typed_prices(spark, data_dir), typed_releases(spark, data_dir), as_of)
+    report = trend_report(typed_prices(spark, data_dir, with_adj_close=False), typed_releases(spark, data_dir), as_of)
     write_report_csv(report, out)
     return read_report_csv(spark, out)
 
@@ -48,7 +48,7 @@ def report_csv_read(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, pat
     """
     if path is None:
         path = scratch_path(spark, "report_csv")
-        report = trend_report(typed_prices(spark, data_dir), typed_releases(spark, data_dir), as_of)
+        report = trend_report(typed_prices(spark, data_dir, with_adj_close=False), typed_releases(spark, data_dir), as_of)
         write_report_csv(report, path)
     return read_report_csv(spark, path)
 
@@ -73,7 +73,7 @@ def report_upsert(spark: SparkSession, data_dir: str, runs=("2025-03-10", "2026-
     lasting report table under ``root``; return the table after the last run."""
     root = root or scratch_path(spark, "report_table")
     table = VersionedTable(spark, root, STORED_REPORT_DDL)
-    prices, releases = typed_prices(spark, data_dir), typed_releases(spark, data_dir)
+    prices, releases = typed_prices(spark, data_dir, with_adj_close=False), typed_releases(spark, data_dir)
     for as_of in runs:
         merge_report(table, trend_report(prices, releases, as_of), as_of)
     return table.read()

@@ -51,21 +51,21 @@ def earnings_trend_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     """For each release of the last four full years, the largest high-to-low
     close move in the four weeks before and after it; written as one CSV per
     symbol under ``out`` and returned as read back."""
-    report = trend_report(typed_prices(spark, data_dir), typed_releases(spark, data_dir), as_of)
+    report = trend_report(typed_prices(spark, data_dir, with_adj_close=False), typed_releases(spark, data_dir), as_of)
     return _written(spark, report, out, "earnings_trend_report")
 
 
 def earnings_trend_span(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """For each release, the signed largest move over runs of three or more
     trading days strictly inside the four weeks before and after it."""
-    return trend_report(typed_prices(spark, data_dir), typed_releases(spark, data_dir), as_of, SPAN)
+    return trend_report(typed_prices(spark, data_dir, with_adj_close=False), typed_releases(spark, data_dir), as_of, SPAN)
 
 
 def moves_by_quarter(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, quarter: int = 1) -> DataFrame:
     """One reported quarter's releases across recent years with the signed
     largest span move in the 20 days before and after each."""
     return trend_report(
-        typed_prices(spark, data_dir), typed_releases(spark, data_dir), as_of, SPAN21, quarter=quarter
+        typed_prices(spark, data_dir, with_adj_close=False), typed_releases(spark, data_dir), as_of, SPAN21, quarter=quarter
     )
 
 
@@ -74,7 +74,7 @@ def symbol_trend_report(
 ) -> DataFrame:
     """The flagship report of one ticker as a user types it, written as CSV."""
     q = normalized_ticker(ticker)
-    prices = typed_prices(spark, data_dir).where(F.col("quote") == q)
+    prices = typed_prices(spark, data_dir, with_adj_close=False).where(F.col("quote") == q)
     releases = typed_releases(spark, data_dir).where(F.col("quote") == q)
     return _written(spark, trend_report(prices, releases, as_of), out, "symbol_trend_report")
 
@@ -82,7 +82,7 @@ def symbol_trend_report(
 def symbol_span_report(spark: SparkSession, data_dir: str, ticker: str = " hx7", as_of=DEFAULT_AS_OF) -> DataFrame:
     """The span-profile report of one ticker as a user types it."""
     q = normalized_ticker(ticker)
-    prices = typed_prices(spark, data_dir).where(F.col("quote") == q)
+    prices = typed_prices(spark, data_dir, with_adj_close=False).where(F.col("quote") == q)
     releases = typed_releases(spark, data_dir).where(F.col("quote") == q)
     return trend_report(prices, releases, as_of, SPAN)
 
@@ -90,7 +90,7 @@ def symbol_span_report(spark: SparkSession, data_dir: str, ticker: str = " hx7",
 def watchlist_trend_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The flagship report for every watched symbol, in one run."""
     watched = filters.watched_quotes(tables.read_table(spark, data_dir, "watchlist", ["quote"]))
-    prices = filters.select_symbols(typed_prices(spark, data_dir), watched)
+    prices = filters.select_symbols(typed_prices(spark, data_dir, with_adj_close=False), watched)
     releases = filters.select_symbols(typed_releases(spark, data_dir), watched)
     return trend_report(prices, releases, as_of)
 
@@ -120,7 +120,7 @@ def report_backfill_by_year(spark: SparkSession, data_dir: str, as_of_dates=None
         "asOf", "quote", F.col("releaseDate").alias("relDate"), "qtr", "priceFrom", "priceTo"
     )
     lo, hi = min(s[2] for s in spec), max(s[3] for s in spec)
-    prices = filters.prices_between_closed(typed_prices(spark, data_dir), lo, hi)
+    prices = filters.prices_between_closed(typed_prices(spark, data_dir, with_adj_close=False), lo, hi)
     moves = event_moves(
         events, prices, EXTREMA, keys=["asOf", "quote", "relDate", "qtr"], price_from="priceFrom", price_to="priceTo"
     )
@@ -129,7 +129,7 @@ def report_backfill_by_year(spark: SparkSession, data_dir: str, as_of_dates=None
 
 def nest_release_moves(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The flagship result as nested records: release, move before, move after."""
-    return nest_report(trend_report(typed_prices(spark, data_dir), typed_releases(spark, data_dir), as_of))
+    return nest_report(trend_report(typed_prices(spark, data_dir, with_adj_close=False), typed_releases(spark, data_dir), as_of))
 
 
 def flatten_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -139,7 +139,7 @@ def flatten_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> D
 
 def flagship(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The flagship report as a lazy plan, without writing it."""
-    return trend_report(typed_prices(spark, data_dir), typed_releases(spark, data_dir), as_of)
+    return trend_report(typed_prices(spark, data_dir, with_adj_close=False), typed_releases(spark, data_dir), as_of)
 
 
 def moves_by_quarter_year(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -169,7 +169,7 @@ def window_coverage(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
     from eventmoves.operators.windows import AFTER, BEFORE, event_window_join
 
     events = profile_releases(typed_releases(spark, data_dir), as_of, EXTREMA)
-    prices = profile_prices(typed_prices(spark, data_dir), as_of, SPAN)
+    prices = profile_prices(typed_prices(spark, data_dir, with_adj_close=False), as_of, SPAN)
     joined = event_window_join(events, prices, EXTREMA.days)
     flagship_from = F.lit(years_before(as_of, EXTREMA.history_years))
     gap = F.abs(F.datediff("date", "relDate"))
@@ -242,7 +242,7 @@ def moves_around_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed span moves in the four weeks before and after each target date
     users entered, over the symbol's whole price history."""
     moves = event_moves(
-        _targets(spark, data_dir), typed_prices(spark, data_dir), SPAN, keys=["quote", "targetDate"],
+        _targets(spark, data_dir), typed_prices(spark, data_dir, with_adj_close=False), SPAN, keys=["quote", "targetDate"],
         event_col="targetDate",
     )
     return _target_report(moves)
@@ -251,7 +251,7 @@ def moves_around_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def extrema_moves_around_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-to-low moves in the four weeks before and after each target date."""
     moves = event_moves(
-        _targets(spark, data_dir), typed_prices(spark, data_dir), EXTREMA, keys=["quote", "targetDate"],
+        _targets(spark, data_dir), typed_prices(spark, data_dir, with_adj_close=False), EXTREMA, keys=["quote", "targetDate"],
         event_col="targetDate",
     )
     return _target_report(moves)

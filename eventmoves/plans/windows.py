@@ -17,7 +17,7 @@ WINDOW_KEYS = ["quote", "relDate", "qtr", "side"]
 
 def _window_rows(spark: SparkSession, data_dir: str, as_of, profile: Profile) -> DataFrame:
     events = profile_releases(typed_releases(spark, data_dir), as_of, profile)
-    prices = profile_prices(typed_prices(spark, data_dir), as_of, profile)
+    prices = profile_prices(typed_prices(spark, data_dir, with_adj_close=False), as_of, profile)
     joined = event_window_join(events, prices, profile.days)
     return joined.select("quote", "relDate", "qtr", "side", "date", "close")
 
@@ -54,7 +54,7 @@ def max_span_move(spark: SparkSession, data_dir: str, begin="2024-01-01", end="2
     ``begin`` and ``end``; (begin, end, 0.0) when it has none there and nulls
     when it has one or two."""
     begin, end = as_date(begin), as_date(end)
-    prices = typed_prices(spark, data_dir)
+    prices = typed_prices(spark, data_dir, with_adj_close=False)
     inside = prices.where((F.col("date") > F.lit(begin)) & (F.col("date") < F.lit(end)))
     best = moves.span_best(inside, ["quote"])
     quotes = prices.select("quote").distinct()
@@ -72,4 +72,4 @@ def max_span_move(spark: SparkSession, data_dir: str, begin="2024-01-01", end="2
 
 def sliding_moves(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """First-to-last move of every run of ``k`` trading days of each symbol."""
-    return moves.sliding_moves(typed_prices(spark, data_dir), k)
+    return moves.sliding_moves(typed_prices(spark, data_dir, with_adj_close=False), k)

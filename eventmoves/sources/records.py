@@ -16,21 +16,25 @@ from pyspark.sql import functions as F
 from eventmoves.functions.text import normalize_quote, usable_close
 
 
-def price_of_record(daily_prices: DataFrame) -> DataFrame:
+def price_of_record(daily_prices: DataFrame, with_adj_close: bool = True) -> DataFrame:
     """One typed price per (quote, date) from the raw feed.
 
     Rows with a null or NaN close are dropped.  The row with the latest
     ``fetched_at`` wins, then the larger ``fetch_id``, then the larger close;
     exact copies count once because they are equal on all of these.
-    Output: ``quote, date, close, adjClose``.
+    Output: ``quote, date, close, adjClose``, or without ``adjClose`` when
+    ``with_adj_close`` is false, so that the scan does not read it (a field
+    inside an aggregated struct cannot be pruned later).
     """
     usable = daily_prices.where(usable_close("close"))
+    carried = ["fetched_at", "fetch_id", "close"] + (["adj_close"] if with_adj_close else [])
     winners = usable.groupBy(
         normalize_quote("quote").alias("quote"), F.col("trade_date").alias("date")
-    ).agg(F.max(F.struct("fetched_at", "fetch_id", "close", "adj_close")).alias("w"))
-    return winners.select(
-        "quote", "date", F.col("w.close").alias("close"), F.col("w.adj_close").alias("adjClose")
-    )
+    ).agg(F.max(F.struct(*carried)).alias("w"))
+    out = [F.col("w.close").alias("close")]
+    if with_adj_close:
+        out.append(F.col("w.adj_close").alias("adjClose"))
+    return winners.select("quote", "date", *out)
 
 
 def release_of_record(earnings_releases: DataFrame) -> DataFrame:
