@@ -227,7 +227,7 @@ def keep_report_current(
         if report_t.has_tag(tag):
             return
         in_scope = F.col("releaseDate").between(F.lit(rel_lo), F.lit(rel_hi))
-        releases = releases_t.read().where(in_scope).select(
+        releases = releases_t.read_parts(range(rel_lo.year, rel_hi.year + 1)).where(in_scope).select(
             "quote", F.col("releaseDate").alias("relDate"), "qtr"
         )
         changed_in_range = changed.where(F.col("date").between(F.lit(price_lo), F.lit(as_of_day)))
@@ -238,8 +238,10 @@ def keep_report_current(
             if touched.limit(1).count() == 0:
                 return
             quarters = sorted(r[0] for r in touched.select("qtr").distinct().collect())
+            # Only the year parts of the history range are read.
+            history_years = range(price_lo.year, as_of_day.year + 1)
             history = (
-                prices_t.read().where(F.col("date").between(F.lit(price_lo), F.lit(as_of_day)))
+                prices_t.read_parts(history_years).where(F.col("date").between(F.lit(price_lo), F.lit(as_of_day)))
                 .join(touched.select("quote").distinct(), "quote", "left_semi")
                 .select("quote", "date", "close")
             )
