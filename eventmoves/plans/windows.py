@@ -42,6 +42,17 @@ def price_extremes(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> D
     return moves.price_extremes(_window_rows(spark, data_dir, as_of, EXTREMA), WINDOW_KEYS)
 
 
+def extrema_move(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """High-to-low close move of each flagship event window: the lowest and
+    highest closes (earliest on ties), their dates in time order, and the
+    never-negative difference."""
+    rows = _window_rows(spark, data_dir, as_of, EXTREMA)
+    lo, hi = moves.extrema_parts("close")
+    g = rows.groupBy(*WINDOW_KEYS).agg(F.min(lo).alias("_lo"), F.min(hi).alias("_hi"))
+    m = moves.extrema_move(F.col("_lo"), F.col("_hi"))
+    return g.select(*WINDOW_KEYS, m["start"].alias("start"), m["end"].alias("end"), m["amount"].alias("amount"))
+
+
 def sliding_moves_all_widths(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every run of three or more trading days inside each span-profile window."""
     return moves.span_candidates(_window_rows(spark, data_dir, as_of, SPAN), WINDOW_KEYS).select(

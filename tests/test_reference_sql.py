@@ -33,6 +33,7 @@ JOBS = {
     "event_window_join_open": windows.event_window_join_open,
     "endpoint_move": windows.endpoint_move,
     "price_extremes": windows.price_extremes,
+    "extrema_move": windows.extrema_move,
     "sliding_moves_all_widths": windows.sliding_moves_all_widths,
     "max_span_move": windows.max_span_move,
     "sliding_moves": windows.sliding_moves,
