@@ -35,7 +35,9 @@ def price_feed_quality(daily_prices: DataFrame) -> DataFrame:
         F.sum(F.when(close.isNull(), F.col("_n")).otherwise(0)).alias("nullCloseRows"),
         F.sum(F.when(F.isnan(close), F.col("_n")).otherwise(0)).alias("nanCloseRows"),
         F.sum(F.col("_n") - 1).alias("copyRows"),
-        F.count_distinct(F.when(usable_close(close), close)).alias("_closes"),
+        # Two or more different usable closes: the least differs from the greatest.
+        F.min(F.when(usable_close(close), close)).alias("_low"),
+        F.max(F.when(usable_close(close), close)).alias("_high"),
     )
     weekend = F.dayofweek("trade_date").isin(1, 7)
     per_quote = per_day.groupBy("_q").agg(
@@ -43,7 +45,7 @@ def price_feed_quality(daily_prices: DataFrame) -> DataFrame:
         F.sum("nullCloseRows").alias("nullCloseRows"),
         F.sum("nanCloseRows").alias("nanCloseRows"),
         F.sum("copyRows").alias("copyRows"),
-        F.count(F.when(F.col("_closes") >= 2, F.lit(1))).alias("revisedDays"),
+        F.count(F.when(F.col("_low") < F.col("_high"), F.lit(1))).alias("revisedDays"),
         F.count(F.when(weekend, F.lit(1))).alias("weekendDays"),
         F.min("trade_date").alias("firstDate"),
         F.max("trade_date").alias("lastDate"),
