@@ -7,12 +7,15 @@ write it and return the rows read back from what was written.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmoves.functions.dates import DEFAULT_AS_OF, as_date, years_before
-from eventmoves.functions.text import usable_close
+from eventmoves.functions.text import normalize_quote, usable_close
 from eventmoves.operators import filters, screens
+from eventmoves.operators.windows import AFTER, BEFORE, event_window_join
 from eventmoves.plans.inputs import (
     normalized_ticker,
     profile_prices,
@@ -166,8 +169,6 @@ def approx_move_quantiles(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
 def window_coverage(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """How many prices fall in each window of each flagship release, under
     the flagship range and windows and under the span range and windows."""
-    from eventmoves.operators.windows import AFTER, BEFORE, event_window_join
-
     events = profile_releases(typed_releases(spark, data_dir), as_of, EXTREMA)
     prices = profile_prices(typed_prices(spark, data_dir, with_adj_close=False), as_of, SPAN)
     joined = event_window_join(events, prices, EXTREMA.days)
@@ -194,11 +195,6 @@ def late_price_affected_releases(
 ) -> DataFrame:
     """The flagship releases whose window holds a price fetched after
     ``cutoff``: the report rows a late delivery can change."""
-    import datetime as _dt
-
-    from eventmoves.functions.text import normalize_quote
-    from eventmoves.operators.windows import event_window_join
-
     cut = cutoff if isinstance(cutoff, _dt.datetime) else _dt.datetime.fromisoformat(str(cutoff))
     if cut.tzinfo is None:
         cut = cut.replace(tzinfo=_dt.timezone.utc)
@@ -215,8 +211,6 @@ def late_price_affected_releases(
 
 
 def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    from eventmoves.functions.text import normalize_quote
-
     t = tables.read_table(spark, data_dir, "move_targets", ["quote", "target_date"])
     return (
         t.where(F.col("target_date").isNotNull())
@@ -241,17 +235,13 @@ def _target_report(moves: DataFrame) -> DataFrame:
 def moves_around_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed span moves in the four weeks before and after each target date
     users entered, over the symbol's whole price history."""
-    moves = event_moves(
-        _targets(spark, data_dir), typed_prices(spark, data_dir, with_adj_close=False), SPAN, keys=["quote", "targetDate"],
-        event_col="targetDate",
-    )
+    prices = typed_prices(spark, data_dir, with_adj_close=False)
+    moves = event_moves(_targets(spark, data_dir), prices, SPAN, keys=["quote", "targetDate"], event_col="targetDate")
     return _target_report(moves)
 
 
 def extrema_moves_around_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-to-low moves in the four weeks before and after each target date."""
-    moves = event_moves(
-        _targets(spark, data_dir), typed_prices(spark, data_dir, with_adj_close=False), EXTREMA, keys=["quote", "targetDate"],
-        event_col="targetDate",
-    )
+    prices = typed_prices(spark, data_dir, with_adj_close=False)
+    moves = event_moves(_targets(spark, data_dir), prices, EXTREMA, keys=["quote", "targetDate"], event_col="targetDate")
     return _target_report(moves)

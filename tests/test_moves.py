@@ -145,3 +145,39 @@ def test_symbols_do_not_affect_each_other(spark):
     alone = moves.span_best(a, ["quote"]).first()["move"]
     both = {r["quote"]: r["move"] for r in moves.span_best(a.unionByName(b), ["quote"]).collect()}
     assert both["AAA"] == alone
+
+
+def test_release_day_price_has_no_effect(spark):
+    rel = dt.date(2016, 6, 15)
+    base = [("AAA", rel + dt.timedelta(days=k), float(v)) for k, v in BOUNDARY.items() if k != 0]
+    with_day = base + [("AAA", rel, 1000.0)]
+    events = spark.createDataFrame([("AAA", rel, 2)], "quote STRING, relDate DATE, qtr INT")
+    for profile in (EXTREMA, SPAN, SPAN21):
+        a = event_moves(events, spark.createDataFrame(base, "quote STRING, date DATE, close DOUBLE"), profile).first()
+        b = event_moves(events, spark.createDataFrame(with_day, "quote STRING, date DATE, close DOUBLE"), profile).first()
+        assert a == b
+
+
+def test_span_never_exceeds_extrema(spark):
+    rnd = random.Random(11)
+    rows = [(f"Q{g}", day(i + 1), float(rnd.randint(1, 50))) for g in range(30) for i in range(rnd.randint(3, 12))]
+    df = spark.createDataFrame(rows, "quote STRING, date DATE, close DOUBLE")
+    from pyspark.sql import functions as F
+
+    lo, hi = moves.extrema_parts("close")
+    ext = {r["quote"]: r["m"]["amount"] for r in df.groupBy("quote").agg(F.min(lo).alias("lo"), F.min(hi).alias("hi"))
+           .select("quote", moves.extrema_move(F.col("lo"), F.col("hi")).alias("m")).collect()}
+    span = {r["quote"]: r["move"]["amount"] for r in moves.span_best(df, ["quote"]).collect()}
+    two = {r["quote"]: r["move"]["amount"] for r in moves.span_best(df, ["quote"], min_rows=2).collect()}
+    for q in ext:
+        assert abs(span[q]) <= ext[q]
+        # With runs of two rows allowed, the largest span is the full high-low range.
+        assert abs(two[q]) == ext[q]
+
+
+def test_input_order_does_not_matter(spark):
+    rows = [("AAA", day(i + 1), float(c)) for i, c in enumerate([10, 20, 5, 11, 12, 12, 3, 9])]
+    a = spark.createDataFrame(rows, "quote STRING, date DATE, close DOUBLE")
+    b = spark.createDataFrame(list(reversed(rows)), "quote STRING, date DATE, close DOUBLE").repartition(3)
+    assert moves.span_best(a, ["quote"]).collect() == moves.span_best(b, ["quote"]).collect()
+    assert sorted(moves.sliding_moves(a, 3).collect()) == sorted(moves.sliding_moves(b, 3).collect())
