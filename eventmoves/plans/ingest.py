@@ -33,17 +33,32 @@ def _release_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_price_files(spark: SparkSession, price_files: DataFrame, out: str) -> DataFrame:
     """Write typed prices to ``out/prices`` and the quarantine to
-    ``out/price_rejects``; return the typed prices as stored."""
-    pf.prices_from_files(price_files).write.mode("errorifexists").parquet(f"{out}/prices")
-    pf.price_line_rejects(price_files).write.mode("errorifexists").parquet(f"{out}/price_rejects")
+    ``out/price_rejects``; return the typed prices as stored.
+
+    Bodies are parsed once: the parsed lines are kept (memory, then local
+    disk) for both writes, and recomputed from the files if a cached part is
+    lost with its executor.
+    """
+    lines = pf.price_file_lines(price_files).persist()
+    try:
+        pf.prices_from_lines(lines).write.mode("errorifexists").parquet(f"{out}/prices")
+        pf.price_line_rejects(price_files, lines).write.mode("errorifexists").parquet(f"{out}/price_rejects")
+    finally:
+        lines.unpersist()
     return spark.read.schema(PRICES_DDL).parquet(f"{out}/prices")
 
 
 def extract_release_pages(spark: SparkSession, release_pages: DataFrame, out: str) -> DataFrame:
     """Write typed releases to ``out/releases`` and the quarantine to
-    ``out/release_rejects``; return the typed releases as stored."""
-    rp.releases_from_pages(release_pages).write.mode("errorifexists").parquet(f"{out}/releases")
-    rp.release_page_rejects(release_pages).write.mode("errorifexists").parquet(f"{out}/release_rejects")
+    ``out/release_rejects``; return the typed releases as stored.  Pages are
+    parsed once for both writes."""
+    pages = rp.page_tables(release_pages).persist()
+    try:
+        rows = rp.table_rows(pages)
+        rp.releases_from_rows(rows).write.mode("errorifexists").parquet(f"{out}/releases")
+        rp.rejects_of(pages, rows).write.mode("errorifexists").parquet(f"{out}/release_rejects")
+    finally:
+        pages.unpersist()
     return spark.read.schema(RELEASES_DDL).parquet(f"{out}/releases")
 
 

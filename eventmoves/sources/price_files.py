@@ -85,12 +85,15 @@ def skipped_price_files(price_files: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
-def price_line_rejects(price_files: DataFrame) -> DataFrame:
+def price_line_rejects(price_files: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """The quarantine of the parse: skipped files and rejected lines.
 
-    Output: ``fetchId, quote, lineNo, line, reason``.
+    ``lines`` may pass the already parsed lines of ``price_files`` so that
+    bodies are not parsed again.  Output: ``fetchId, quote, lineNo, line,
+    reason``.
     """
-    bad_lines = price_file_lines(price_files).where(F.col("reason").isNotNull())
+    parsed = lines if lines is not None else price_file_lines(price_files)
+    bad_lines = parsed.where(F.col("reason").isNotNull())
     return skipped_price_files(price_files).unionByName(
         bad_lines.select("fetchId", "quote", "lineNo", "line", "reason")
     )

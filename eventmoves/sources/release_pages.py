@@ -68,10 +68,23 @@ def table_rows(tables: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).drop("_n")
 
 
+def releases_from_rows(rows: DataFrame) -> DataFrame:
+    """Typed releases ``quote, releaseDate, qtr`` of classified table rows."""
+    ok = rows.where(F.col("reason").isNull())
+    return ok.select(normalize_quote("quote").alias("quote"), "releaseDate", "qtr").distinct()
+
+
 def releases_from_pages(release_pages: DataFrame) -> DataFrame:
     """Typed releases ``quote, releaseDate, qtr``, distinct over all pages."""
-    rows = table_rows(page_tables(release_pages)).where(F.col("reason").isNull())
-    return rows.select(normalize_quote("quote").alias("quote"), "releaseDate", "qtr").distinct()
+    return releases_from_rows(table_rows(page_tables(release_pages)))
+
+
+def rejects_of(tables: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rejected pages (rowNo 0) and rejected rows of readable pages, from
+    already parsed tables and rows.  Output: ``pageId, quote, rowNo, reason``."""
+    bad_pages = tables.where(F.col("reason").isNotNull()).select("pageId", "quote", F.lit(0).alias("rowNo"), "reason")
+    bad_rows = rows.where(F.col("reason").isNotNull()).select("pageId", "quote", "rowNo", "reason")
+    return bad_pages.unionByName(bad_rows)
 
 
 def release_page_rejects(release_pages: DataFrame) -> DataFrame:
@@ -80,6 +93,4 @@ def release_page_rejects(release_pages: DataFrame) -> DataFrame:
     Output: ``pageId, quote (as stored), rowNo, reason``.
     """
     t = page_tables(release_pages)
-    bad_pages = t.where(F.col("reason").isNotNull()).select("pageId", "quote", F.lit(0).alias("rowNo"), "reason")
-    bad_rows = table_rows(t).where(F.col("reason").isNotNull()).select("pageId", "quote", "rowNo", "reason")
-    return bad_pages.unionByName(bad_rows)
+    return rejects_of(t, table_rows(t))

@@ -89,10 +89,12 @@ def ingest_price_files_stream(
     table = _stored_prices(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_quarantine(pf.price_line_rejects(batch), f"{root}/price_rejects", batch_id)
-        ok = pf.price_file_lines(batch).where(F.col("reason").isNull())
+        lines = pf.price_file_lines(batch).persist()
+        write_quarantine(pf.price_line_rejects(batch, lines), f"{root}/price_rejects", batch_id)
+        ok = lines.where(F.col("reason").isNull())
         candidates = ok.select(normalize_quote("quote").alias("quote"), "date", "close", "adjClose", "fetchedAt", "fetchId")
         merge_prices(table, candidates, f"batch:{batch_id}")
+        lines.unpersist()
 
     stream = _stream(spark, source, PRICE_FILES_DDL, max_files)
     return _run(stream, handle, f"{root}/_checkpoint", trigger_once)
@@ -106,8 +108,11 @@ def extract_release_pages_stream(
     table = _stored_releases(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_quarantine(rp.release_page_rejects(batch), f"{root}/release_rejects", batch_id)
-        merge_releases(table, rp.releases_from_pages(batch), f"batch:{batch_id}")
+        pages = rp.page_tables(batch).persist()
+        rows = rp.table_rows(pages)
+        write_quarantine(rp.rejects_of(pages, rows), f"{root}/release_rejects", batch_id)
+        merge_releases(table, rp.releases_from_rows(rows), f"batch:{batch_id}")
+        pages.unpersist()
 
     stream = _stream(spark, source, RELEASE_PAGES_DDL, max_files)
     return _run(stream, handle, f"{root}/_checkpoint", trigger_once)
