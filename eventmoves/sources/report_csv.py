@@ -16,10 +16,16 @@ from eventmoves.schemas import REPORT_COLUMNS, REPORT_DDL
 
 
 def write_report_csv(report: DataFrame, path: str) -> None:
-    """Write ``report`` under ``path``; fails if ``path`` already exists."""
+    """Write ``report`` under ``path``; fails if ``path`` already exists.
+
+    The number of writing tasks is pinned to the shuffle partition setting:
+    left to adaptive execution, a small report would be coalesced into one
+    task that creates every symbol's file in turn.
+    """
+    writers = int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         report.select("quote", *REPORT_COLUMNS)
-        .repartition("quote")
+        .repartition(writers, "quote")
         .sortWithinPartitions("quote", "qtr", "relDate")
         .write.mode("errorifexists")
         .partitionBy("quote")
