@@ -73,6 +73,11 @@ def _run(stream: DataFrame, handler, checkpoint: str, trigger_once: bool) -> Str
     return query
 
 
+def stored_prices(spark: SparkSession, root: str) -> VersionedTable:
+    """The stored prices of record of a stream's ``root``, split by year."""
+    return VersionedTable(spark, f"{root}/prices", STORED_PRICES_DDL, part_col="year")
+
+
 def _stored_prices(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, f"{root}/prices", STORED_PRICES_DDL, part_col="year")
 
