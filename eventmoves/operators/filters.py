@@ -48,12 +48,12 @@ def releases_drop_current_year(releases: DataFrame, as_of) -> DataFrame:
     return releases.where(F.year("releaseDate") != F.lit(as_date(as_of).year))
 
 
-def releases_for_quarter(releases: DataFrame, as_of, quarter: int, years: int = 4) -> DataFrame:
-    """One reported quarter's releases from ``years`` years back onward."""
+def releases_for_quarter(releases: DataFrame, as_of, quarter: int | None, years: int = 4) -> DataFrame:
+    """One reported quarter's releases from ``years`` years back onward;
+    every quarter's when ``quarter`` is None."""
     first_year = as_date(as_of).year - years
-    return releases.where(
-        (F.col("qtr") == F.lit(int(quarter))) & (F.year("releaseDate") >= F.lit(first_year))
-    )
+    kept = releases.where(F.year("releaseDate") >= F.lit(first_year))
+    return kept if quarter is None else kept.where(F.col("qtr") == F.lit(int(quarter)))
 
 
 def watched_quotes(watchlist: DataFrame) -> DataFrame:

@@ -31,15 +31,17 @@ def typed_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_releases(releases: DataFrame, as_of, profile: Profile, quarter: int | None = None) -> DataFrame:
-    """The releases a profile reports on, as events ``quote, relDate, qtr``."""
+    """The releases a profile reports on, as events ``quote, relDate, qtr``.
+
+    For the 20-day profile, ``quarter`` picks one reported quarter; None
+    keeps all four.
+    """
     if profile.name == "extrema":
         r = filters.releases_lookback_closed(releases, as_of)
     elif profile.name == "span":
         r = filters.releases_lookback_open(releases, as_of)
     else:
-        r = filters.releases_drop_current_year(
-            filters.releases_for_quarter(releases, as_of, quarter if quarter is not None else 1), as_of
-        )
+        r = filters.releases_drop_current_year(filters.releases_for_quarter(releases, as_of, quarter), as_of)
     return r.select("quote", F.col("releaseDate").alias("relDate"), "qtr")
 
 

@@ -72,6 +72,14 @@ def moves_by_quarter(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, qu
     )
 
 
+def moves_by_all_quarters(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The 20-day span moves of every quarter's releases across recent years,
+    in one run: the rows of ``moves_by_quarter`` for quarters 1 to 4 together."""
+    return trend_report(
+        typed_prices(spark, data_dir, with_adj_close=False), typed_releases(spark, data_dir), as_of, SPAN21
+    )
+
+
 def symbol_trend_report(
     spark: SparkSession, data_dir: str, ticker: str = " hx7", as_of=DEFAULT_AS_OF, out: str | None = None
 ) -> DataFrame:

@@ -40,6 +40,7 @@ JOBS = {
     "earnings_trend_report": trend.flagship,
     "earnings_trend_span": trend.earnings_trend_span,
     "moves_by_quarter": trend.moves_by_quarter,
+    "moves_by_all_quarters": trend.moves_by_all_quarters,
     "symbol_trend_report": trend.symbol_trend_report,
     "symbol_span_report": trend.symbol_span_report,
     "watchlist_trend_report": trend.watchlist_trend_report,
