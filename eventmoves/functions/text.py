@@ -38,10 +38,15 @@ def normalize_quote(c) -> Column:
     return F.upper(strip_blanks(c))
 
 
+def _common_era(day: Column) -> Column:
+    """Keep days of year 1 or later; year 0000 parses but names no real day."""
+    return F.when(F.year(day) >= 1, day)
+
+
 def us_date(c) -> Column:
     """Parse ``M/d/yyyy`` text into a DATE; null unless it is a real day."""
     c = _col(c)
-    return F.when(c.rlike(US_DATE_PATTERN), F.try_to_date(c, "M/d/yyyy"))
+    return _common_era(F.when(c.rlike(US_DATE_PATTERN), F.try_to_date(c, "M/d/yyyy")))
 
 
 def period_month(c) -> Column:
@@ -61,7 +66,7 @@ def quarter_of_month(month: Column) -> Column:
 def iso_date(c) -> Column:
     """Parse ``yyyy-MM-dd`` text into a DATE; null unless it is a real day."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return _common_era(F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd")))
 
 
 def finite_decimal(c) -> Column:
