@@ -78,10 +78,6 @@ def stored_prices(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, f"{root}/prices", STORED_PRICES_DDL, part_col="year")
 
 
-def _stored_prices(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root}/prices", STORED_PRICES_DDL, part_col="year")
-
-
 def _stored_releases(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, f"{root}/releases", STORED_RELEASES_DDL, part_col="year")
 
@@ -91,7 +87,7 @@ def ingest_price_files_stream(
 ) -> StreamingQuery:
     """Parse landed price files as they arrive into ``root/prices``; rejected
     lines and skipped files go to ``root/price_rejects``."""
-    table = _stored_prices(spark, root)
+    table = stored_prices(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = pf.price_file_lines(batch).persist()
@@ -123,7 +119,8 @@ def extract_release_pages_stream(
     return _run(stream, handle, f"{root}/_checkpoint", trigger_once)
 
 
-def _feed_candidates(raw: DataFrame) -> DataFrame:
+def feed_candidates(raw: DataFrame) -> DataFrame:
+    """Raw feed rows with a usable close, shaped for :func:`merge_prices`."""
     return raw.where(usable_close("close")).select(
         normalize_quote("quote").alias("quote"),
         F.col("trade_date").alias("date"),
@@ -138,10 +135,10 @@ def upsert_price_feed_stream(
     spark: SparkSession, source: str, root: str, trigger_once: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
     """Upsert the raw price feed as it streams in into ``root/prices``."""
-    table = _stored_prices(spark, root)
+    table = stored_prices(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_prices(table, _feed_candidates(batch), f"batch:{batch_id}")
+        merge_prices(table, feed_candidates(batch), f"batch:{batch_id}")
 
     stream = _stream(spark, source, DAILY_PRICES_DDL, max_files)
     return _run(stream, handle, f"{root}/_checkpoint", trigger_once)
@@ -155,7 +152,7 @@ def price_files_stream_ingest(spark: SparkSession, data_dir: str, root: str | No
     """Stream the landed price files into a stored prices table; return it."""
     root = root or scratch_path(spark, "price_files_stream")
     ingest_price_files_stream(spark, table_files(data_dir, "price_files"), root)
-    return _prices_of(_stored_prices(spark, root))
+    return _prices_of(stored_prices(spark, root))
 
 
 def release_pages_stream_extract(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -169,7 +166,7 @@ def price_stream_upsert(spark: SparkSession, data_dir: str, root: str | None = N
     """Stream the raw price feed into a stored table of prices of record."""
     root = root or scratch_path(spark, "price_stream_upsert")
     upsert_price_feed_stream(spark, table_files(data_dir, "daily_prices"), root)
-    return _prices_of(_stored_prices(spark, root))
+    return _prices_of(stored_prices(spark, root))
 
 
 # --- the report kept current ---------------------------------------------------
@@ -205,7 +202,7 @@ def keep_report_current(
     as_of_day = as_date(as_of)
     price_lo = years_before(as_of_day, EXTREMA.history_years)
     rel_lo, rel_hi = release_year_bounds(as_of_day)
-    prices_t = _stored_prices(spark, root)
+    prices_t = stored_prices(spark, root)
     releases_t = _stored_releases(spark, root)
     report_t = VersionedTable(spark, f"{root}/report", STORED_REPORT_DDL, part_col="qtr")
 
@@ -226,7 +223,7 @@ def keep_report_current(
         tag = f"batch:{batch_id}"
         raw_prices = batch.where(F.col("kind") == "p").select("p.*")
         raw_releases = batch.where(F.col("kind") == "r").select("r.*")
-        changed = merge_prices(prices_t, _feed_candidates(raw_prices), tag)
+        changed = merge_prices(prices_t, feed_candidates(raw_prices), tag)
         new_releases = (
             raw_releases.where(F.col("release_date").isNotNull() & F.col("qtr").isNotNull())
             .select(normalize_quote("quote").alias("quote"), F.col("release_date").alias("releaseDate"),

@@ -28,11 +28,11 @@ def test_price_files_stream_resumes(spark, sf_mid, scratch):
     cut = files.approxQuantile("fetch_id", [0.5], 0.0)[0]
     files.where(files.fetch_id > cut).repartition(2).write.parquet(source)
     jobs.ingest_price_files_stream(spark, source, root, max_files=1)
-    first = jobs._stored_prices(spark, root).log().select("tag").distinct().count()
+    first = jobs.stored_prices(spark, root).log().select("tag").distinct().count()
     files.where(files.fetch_id <= cut).repartition(2).write.mode("append").parquet(source)
     # Started again, the stream resumes from its checkpoint and reads only the new files.
     jobs.ingest_price_files_stream(spark, source, root, max_files=1)
-    table = jobs._stored_prices(spark, root)
+    table = jobs.stored_prices(spark, root)
     assert first == 2 and table.log().select("tag").distinct().count() == 4
     got = table.read().select("quote", "date", "close", "adjClose")
     assert rows_of(got) == rows_of(ingest.price_csv_ingest(spark, sf_mid, out=os.path.join(scratch, "batch")))
@@ -42,7 +42,7 @@ def test_price_feed_upsert_out_of_order(spark, sf_small, scratch):
     source = _land(spark, sf_small, "daily_prices", os.path.join(scratch, "land"), 5, "fetch_id")
     root = os.path.join(scratch, "root")
     jobs.upsert_price_feed_stream(spark, source, root, max_files=2)
-    table = jobs._stored_prices(spark, root)
+    table = jobs.stored_prices(spark, root)
     assert table.log().select("tag").distinct().count() == 3
     assert rows_of(table.read().select("quote", "date", "close", "adjClose")) == rows_of(trend.typed_prices(spark, sf_small))
 
@@ -51,10 +51,10 @@ def test_replayed_batch_is_not_applied_twice(spark, sf_small, scratch):
     from eventmoves.streaming.merges import merge_prices
 
     root = os.path.join(scratch, "root")
-    table = jobs._stored_prices(spark, root)
+    table = jobs.stored_prices(spark, root)
     raw = tables.read_table(spark, sf_small, "daily_prices")
-    merge_prices(table, jobs._feed_candidates(raw), "batch:0")
-    merge_prices(table, jobs._feed_candidates(raw), "batch:0")
+    merge_prices(table, jobs.feed_candidates(raw), "batch:0")
+    merge_prices(table, jobs.feed_candidates(raw), "batch:0")
     assert table.log().select("version").distinct().count() == 1
     assert table.read().count() == trend.typed_prices(spark, sf_small).count()
 
