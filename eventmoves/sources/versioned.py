@@ -47,24 +47,26 @@ class VersionedTable:
                 return self.spark.createDataFrame([], LOG_DDL)
             raise
 
-    def _current_parts(self) -> list:
+    def _latest(self) -> dict:
+        """Part value to (version, path) of its latest commit, in one pass
+        over the log; one entry per part, so it stays small."""
         latest = self.log().groupBy("part").agg(F.max(F.struct("version", "path")).alias("v"))
-        return [(r["part"], r["v"]["path"]) for r in latest.collect()]
+        return {r["part"]: (r["v"]["version"], r["v"]["path"]) for r in latest.collect()}
 
     def has_tag(self, tag: str) -> bool:
+        """True when a change with this tag was already committed."""
         return self.log().where(F.col("tag") == tag).limit(1).count() > 0
 
     def read(self) -> DataFrame:
         """The current rows: the latest committed version of every part."""
-        paths = [p for _, p in self._current_parts()]
-        if not paths:
-            return self.spark.createDataFrame([], self.ddl)
-        return self.spark.read.schema(self.ddl).parquet(*paths)
+        return self._read_paths([p for _, p in self._latest().values()])
 
     def read_parts(self, parts) -> DataFrame:
         """The current rows of the given parts only."""
         wanted = {str(p) for p in parts}
-        paths = [p for part, p in self._current_parts() if part in wanted]
+        return self._read_paths([p for part, (_, p) in self._latest().items() if part in wanted])
+
+    def _read_paths(self, paths: list) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.ddl)
         return self.spark.read.schema(self.ddl).parquet(*paths)
@@ -73,34 +75,21 @@ class VersionedTable:
         """Write ``rows`` as the new content of the parts they cover and log it.
 
         For a table with a part column, ``parts`` lists the part values being
-        replaced (a part listed without rows becomes empty); without one,
+        replaced, and each of them must have rows in ``rows`` (a merge that
+        only adds or replaces rows always does); without a part column,
         ``rows`` replace the whole table.
         """
-        version = self._next_version()
+        latest = self._latest()
+        version = 1 + max((v for v, _ in latest.values()), default=-1)
         base = f"{self.root}/data/v{version:09d}-{uuid.uuid4().hex}"
-        rows = rows.select(*[F.col(c) for c in self.spark.createDataFrame([], self.ddl).columns])
+        rows = rows.select(*self.spark.createDataFrame([], self.ddl).columns)
         if self.part_col is None:
             rows.write.mode("errorifexists").parquet(base)
             entries = [(WHOLE, base)]
         else:
             staged = rows.withColumn("_part", F.col(self.part_col).cast("string"))
             staged.write.mode("errorifexists").partitionBy("_part").parquet(base)
-            listed = [str(p) for p in (parts or [])]
-            entries = [(p, f"{base}/_part={p}") for p in listed]
-            empty = [p for p in listed if not self._exists(f"{base}/_part={p}")]
-            for p in empty:
-                self.spark.createDataFrame([], self.ddl).write.parquet(f"{base}/_part={p}")
+            entries = [(str(p), f"{base}/_part={p}") for p in (parts or [])]
         now = _dt.datetime.now(_dt.timezone.utc)
         log_rows = [(version, tag, part, path, now) for part, path in entries]
         self.spark.createDataFrame(log_rows, LOG_DDL).coalesce(1).write.mode("append").parquet(self._log_path)
-
-    def _next_version(self) -> int:
-        last = self.log().agg(F.max("version")).first()[0]
-        return 0 if last is None else int(last) + 1
-
-    def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path).schema
-            return True
-        except Exception:
-            return False
