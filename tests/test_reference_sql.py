@@ -112,3 +112,25 @@ def test_query_matches_reference_sql(spark, sf_mid, duck, name):
     expected = duck.execute(reference_sql()[name]).fetchall()
     assert len(got.columns) == len(duck.description)
     assert _rows(got.collect()) == _rows(expected)
+
+
+ODD_CHECKS = [
+    "price_of_record", "release_of_record", "price_feed_quality", "earnings_trend_report", "earnings_trend_span",
+    "moves_by_quarter", "price_csv_ingest", "price_line_rejects", "earnings_html_extract", "release_page_rejects",
+    "normalize_releases", "release_row_rejects", "validate_us_dates", "moves_around_date",
+]
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd_dir):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd_dir}/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name", ODD_CHECKS)
+def test_odd_rows_match_reference_sql(spark, odd_dir, duck_odd, name):
+    got = JOBS[name](spark, odd_dir)
+    expected = duck_odd.execute(reference_sql()[name]).fetchall()
+    assert _rows(got.collect()) == _rows(expected)
