@@ -65,3 +65,25 @@ def test_top_moves_ranked_with_ties(spark):
         "quote", "qtr", "CAST(relDate AS DATE) AS relDate", "aMove")
     got = [(r["qtr"], r["rank"], r["quote"]) for r in screens.top_release_moves(df, 2).orderBy("qtr", "rank").collect()]
     assert got == [(1, 1, "C"), (1, 2, "A"), (2, 1, "E")]
+
+
+def test_nested_records_round_trip(spark, sf_mid):
+    nested = trend.nest_release_moves(spark, sf_mid)
+    flat = nested.select(
+        "earningsData.quote", "earningsData.qtr", nested["earningsData.releaseDate"].alias("relDate"),
+        nested["maxMovePrior.start"].alias("bMoveStart"), nested["maxMovePrior.end"].alias("bMoveEnd"),
+        nested["maxMovePrior.amount"].alias("bMove"), nested["maxMoveAfter.start"].alias("aMoveStart"),
+        nested["maxMoveAfter.end"].alias("aMoveEnd"), nested["maxMoveAfter.amount"].alias("aMove"),
+    )
+    assert sorted(map(tuple, flat.collect())) == sorted(map(tuple, trend.flagship(spark, sf_mid).collect()))
+
+
+def test_partition_row_counts_cover_every_price(spark, sf_mid):
+    from eventmoves.plans import storage
+
+    counts = {r["part"]: r["rows"] for r in storage.partition_row_counts(spark, sf_mid, parts=4).collect()}
+    assert sorted(counts) == [0, 1, 2, 3]
+    total = trend.typed_prices(spark, sf_mid).count()
+    assert sum(counts.values()) == total
+    # Range partitioning samples the dates, so parts are of similar size.
+    assert max(counts.values()) < 2 * total / 4
