@@ -71,3 +71,29 @@ def test_streaming_report_equals_batch_report(spark, sf_small, scratch):
 def test_release_pages_stream(spark, sf_small, scratch):
     got = jobs.release_pages_stream_extract(spark, sf_small, root=os.path.join(scratch, "root"))
     assert rows_of(got) == rows_of(ingest.earnings_html_extract(spark, sf_small, out=os.path.join(scratch, "b")))
+
+
+def test_report_stream_survives_a_failure_inside_a_batch(spark, sf_small, scratch, monkeypatch):
+    prices = _land(spark, sf_small, "daily_prices", os.path.join(scratch, "p"), 2, "fetched_at")
+    releases = _land(spark, sf_small, "earnings_releases", os.path.join(scratch, "r"), 1, "scraped_at")
+    root = os.path.join(scratch, "root")
+    real_commit = VersionedTable.commit
+
+    def failing_commit(self, rows, tag, parts=None):
+        if self.root.endswith("/report"):
+            raise RuntimeError("stopped before the report was stored")
+        return real_commit(self, rows, tag, parts)
+
+    monkeypatch.setattr(VersionedTable, "commit", failing_commit)
+    try:
+        jobs.keep_report_current(spark, prices, releases, root)
+        raise AssertionError("the stream should have stopped")
+    except Exception as e:
+        assert "stopped before the report was stored" in str(e)
+    monkeypatch.setattr(VersionedTable, "commit", real_commit)
+    # Restarted from its checkpoint, the stream replays the failed batch.
+    jobs.keep_report_current(spark, prices, releases, root)
+    report = VersionedTable(spark, f"{root}/report", jobs.STORED_REPORT_DDL, part_col="qtr").read()
+    assert rows_of(report) == rows_of(trend.flagship(spark, sf_small))
+    stored = jobs.stored_prices(spark, root)
+    assert stored.log().select("tag").distinct().count() == stored.log().select("version").distinct().count()
