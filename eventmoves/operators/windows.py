@@ -48,6 +48,7 @@ def event_window_join(
     value_cols=("close",),
     price_from: str | None = None,
     price_to: str | None = None,
+    match_cols=(),
 ) -> DataFrame:
     """Pair each event with its symbol's prices from ``days`` before to
     ``days`` after it, the event day excluded, tagged ``side``.
@@ -56,7 +57,9 @@ def event_window_join(
     are kept.  ``prices`` has ``quote``, ``date`` and ``value_cols``.  When
     ``price_from`` / ``price_to`` name event columns, a price must also lie in
     that range (used when each event carries its own history range).
-    Events without prices give no rows.
+    ``match_cols`` names further columns that events and prices share and
+    must agree on (for example the run day of a backfill).  Events without
+    prices give no rows.
     """
     width = 2 * days + 1
     e = F.col(event_col)
@@ -64,12 +67,12 @@ def event_window_join(
         "_bucket",
         F.explode(F.sequence(_bucket(F.date_sub(e, days), width), _bucket(F.date_add(e, days), width))),
     )
-    pr = prices.select("quote", "date", *value_cols).withColumn("_bucket", _bucket(F.col("date"), width))
+    pr = prices.select(*match_cols, "quote", "date", *value_cols).withColumn("_bucket", _bucket(F.col("date"), width))
     d = F.col("date")
     cond = d.between(F.date_sub(e, days), F.date_add(e, days)) & (d != e)
     if price_from:
         cond = cond & (d >= F.col(price_from))
     if price_to:
         cond = cond & (d <= F.col(price_to))
-    joined = ev.join(pr, ["quote", "_bucket"]).where(cond).drop("_bucket")
+    joined = ev.join(pr, [*match_cols, "quote", "_bucket"]).where(cond).drop("_bucket")
     return joined.withColumn("side", F.when(d < e, F.lit(BEFORE)).otherwise(F.lit(AFTER)))

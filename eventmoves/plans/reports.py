@@ -45,18 +45,20 @@ def event_moves(
     value: str = "close",
     price_from: str | None = None,
     price_to: str | None = None,
+    match_cols=(),
 ) -> DataFrame:
     """``keys`` plus ``maxMovePrior`` and ``maxMoveAfter`` move structs.
 
     ``events`` must be distinct on ``keys`` and contain ``quote`` and
-    ``event_col``; ``prices`` has ``quote, date`` and ``value``.  The result
-    has one row per event.
+    ``event_col``; ``prices`` has ``quote, date`` and ``value`` (and the
+    ``match_cols`` it shares with the events).  The result has one row per
+    event.
     """
     keys = list(keys)
     events = events.select(*keys, *[c for c in (price_from, price_to) if c and c not in keys])
     joined = event_window_join(
         events, prices, profile.days, event_col=event_col, value_cols=(value,),
-        price_from=price_from, price_to=price_to,
+        price_from=price_from, price_to=price_to, match_cols=match_cols,
     )
     e = F.col(event_col)
     # Each event also enters the aggregate once with no price, so events

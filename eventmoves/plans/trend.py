@@ -138,6 +138,50 @@ def report_backfill_by_year(spark: SparkSession, data_dir: str, as_of_dates=None
     return flat_report(moves, keys=["asOf", "quote", "relDate", "qtr"])
 
 
+def report_as_known_by_year(spark: SparkSession, data_dir: str, as_of_dates=None) -> DataFrame:
+    """The flagship report as it could have been computed on each given day:
+    only price rows fetched and releases scraped by the end of that day count.
+
+    Each raw price row is tagged with every run day whose price range holds
+    its trade date and that comes after its fetch, then de-duplicated per run
+    day; run days match years by an equi-join against the broadcast list of
+    days, so each row meets at most five candidate days.  Output: ``asOf``
+    and the report columns, one row per (asOf, quote, qtr, relDate).
+    """
+    days = sorted({as_date(d) for d in (as_of_dates or [f"{y}-03-10" for y in range(2016, 2027)])})
+    cut = [_dt.datetime.combine(d + _dt.timedelta(days=1), _dt.time(0), tzinfo=_dt.timezone.utc) for d in days]
+    spec = [(d, d.year, years_before(d, EXTREMA.history_years), c) for d, c in zip(days, cut)]
+    runs = F.broadcast(spark.createDataFrame(spec, "asOf DATE, runYear INT, priceFrom DATE, knownBefore TIMESTAMP"))
+
+    raw = tables.read_table(spark, data_dir, "daily_prices", ["quote", "trade_date", "close", "fetched_at", "fetch_id"])
+    lo, hi = min(s[2] for s in spec), max(s[0] for s in spec)
+    raw = raw.where(F.col("trade_date").between(F.lit(lo), F.lit(hi)) & usable_close("close"))
+    # A trade date of year y lies in the price range of run days of years y .. y+4.
+    tagged = raw.withColumn("runYear", F.explode(F.sequence(F.year("trade_date"), F.year("trade_date") + 4)))
+    known = tagged.join(runs, "runYear").where(
+        (F.col("fetched_at") < F.col("knownBefore"))
+        & F.col("trade_date").between(F.col("priceFrom"), F.col("asOf"))
+    )
+    prices = known.groupBy("asOf", normalize_quote("quote").alias("quote"), F.col("trade_date").alias("date")).agg(
+        F.max(F.struct("fetched_at", "fetch_id", "close")).alias("w")
+    ).select("asOf", "quote", "date", F.col("w.close").alias("close"))
+
+    scraped = tables.read_table(spark, data_dir, "earnings_releases", ["quote", "release_date", "qtr", "scraped_at"])
+    years = F.explode(F.sequence(F.year("release_date") + 1, F.year("release_date") + 4)).alias("runYear")
+    events = (
+        scraped.where(F.col("release_date").isNotNull() & F.col("qtr").isNotNull())
+        .select(normalize_quote("quote").alias("quote"), "release_date", F.col("qtr").cast("int").alias("qtr"),
+                "scraped_at", years)
+        .join(runs, "runYear")
+        .where(F.col("scraped_at") < F.col("knownBefore"))
+        .select("asOf", "quote", F.col("release_date").alias("relDate"), "qtr")
+        .distinct()
+    )
+    keys = ["asOf", "quote", "relDate", "qtr"]
+    moves = event_moves(events, prices, EXTREMA, keys=keys, match_cols=["asOf"])
+    return flat_report(moves, keys=keys)
+
+
 def nest_release_moves(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The flagship result as nested records: release, move before, move after."""
     return nest_report(trend_report(typed_prices(spark, data_dir, with_adj_close=False), typed_releases(spark, data_dir), as_of))

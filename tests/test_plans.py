@@ -22,6 +22,7 @@ def _formatted(df) -> str:
 @pytest.mark.parametrize(
     "job",
     [trend.flagship, trend.earnings_trend_span, trend.moves_by_quarter, trend.report_backfill_by_year,
+     trend.report_as_known_by_year,
      trend.moves_around_date, trend.window_coverage, trend.top_release_moves, windows.sliding_moves,
      windows.max_span_move, records.price_feed_quality, ingest.price_line_rejects, ingest.release_page_rejects],
 )

@@ -46,6 +46,7 @@ JOBS = {
     "watchlist_trend_report": trend.watchlist_trend_report,
     "earnings_trend_adjusted": trend.earnings_trend_adjusted,
     "report_backfill_by_year": trend.report_backfill_by_year,
+    "report_as_known_by_year": trend.report_as_known_by_year,
     "flatten_report": trend.flatten_report,
     "moves_by_quarter_year": trend.moves_by_quarter_year,
     "quarter_move_stats": trend.quarter_move_stats,
