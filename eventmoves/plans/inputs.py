@@ -36,9 +36,9 @@ def profile_releases(releases: DataFrame, as_of, profile: Profile, quarter: int
     For the 20-day profile, ``quarter`` picks one reported quarter; None
     keeps all four.
     """
-    if profile.name == "extrema":
+    if profile.releases == "closed":
         r = filters.releases_lookback_closed(releases, as_of)
-    elif profile.name == "span":
+    elif profile.releases == "open":
         r = filters.releases_lookback_open(releases, as_of)
     else:
         r = filters.releases_drop_current_year(filters.releases_for_quarter(releases, as_of, quarter), as_of)
@@ -53,5 +53,3 @@ def profile_prices(prices: DataFrame, as_of, profile: Profile) -> DataFrame:
 def normalized_ticker(ticker: str) -> str:
     """A ticker as a user types it, normalized like the tables."""
     return ticker.strip(" \t").upper()
-
-

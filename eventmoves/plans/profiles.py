@@ -14,6 +14,8 @@ from dataclasses import dataclass
 @dataclass(frozen=True)
 class Profile:
     name: str
+    releases: str  # "closed": the last four full years; "open": the same less the first and last day;
+    # "quarter": one (or every) reported quarter from four years back, the current year excluded
     history_years: int  # price history loaded: as_of minus this many years to as_of
     days: int  # window: event - days .. event - 1 and event + 1 .. event + days
     move: str  # "extrema" or "span"
@@ -22,8 +24,8 @@ class Profile:
 
 
 # High-to-low moves in the four weeks around each release of the last four full years.
-EXTREMA = Profile("extrema", history_years=4, days=28, move="extrema")
+EXTREMA = Profile("extrema", releases="closed", history_years=4, days=28, move="extrema")
 # Signed span moves strictly inside four weeks around each release.
-SPAN = Profile("span", history_years=5, days=27, move="span")
+SPAN = Profile("span", releases="open", history_years=5, days=27, move="span")
 # Signed span moves in the 20 days around one quarter's releases.
-SPAN21 = Profile("span21", history_years=5, days=20, move="span", empty="null")
+SPAN21 = Profile("span21", releases="quarter", history_years=5, days=20, move="span", empty="null")
