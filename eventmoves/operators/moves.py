@@ -141,6 +141,57 @@ def span_best(rows: DataFrame, group_keys, value: str = "close", min_rows: int =
     return g.select(*group_keys, F.col("rows").cast("int").alias("rows"), move.alias("move"))
 
 
+def span_best_by_side(
+    rows: DataFrame, keys, sides=("before", "after"), value: str = "close", min_rows: int = 3
+) -> DataFrame:
+    """The span move of each side of each event, in one window per event.
+
+    ``rows`` holds ``keys, side, date, value``; all rows of one side must come
+    before all rows of the next in date order, as the two sides of an event
+    window do.  Rows with another ``side`` (such as null) are carried but
+    never count.  Partitioning the window by the event alone lets the closing
+    aggregate reuse its partitioning, one shuffle fewer than a window per side.
+    Output: ``keys`` and, per side ``s``, ``rows_s`` (its row count) and
+    ``move_s`` (``STRUCT<start, end, amount>``, null under ``min_rows`` rows).
+    """
+    order = Window.partitionBy(*keys).orderBy("date")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -(min_rows - 1))
+    i = F.col("_i")
+    numbered = rows.select(*keys, "side", "date", F.col(value).alias("_v")).withColumn(
+        "_i", F.row_number().over(order)
+    )
+    picked = []
+    aggs = []
+    for n, side in enumerate(sides):
+        mine = F.col("side") == side
+        # Earlier rows of the same side only: the sides are contiguous in date
+        # order, so positions counted over the event equal positions in the side.
+        hi = F.max(F.when(mine, F.struct(F.col("_v").alias("v"), i.alias("i"), F.col("date").alias("d")))).over(earlier)
+        lo = F.min(F.when(mine, F.struct(F.col("_v").alias("v"), (-i).alias("i"), F.col("date").alias("d")))).over(
+            earlier
+        )
+        picked += [hi.alias(f"_hi{n}"), lo.alias(f"_lo{n}")]
+    ranked = numbered.select("*", *picked)
+    cands = []
+    for n, side in enumerate(sides):
+        hi, lo = F.col(f"_hi{n}"), F.col(f"_lo{n}")
+        up, down = hi["v"] - F.col("_v"), lo["v"] - F.col("_v")
+        best = F.least(
+            _candidate(-F.abs(up), i - hi["i"] + 1, hi["d"], F.col("date"), up),
+            _candidate(-F.abs(down), i + lo["i"] + 1, lo["d"], F.col("date"), down),
+        )
+        cands.append(F.when((F.col("side") == side) & hi.isNotNull(), best).alias(f"_c{n}"))
+    per_row = ranked.select(*keys, "side", *cands)
+    for n, side in enumerate(sides):
+        c = F.min(f"_c{n}")
+        aggs += [
+            F.count(F.when(F.col("side") == side, F.lit(1))).cast("int").alias(f"rows_{side}"),
+            F.when(c.isNotNull(), F.struct(c["start"].alias("start"), c["end"].alias("end"),
+                                           c["amount"].alias("amount"))).alias(f"move_{side}"),
+        ]
+    return per_row.groupBy(*keys).agg(*aggs)
+
+
 def span_candidates(rows: DataFrame, group_keys, value: str = "close", min_rows: int = 3) -> DataFrame:
     """Every run of at least ``min_rows`` consecutive rows of each group.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmoves.operators.moves import extrema_move, extrema_parts, extrema_placeholder, span_best
+from eventmoves.operators.moves import extrema_move, extrema_parts, extrema_placeholder, span_best_by_side
 from eventmoves.operators.windows import AFTER, BEFORE, event_window_join
 from eventmoves.plans.profiles import Profile
 
@@ -82,14 +82,16 @@ def event_moves(
             F.col("_alo").isNotNull().alias("_aany"),
         )
     else:
-        per_side = span_best(joined, keys + ["side"], value=value, min_rows=profile.min_rows)
-        marks = events.select(*keys, no_side, F.lit(None).cast("int").alias("rows"),
-                              F.lit(None).cast(per_side.schema["move"].dataType).alias("move"))
-        out = per_side.unionByName(marks).groupBy(*keys).agg(
-            F.first(F.when(F.col("side") == BEFORE, F.col("move")), ignorenulls=True).alias("_b"),
-            F.first(F.when(F.col("side") == AFTER, F.col("move")), ignorenulls=True).alias("_a"),
-            F.coalesce(F.max(F.col("side") == BEFORE), F.lit(False)).alias("_bany"),
-            F.coalesce(F.max(F.col("side") == AFTER), F.lit(False)).alias("_aany"),
+        marks = events.select(*keys, no_side, F.lit(None).cast("date").alias("date"),
+                              F.lit(None).cast("double").alias(value))
+        rows = joined.select(*keys, "side", "date", value).unionByName(marks)
+        sides = span_best_by_side(rows, keys, (BEFORE, AFTER), value=value, min_rows=profile.min_rows)
+        out = sides.select(
+            *keys,
+            F.col(f"move_{BEFORE}").alias("_b"),
+            F.col(f"move_{AFTER}").alias("_a"),
+            (F.col(f"rows_{BEFORE}") > 0).alias("_bany"),
+            (F.col(f"rows_{AFTER}") > 0).alias("_aany"),
         )
     if profile.empty == "placeholder":
         if profile.move == "extrema":
