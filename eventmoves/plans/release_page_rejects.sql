@@ -4,7 +4,7 @@ WITH pages AS (
            regexp_extract(html, '(?s)\{\s*"earnings_announcements_earnings_table"\s*:\s*(\[\s*\[.+?\]\s*\])', 1) AS t
     FROM release_pages
 ),
-judged AS (
+classified AS (
     SELECT *,
            CASE
                WHEN http_status <> 200 THEN 'status'
@@ -15,7 +15,7 @@ judged AS (
 ),
 rows AS (
     SELECT page_id, quote, rows_list, unnest(range(1, len(rows_list) + 1)) AS i
-    FROM (SELECT page_id, quote, from_json(t, '[["VARCHAR"]]') AS rows_list FROM judged WHERE reason IS NULL) x
+    FROM (SELECT page_id, quote, from_json(t, '[["VARCHAR"]]') AS rows_list FROM classified WHERE reason IS NULL) x
 ),
 checked AS (
     SELECT page_id, quote, i, rows_list[i] AS cells,
@@ -29,6 +29,6 @@ checked AS (
            END AS reason
     FROM rows
 )
-SELECT page_id AS pageId, quote, 0 AS rowNo, reason FROM judged WHERE reason IS NOT NULL
+SELECT page_id AS pageId, quote, 0 AS rowNo, reason FROM classified WHERE reason IS NOT NULL
 UNION ALL
 SELECT page_id, quote, CAST(i AS INTEGER), reason FROM checked WHERE reason IS NOT NULL
