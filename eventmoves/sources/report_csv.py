@@ -56,7 +56,3 @@ def report_header() -> str:
     return ",".join(REPORT_COLUMNS)
 
 
-def quote_folder(quote: str) -> str:
-    return f"quote={quote}"
-
-
