@@ -102,5 +102,3 @@ def release_dates_by_symbol_quarter(spark: SparkSession, data_dir: str) -> DataF
     """Scraped release dates per symbol and quarter, every copy kept."""
     raw = tables.read_table(spark, data_dir, "earnings_releases", ["quote", "release_date", "qtr"])
     return grouping.release_dates_by_symbol_quarter(raw)
-
-

@@ -54,5 +54,3 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
 def report_header() -> str:
     """The first line of every report file."""
     return ",".join(REPORT_COLUMNS)
-
-
