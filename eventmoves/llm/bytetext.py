@@ -77,3 +77,38 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return np.arange(total) - np.repeat(ends - lengths, lengths) + np.repeat(np.asarray(starts, np.int64), lengths)
+
+
+#: ASCII white space, which separates words.
+SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+BASE = int(ODD)
+_powers: dict[int, np.ndarray] = {}
+
+
+def _power(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to ``n``, modulo 2**64."""
+    known = _powers.get(base)
+    if known is None or len(known) <= n:
+        known = np.full(max(n + 1, 1 << 19), base, np.uint64)
+        known[0] = 1
+        _powers[base] = known = np.cumprod(known)
+    return known[: n + 1]
+
+
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of ``codes``, 64-bit values that stand for bytes."""
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _power(BASE, len(codes))[:-1], out=sums[1:])
+    back = _power(pow(BASE, -1, 1 << 64), len(codes))
+    return mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words: runs of bytes other than ASCII white space, within a document."""
+    edge = np.ones(len(data) + 1, bool)
+    solid = ~SPACE[data]
+    edge[1:-1] = solid[1:] != solid[:-1]
+    edge[offsets] = True
+    edges = np.flatnonzero(edge)
+    runs = solid[edges[:-1]] if len(data) else np.zeros(0, bool)
+    return edges[:-1][runs], edges[1:][runs]
