@@ -103,10 +103,10 @@ def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the words: runs of bytes other than ASCII white space, within a document."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words: runs of bytes that aren't ``between`` words, within a document."""
     edge = np.ones(len(data) + 1, bool)
-    solid = ~SPACE[data]
+    solid = ~between[data]
     edge[1:-1] = solid[1:] != solid[:-1]
     edge[offsets] = True
     edges = np.flatnonzero(edge)

@@ -269,8 +269,8 @@ def _merge_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
-    """The texts, and runs of windows that also start earlier: ``doc_id, start, count``."""
+def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Runs of windows that also start earlier: ``doc_id, start, count``."""
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -286,38 +286,50 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     cut = texts.join(mixed, F.col("doc_id") == F.col("of")).select("doc_id", "text", "items")
     strings = cut.mapInArrow(_cut_contexts, "doc_id long, start int, seed long, before binary, after binary")
     partial = strings.repartition("seed").mapInArrow(_merge_contexts, "doc_id long, start int, count int")
-    return texts, found.where("seed is null").select("doc_id", "start", "count").unionByName(partial)
+    return found.where("seed is null").select("doc_id", "start", "count").unionByName(partial)
 
 
-def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for doc_id, text, runs in batch.itertuples(index=False):
-            data = (text or "").encode()
-            kept, spans, at = [], [], 0
-            for start, count in sorted((r["start"], r["count"]) for r in runs) if runs is not None else ():
-                end = min(start + count + LENGTH - 1, len(data))
-                if spans and start <= spans[-1][1]:
-                    spans[-1][1] = max(spans[-1][1], end)
-                elif start < end:
-                    spans.append([start, end])
-            for a, b in spans:
-                kept.append(data[at:a])
-                at = b
-            rows.append((doc_id, len(data), spans, b"".join([*kept, data[at:]])))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "spans", "kept"])
+def _cut(data: bytes, windows: list[dict] | None) -> tuple[list[list[int]], bytes]:
+    """The byte ranges that the repeated windows cover, and the other bytes."""
+    spans: list[list[int]] = []
+    for start, count in sorted((w["start"], w["count"]) for w in windows) if windows is not None else ():
+        end = min(start + count + LENGTH - 1, len(data))
+        if spans and start <= spans[-1][1]:
+            spans[-1][1] = max(spans[-1][1], end)
+        elif start < end:
+            spans.append([start, end])
+    edges = [0, *(e for s in spans for e in s), len(data)]
+    return spans, b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+
+
+def _cut_bytes(texts: pd.Series, windows: pd.Series) -> pd.DataFrame:
+    data = [(t or "").encode() for t in texts]
+    return pd.DataFrame([(len(d), *_cut(d, w)) for d, w in zip(data, windows)], columns=["n_bytes", "spans", "kept"])
+
+
+def _cut_text(texts: pd.Series, windows: pd.Series) -> pd.Series:
+    return pd.Series([None if t is None else _cut(t.encode(), w)[1].decode(errors="ignore") for t, w in zip(texts, windows)], dtype=object)
+
+
+def _with_windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The documents, with their repeated windows as ``repeated_windows``."""
+    windows = repeated_windows(docs, id_col, text_col).groupBy(F.col("doc_id").alias("repeated_in"))
+    lists = windows.agg(F.collect_list(F.struct("start", "count")).alias("repeated_windows"))
+    return docs.join(lists, F.col(id_col) == F.col("repeated_in"), "left")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_bytes, spans, kept``: each document's length, the byte ranges
     ``[from, to)`` that repeat earlier text, and its other bytes."""
-    texts, windows = repeated_windows(docs, id_col, text_col)
-    runs = windows.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("start", "count")).alias("runs"))
-    return (
-        texts.join(runs, F.col("doc_id") == F.col("of"), "left")
-        .select("doc_id", "text", "runs")
-        .mapInPandas(_remove, "doc_id long, n_bytes long, spans array<array<int>>, kept binary")
-    )
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    cut = F.pandas_udf(_cut_bytes, "n_bytes long, spans array<array<int>>, kept binary")
+    return _with_windows(texts, "doc_id", "text").select("doc_id", cut("text", "repeated_windows").alias("cut")).select("doc_id", "cut.*")
+
+
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents with repeated passages cut from their text, along with any character cut in half."""
+    cut = F.pandas_udf(_cut_text, "string")
+    return _with_windows(docs, id_col, text_col).withColumn(text_col, cut(text_col, "repeated_windows")).select(docs.columns)
 
 
 def repeats_table(spark: SparkSession, data_dir: str) -> DataFrame:

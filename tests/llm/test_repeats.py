@@ -8,7 +8,7 @@ import random
 import numpy as np
 
 from eventmoves.llm.bwt import merge_transforms, shard_transform
-from eventmoves.llm.repeats import LENGTH, remove_repeats
+from eventmoves.llm.repeats import LENGTH, remove_repeats, without_repeats
 
 
 def brute_force(texts: dict) -> dict:
@@ -43,6 +43,8 @@ def test_equals_brute_force(spark):
         df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
         got = {r.doc_id: bytes(r.kept) for r in remove_repeats(df).collect()}
         assert got == brute_force(texts)
+    cut = {r.doc_id: r.text for r in without_repeats(df).collect()}
+    assert cut == {i: None if texts[i] is None else t.decode(errors="ignore") for i, t in got.items()}
 
 
 def test_odd_tables(spark):
