@@ -60,28 +60,31 @@ def _runs(words: np.ndarray) -> np.ndarray:
     return mix(words[:n] * STEP_CODES[0] + words[1 : n + 1] * STEP_CODES[1] + words[2:])
 
 
-def table_keys(words: np.ndarray) -> np.ndarray:
-    """For sequences of equal length (rows), the key of each table."""
-    m, n = words.shape
-    steps = 3 * n // 2
-    padded = np.concatenate([words, np.zeros((m, 1), np.uint64)], axis=1)
-    rng = np.random.default_rng(n)
+_random = np.random.default_rng(9)
+#: Where each table samples its walk, as a share of the steps.
+PLACES = _random.random((WALKS, TABLES, SAMPLED))
+WALK_CODES = _random.integers(1, 2**63, WALKS, dtype=np.uint64)
+
+
+def table_keys(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The key of each table for sequences (rows) whose first ``sizes`` words count."""
+    m, width = words.shape
+    padded = np.zeros((m, width + 1), np.uint64)
+    padded[:, :width] = np.where(np.arange(width) < sizes[:, None], words, np.uint64(0))
+    flat, first, end = padded.ravel(), np.arange(m) * (width + 1), np.arange(m) * (width + 1) + sizes
+    steps = 3 * int(sizes.max(initial=0)) // 2  # later, many sequences have come to their end and would agree there
     keys = np.empty((m, WALKS * TABLES), np.uint64)
-    rows = np.arange(m)
+    copied = np.empty((steps, m), np.uint64)
     for walk in range(WALKS):
-        salts = rng.integers(1, 2**63, steps, dtype=np.uint64)
-        # Later, more and more sequences have come to their end and would agree there.
-        places = rng.integers(0, 3 * n // 2, (TABLES, SAMPLED))
-        copied = {}
-        at = np.zeros(m, np.int64)
-        for step in range(int(places.max()) + 1):
-            word = padded[rows, at]
-            copied[step] = word
-            at = np.minimum(at + (((word ^ salts[step]) * ODD) >> np.uint64(63)).astype(np.int64), n)
+        at = first.copy()
+        for step, code in enumerate(mix(WALK_CODES[walk] + np.arange(steps, dtype=np.uint64))):
+            word = flat.take(at, out=copied[step])
+            at += (((word ^ code) * ODD) >> np.uint64(63)).astype(np.int64)
+            np.minimum(at, end, out=at)
         for t in range(TABLES):
             key = np.zeros(m, np.uint64)
-            for place in places[t]:
-                key = mix(key + copied[int(place)])
+            for share in PLACES[walk, t]:
+                key = mix(key + copied[(share * (3 * sizes // 2)).astype(np.int64), np.arange(m)])
             keys[:, walk * TABLES + t] = key
     return keys
 
@@ -113,49 +116,75 @@ class ItemIndex:
         self.place = np.concatenate([np.arange(len(r)) for r in runs] + [np.zeros(0, np.int64)]).astype(np.int64)[order]
         self.present = np.zeros(1 << 20, bool)
         self.present[(run >> np.uint64(44)).astype(np.int64)] = True
-        self.keys = [table_keys(w[None])[0] for w in self.words]
-
-    def search(self, words: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int, int]]:
-        """Document number, item id, first word, item's words and edits of each match; the best for each pair."""
+        self.width = int(self.sizes.max(initial=0))
+        self.edits = (EDITS * self.sizes).astype(np.int64)
+        self.around = int(self.edits.max(initial=0))
+        padded = np.zeros((len(items), self.width), np.uint64)
+        for row, own in zip(padded, self.words):
+            row[: len(own)] = own
+        self.keys = table_keys(padded, self.sizes)
+
+    def windows(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Document number, item, first word and words of each window; ``around`` words on either side come along."""
         runs = _runs(words)
         hit = np.flatnonzero(self.present[(runs >> np.uint64(44)).astype(np.int64)])
         low, high = np.searchsorted(self.runs, runs[hit], "left"), np.searchsorted(self.runs, runs[hit], "right")
         entry, at = ranges(low, high - low), np.repeat(hit, high - low)
         doc = np.searchsorted(offsets, at, "right") - 1
         inside = at + 2 < offsets[doc + 1]
-        item, start, doc = self.item[entry][inside], (at - self.place[entry])[inside], doc[inside]
-        windows = np.unique(np.stack([item, doc, start]), axis=1)
+        doc, item, start = np.unique(np.stack([doc[inside], self.item[entry][inside], (at - self.place[entry])[inside]]), axis=1)
+        places = start[:, None] + np.arange(-self.around, self.width + self.around)
+        outside = (places < offsets[doc][:, None]) | (places >= offsets[doc + 1][:, None])
+        texts = words[np.clip(places, 0, max(0, len(words) - 1))] if len(doc) else np.zeros(places.shape, np.uint64)
+        return doc, item, start - offsets[doc], np.where(outside, np.uint64(1), texts)
+
+    def verified(self, doc: np.ndarray, item: np.ndarray, start: np.ndarray, texts: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
+        """Edits and first word of the best window for each document and item."""
+        keys = table_keys(texts[:, self.around : self.around + self.width], self.sizes[item])
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for k in np.unique(windows[0]).tolist():
-            doc, start = windows[1:, windows[0] == k]
-            n = int(self.sizes[k])
-            places = start[:, None] + np.arange(n)
-            outside = (places < offsets[doc][:, None]) | (places >= offsets[doc + 1][:, None])
-            texts = np.where(outside, np.uint64(1), words[np.clip(places, 0, len(words) - 1)])
-            edits = int(EDITS * n)
-            for i in np.flatnonzero((table_keys(texts) == self.keys[k]).any(axis=1)).tolist():
-                d, s = int(doc[i]), int(start[i])
-                if best.get((d, k), (1,))[0] == 0:
-                    continue
-                distance = edit_distance(self.words[k], words[max(s - edits, offsets[d]) : min(s + n + edits, offsets[d + 1])])
-                if distance <= edits:
-                    best[d, k] = min(best.get((d, k), (distance, s)), (distance, s))
-        return [(d, int(self.ids[k]), max(0, s - int(offsets[d])), int(self.sizes[k]), e) for (d, k), (e, s) in best.items()]
+        for i in np.flatnonzero((keys == self.keys[item]).any(axis=1)).tolist():
+            pair = int(doc[i]), int(item[i])
+            if best.get(pair, (1,))[0] == 0:
+                continue
+            edits = self.edits[pair[1]]
+            distance = edit_distance(self.words[pair[1]], texts[i, self.around - edits : self.around + self.sizes[pair[1]] + edits])
+            if distance <= edits:
+                found = distance, max(0, int(start[i]))
+                best[pair] = min(best.get(pair, found), found)
+        return best
 
 
 def _search(index: ItemIndex):
+    rows_at_once = max(1, (1 << 21) // (index.width + 2 * index.around + 1))
+
+    def search(texts: pa.Array) -> dict[tuple[int, int], tuple[int, int]]:
+        data, offsets = column_bytes(texts)
+        best: dict[tuple[int, int], tuple[int, int]] = {}
+        waiting, held = [], 0
+
+        def verify() -> None:
+            for pair, found in index.verified(*map(np.concatenate, zip(*waiting))).items():
+                best[pair] = min(best.get(pair, found), found)
+
+        for a, b in document_runs(offsets):
+            words, at = words_of(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+            doc, *rest = index.windows(words, at)
+            waiting.append((doc + a, *rest))
+            held += len(doc)
+            if held >= rows_at_once:
+                verify()
+                waiting, held = [], 0
+        if held:
+            verify()
+        return best
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = column_bytes(batch.column(1))
-            found = []
-            for a, b in document_runs(offsets):
-                words, at = words_of(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-                found += [(a + d, *rest) for d, *rest in index.search(words, at)]
-            if found:
-                row, *columns = zip(*found)
-                ids = batch.column(0).take(pa.array(row))
+            rows = [(doc, int(index.ids[k]), at, int(index.sizes[k]), edits) for (doc, k), (edits, at) in search(batch.column(1)).items()]
+            if rows:
+                doc, *columns = zip(*rows)
                 kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns, kinds)], names=["doc_id", "item_id", "at_word", "item_words", "edits"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc)), *map(pa.array, columns, kinds)], names=["doc_id", "item_id", "at_word", "item_words", "edits"])
 
     return run
 

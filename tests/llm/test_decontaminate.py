@@ -47,7 +47,7 @@ def test_tables_reach_their_recall():
             i = int(rng.integers(len(near)))
             near[i : i + 1] = [[], [rng.integers(1, 2**60)], [near[i], rng.integers(1, 2**60)]][int(rng.integers(3))]
         near = np.array([*near, *rng.integers(1, 2**60, n)][:n], np.uint64)
-        keys = table_keys(np.stack([item, near, rng.integers(1, 2**60, n, dtype=np.uint64)]))
+        keys = table_keys(np.stack([item, near, rng.integers(1, 2**60, n, dtype=np.uint64)]), np.full(3, n))
         found += (keys[0] == keys[1]).any()
         wrong += (keys[0] == keys[2]).any()
     assert found >= 0.99 * 400 and wrong <= 4
