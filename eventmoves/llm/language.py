@@ -18,14 +18,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmoves.llm.bytetext import ranges
+from eventmoves.llm.bytetext import BYTE_CODES, ranges, span_hashes
 from eventmoves.sources.tables import read_table
 
 SAMPLE = 4000
@@ -43,30 +42,43 @@ TOGETHER = 200_000
 WORDS = re.compile(r"[^\W\d_]+")
 
 
-def features(word: str) -> list[int]:
-    """Hashed features of a lower-case word."""
-    marked = f"<{word[:40]}>"
-    grams = {marked[i : i + 3] for i in range(len(marked) - 2)}
-    names = [f"w{word}", *(f"p{word[:n]}" for n in (1, 2, 3)), *(f"s{word[-n:]}" for n in (1, 2, 3)), *grams]
-    return [crc32(n.encode()) % SIZE for n in names]
+def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed features of lower-case words, and how many each word has.
 
-
-def forward_backward(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    A word has each run of three bytes with its ends marked, its first and last three
+    letters (bytes), and itself.
+    """
+    data = np.frombuffer("".join(f"<{w}>" for w in words).encode(), np.uint8)
+    starts, ends = np.flatnonzero(data == ord("<")), np.flatnonzero(data == ord(">")) + 1
+    codes = BYTE_CODES[data]
+    runs = ends - starts - 2
+    spans = [(starts, ends), (starts, np.minimum(starts + 4, ends)), (np.maximum(ends - 4, starts), ends)]
+    counts = runs + len(spans)
+    at = np.cumsum(counts) - counts
+    found = np.empty(int(counts.sum()), np.int64)
+    place = ranges(starts, runs)
+    found[ranges(at, runs)] = (span_hashes(codes, place, place + 3) % np.uint64(SIZE)).astype(np.int64)
+    for kind, (a, b) in enumerate(spans):
+        found[at + runs + kind] = ((span_hashes(codes, a, b) >> np.uint64(8 + kind)) % np.uint64(SIZE)).astype(np.int64)
+    return found, counts
+
+
+def forward_backward(emit: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probabilities of each label for each place, and the expected number of each transition.
 
-    ``scores`` is places x sequences x labels; the sequences are in descending order of length.
+    ``emit`` has the weight of each label for each word, places x sequences x labels; the
+    sequences are in descending order of length.
     """
-    steps, many, labels = scores.shape
-    emit = np.exp(scores - scores.max(axis=2, keepdims=True))
-    move = np.exp(transitions)
+    steps, many, labels = emit.shape
+    move = np.exp(transitions).astype(emit.dtype)
     active = np.searchsorted(-lengths, -np.arange(steps), "left")  # sequences longer than each place
-    ahead = np.zeros((steps, many, labels))
+    ahead = np.zeros_like(emit)
     ahead[0] = emit[0] / emit[0].sum(axis=1, keepdims=True)
     for t in range(1, steps):
         n = active[t]
         now = (ahead[t - 1, :n] @ move) * emit[t, :n]
         ahead[t, :n] = now / now.sum(axis=1, keepdims=True)
-    behind = np.ones((many, labels))
+    behind = np.ones((many, labels), emit.dtype)
     pairs = np.zeros((labels, labels))
     for t in range(steps - 1, 0, -1):
         n = active[t]
@@ -82,6 +94,11 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, lengths: np.nd
     return ahead, pairs
 
 
+def weigh(scores: np.ndarray) -> np.ndarray:
+    """Weights from scores, the largest of a word being 1."""
+    return np.exp(scores - scores.max(axis=-1, keepdims=True))
+
+
 @dataclass
 class Model:
     labels: list[str]
@@ -102,12 +119,11 @@ def fit(samples: list[tuple[str, str]]) -> Model:
     model = Model(labels, np.zeros((SIZE + 1, len(labels))), np.zeros((len(labels), len(labels))))
     if not runs or len(labels) < 2:
         return model
-    known = {w: features(w) for words, _ in runs for w in words}
-    width = max(map(len, known.values()))
-    table = np.full((len(known), width), SIZE)
-    for i, own in enumerate(known.values()):
-        table[i, : len(own)] = own
-    number = {w: i for i, w in enumerate(known)}
+    number = {w: i for i, w in enumerate(dict.fromkeys(w for words, _ in runs for w in words))}
+    found, counts = features(list(number))
+    width = int(counts.max())
+    table = np.full((len(number), width), SIZE)
+    table[np.repeat(np.arange(len(number)), counts), ranges(np.zeros(len(number)), counts)] = found
     runs = [(np.array([number[w] for w in words]), label) for words, label in runs]
     lengths = np.full(BATCH, SEQUENCE)
     squares = np.full(model.weights.shape, 1e-3)
@@ -121,7 +137,7 @@ def fit(samples: list[tuple[str, str]]) -> Model:
                 words[at : at + len(part), b], gold[at : at + len(part), b] = part, label
                 at += len(part)
         used = table[words]
-        found, pairs = forward_backward(model.weights[used].sum(axis=2), model.transitions, lengths)
+        found, pairs = forward_backward(weigh(model.weights[used].sum(axis=2)), model.transitions, lengths)
         wrong = np.eye(len(labels))[gold] - found
         change = np.stack([np.bincount(used.ravel(), np.repeat(wrong[:, :, k].ravel(), width), SIZE + 1) for k in range(len(labels))], axis=1) / BATCH
         change[SIZE] = 0
@@ -133,19 +149,32 @@ def fit(samples: list[tuple[str, str]]) -> Model:
     return model
 
 
-def label_texts(texts: list[str | None], model: Model, known: dict[str, int], scores: list[np.ndarray]) -> list[np.ndarray]:
-    """For each text, the expected number of its words in each language.
-
-    ``known`` and ``scores`` remember words from one call to the next.
-    """
-    documents = []
-    for text in texts:
-        words = WORDS.findall(text.lower()) if text else []
-        for word in set(words) - known.keys():
-            known[word] = len(scores)
-            scores.append(model.weights[features(word)].sum(axis=0))
-        documents.append(np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
-    table = np.array(scores).reshape(-1, len(model.labels))
+class Lexicon:
+    """The weights of all words seen so far, so that each is computed once."""
+
+    def __init__(self, model: Model):
+        self.model, self.number = model, {}
+        self.table = np.empty((1 << 12, len(model.labels)), np.float32)
+
+    def add(self, words: set[str]) -> None:
+        new = list(words.difference(self.number))
+        if not new:
+            return
+        first, last = len(self.number), len(self.number) + len(new)
+        while last > len(self.table):
+            self.table = np.concatenate([self.table, np.empty_like(self.table)])
+        found, counts = features(new)
+        self.table[first:last] = weigh(np.add.reduceat(self.model.weights[found], np.cumsum(counts) - counts, axis=0))
+        self.number.update(zip(new, range(first, last)))
+
+
+def label_texts(texts: list[str | None], lexicon: Lexicon) -> list[np.ndarray]:
+    """For each text, the expected number of its words in each language."""
+    model = lexicon.model
+    found = [WORDS.findall(text.lower()) if text else [] for text in texts]
+    lexicon.add(set().union(*found))
+    documents = [np.fromiter(map(lexicon.number.__getitem__, d), np.int64, len(d)) for d in found]
+    table = lexicon.table
     lengths = np.array([len(d) for d in documents])
     totals = np.zeros((len(texts), len(model.labels)))
     order = np.argsort(-lengths, kind="stable")
@@ -164,17 +193,16 @@ def label_texts(texts: list[str | None], model: Model, known: dict[str, int], sc
 
 def _predict(model: Model):
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known: dict[str, int] = {}
-        scores: list[np.ndarray] = []
+        lexicon = Lexicon(model)
         for texts in batches:
             rows = []
             for at in range(0, len(texts), 500):
-                if len(known) > REMEMBERED:
-                    known, scores = {}, []
-                for total in label_texts(texts.iloc[at : at + 500].tolist(), model, known, scores):
+                if len(lexicon.number) > REMEMBERED:
+                    lexicon = Lexicon(model)
+                for total in label_texts(texts.iloc[at : at + 500].tolist(), lexicon):
                     words = total.sum()
                     best = int(total.argmax())
-                    rows.append((model.labels[best], min(1.0, total[best] / words)) if words > 0 else ("und", 0.0))
+                    rows.append((model.labels[best], min(1.0, float(total[best] / words))) if words > 0 else ("und", 0.0))
             yield pd.DataFrame(rows, columns=["lang", "score"])
 
     return run

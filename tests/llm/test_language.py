@@ -7,14 +7,14 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
-from eventmoves.llm.language import fit, forward_backward, label_texts, languages_table, learn_languages, predict_languages
+from eventmoves.llm.language import Lexicon, fit, forward_backward, label_texts, languages_table, learn_languages, predict_languages
 from eventmoves.sources.tables import read_table
 
 
 def test_forward_backward_equals_all_labellings():
     rng = np.random.default_rng(0)
     scores, transitions, lengths = rng.normal(size=(4, 3, 3)), rng.normal(size=(3, 3)), np.array([4, 3, 1])
-    found, pairs = forward_backward(scores, transitions, lengths)
+    found, pairs = forward_backward(np.exp(scores), transitions, lengths)
     expected = np.zeros((3, 3))
     for s, n in enumerate(lengths):
         single, double, total = np.zeros((n, 3)), np.zeros((3, 3)), 0
@@ -41,7 +41,7 @@ def test_code_switched_words_are_told_apart(spark, sf_mid):
     docs = read_table(spark, sf_mid, "documents").where("lang in ('de', 'es') and length(text) > 500").select("text", "lang").orderBy("doc_id").limit(60).collect()
     model = fit([(r.text, r.lang) for r in docs[:40]])
     first = {r.lang: r.text.split()[:50] for r in docs[40:]}
-    mixed, = label_texts([" ".join(first["de"] + first["es"][:25])], model, {}, [])
+    mixed, = label_texts([" ".join(first["de"] + first["es"][:25])], Lexicon(model))
     assert 0.6 < mixed[model.labels.index("de")] / mixed.sum() < 0.75
 
 
