@@ -35,10 +35,11 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", uri_co
     pages = pages.select(F.col(id_col).alias("id"), F.col(uri_col).alias("uri"), F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload"))
     records = pages.select("id", "uri", F.sha2("payload", 256).alias("digest"), F.length("payload").alias("size"), base32_sha1(F.col("payload")).alias("sha1"))
     firsts = records.groupBy("digest").agg(F.min("id").alias("first"))
-    kept = firsts.select(F.col("digest").alias("key"), "first")
     # The response's row brings the payload; where its id is repeated, one of its rows.
-    holders = pages.withColumn("digest", F.sha2("payload", 256)).join(kept, F.col("id").eqNullSafe(F.col("first")) & (F.col("digest") == F.col("key")))
-    holders.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{folder}/payloads")
+    key = lambda name: F.concat_ws(" ", "digest", F.col(name).cast("string")).alias("key")
+    holders = pages.withColumn("digest", F.sha2("payload", 256)).select(key("id"), "payload").join(firsts.select(key("first")), "key")
+    one_each = holders.dropDuplicates(["key"]).select(F.substring_index("key", " ", 1).alias("digest"), "payload")
+    one_each.write.parquet(f"{folder}/payloads")
 
     revisit = ~F.col("id").eqNullSafe(F.col("first")) & (F.col("size") >= min_bytes)
     urn = lambda name: F.concat(F.lit(f"<{RECORD_ID}"), F.coalesce(F.col(name).cast("string"), F.lit("")), F.lit(">"))
