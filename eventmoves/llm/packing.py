@@ -19,7 +19,9 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -28,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from eventmoves.llm.bytetext import document_runs
 from eventmoves.session import scratch_path
 from eventmoves.sources.tables import read_table
 
@@ -50,23 +53,39 @@ def _word_ids(tokenizer: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
     return _loaded[tokenizer]
 
 
-def token_ids(texts: list[bytes], tokenizer: str) -> Iterator[bytes]:
+def _stem(word: bytes) -> bytes:
+    """The word in lower case (A to Z) without a comma or full stop after a letter, which is a token of its own."""
+    if b"<|" in word:
+        return word
+    word = word.lower()
+    return word[:-1] if word[-1:] in (b",", b".") and word[-4:-1].decode(errors="ignore").lower()[-1:].isalpha() else word
+
+
+def _learn_words(words: set[bytes], encoder: Tokenizer, known: dict[bytes, bytes]) -> None:
+    stems = {w: _stem(w) for w in words}
+    new = list({*stems.values(), b",", b"."}.difference(known))
+    for stem, made in zip(new, encoder.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+        known[stem] = array("I", made.ids).tobytes()
+    for word, stem in stems.items():
+        known[word] = known[stem] if len(word) == len(stem) else known[stem] + known[word[-1:]]
+
+
+def token_ids(texts: Iterable[bytes], tokenizer: str) -> Iterator[bytes]:
     """Each text's ids as little-endian 32-bit numbers.
 
-    Holds for tokenizers that drop white space and never join what it separates:
-    each run of other characters is then encoded once, however often it occurs.
+    Holds for tokenizers that ignore case, drop white space and never join letters with
+    what surrounds them: each run of other characters is encoded once, however often it occurs.
     """
     encoder, known = _word_ids(tokenizer)
-    for text in texts:
-        words = text.split()
-        new = [w for w in set(words) if w not in known]
-        if new:
+    texts = iter(texts)
+    while held := list(islice(texts, 200)):
+        for part in (held[a:b] for a, b in document_runs(np.cumsum([0, *map(len, held)]), 1 << 21)):
             if len(known) > REMEMBERED:
                 known.clear()
-                new = list(set(words))
-            for word, made in zip(new, encoder.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-                known[word] = np.array(made.ids, "<u4").tobytes()
-        yield b"".join(map(known.__getitem__, words))
+            documents = [t.split() for t in part]
+            _learn_words(set().union(*documents).difference(known), encoder, known)
+            for words in documents:
+                yield b"".join(map(known.__getitem__, words))
 
 
 def _pieces(tokenizer: str, sequence: int):

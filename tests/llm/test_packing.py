@@ -16,7 +16,7 @@ from eventmoves.llm.packing import best_fit, pack, token_ids, tokenized_pieces,
 def odd_texts() -> list:
     """Made-up texts with white space of all kinds, marks to compose and strings of special tokens."""
     rng = random.Random(0)
-    parts = ["The", "it's", "don't", " ", "  ", "\n", "\t", " ", " ", "\x1c", "\x85", "é", "́", "É", "12", "!?", "<|endoftext|>", "ΑΣ", "İ", "漢字", "🙂", "'s"]
+    parts = ["The", "it's", "don't", " ", "  ", "\n", "\t", " ", " ", "\x1c", "\x85", "é", "́", "É", "12", "!?", "<|endoftext|>", "ΑΣ", "İ", "漢字", "🙂", "'s", ",", ".", "».", "é,", "<|ENDOFTEXT|>", "A"]
     return [None, "", " ", "x", *("".join(rng.choice(parts) for _ in range(rng.randint(1, 60))) for _ in range(150)), "many words here " * 4000]
 
 
