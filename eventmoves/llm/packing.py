@@ -38,7 +38,7 @@ SEQUENCE = 4096
 END_TOKEN = 1
 GROUP = 2000
 #: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_200_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
