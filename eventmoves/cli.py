@@ -5,8 +5,9 @@
         --param as_of=2026-03-10 --param out=/shared/reports/2026-03-10 --show 20
     python -m eventmoves run price_of_record --data /data/folder --save /shared/prices
 
-``--param`` values are passed as text (dates are accepted as ISO text) or as
-integers when they look like one.  ``--save`` writes the result as Parquet;
+``--param`` values are converted to the kind of the job's own default: integers
+stay numbers, lists are separated by commas, and all else, tickers of digits
+included, is text.  A job's ``as_of`` day is today unless it is given.  ``--save`` writes the result as Parquet;
 ``--show`` prints the first rows.  Spark settings come from ``spark-submit``
 or ``--conf key=value``.
 """
@@ -14,6 +15,7 @@ or ``--conf key=value``.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from pyspark.sql import SparkSession
@@ -38,11 +40,19 @@ def available_jobs() -> dict:
     return found
 
 
-def _value(text: str):
-    try:
-        return int(text)
-    except ValueError:
-        return text
+def job_parameters(job, given: dict[str, str], today: dt.date | None = None) -> dict:
+    """The given texts, each as the kind of value that the job's parameter takes."""
+    known = inspect.signature(job).parameters
+    values: dict = {"as_of": (today or dt.date.today()).isoformat()} if "as_of" in known else {}
+    for name, text in given.items():
+        default = known[name].default if name in known else None
+        if isinstance(default, int) and not isinstance(default, bool):
+            values[name] = int(text)
+        elif isinstance(default, (list, tuple)) or name.endswith("_dates"):
+            values[name] = [part.strip() for part in text.split(",")]
+        else:
+            values[name] = text
+    return values
 
 
 def main(argv=None) -> None:
@@ -69,7 +79,7 @@ def main(argv=None) -> None:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     conf = dict(item.split("=", 1) for item in args.conf)
     spark: SparkSession = build_session(args.master, **conf)
-    params = {k: _value(v) for k, v in (item.split("=", 1) for item in args.param)}
+    params = job_parameters(jobs[args.job], dict(item.split("=", 1) for item in args.param))
     result = jobs[args.job](spark, args.data, **params)
     if args.save:
         result.write.mode("errorifexists").parquet(args.save)

@@ -1,31 +1 @@
 """Column expressions and parameter arithmetic shared by all jobs."""
-
-from eventmoves.functions.dates import (
-    DEFAULT_AS_OF,
-    EPOCH,
-    as_date,
-    release_year_bounds,
-    years_before,
-)
-from eventmoves.functions.text import (
-    finite_decimal,
-    iso_date,
-    normalize_quote,
-    period_month,
-    quarter_of_month,
-    us_date,
-)
-
-__all__ = [
-    "DEFAULT_AS_OF",
-    "EPOCH",
-    "as_date",
-    "finite_decimal",
-    "iso_date",
-    "normalize_quote",
-    "period_month",
-    "quarter_of_month",
-    "release_year_bounds",
-    "us_date",
-    "years_before",
-]

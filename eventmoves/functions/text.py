@@ -3,7 +3,8 @@
 All of them are built-in Spark expressions, so they run inside whole-stage
 code generation.  Patterns are anchored, because a value is accepted only when
 it has the expected shape from its first to its last character, and they spell
-digits as ``[0-9]`` so that non-ASCII digits never pass.
+digits as ``[0-9]`` so that non-ASCII digits never pass.  They end in ``\\z``,
+since ``$`` would also match before a final line end.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ from pyspark.sql import functions as F
 BLANKS = " \t"
 
 # Month/day/four-digit-year with one or two digits for month and day.
-US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # Month/four-digit-year of a reported period.
-PERIOD_PATTERN = r"^([0-9]{1,2})/[0-9]{4}$"
+PERIOD_PATTERN = r"^([0-9]{1,2})/[0-9]{4}\z"
 # ISO calendar day as written by the price feed.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A plain decimal number, optionally signed, with an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:

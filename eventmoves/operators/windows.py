@@ -40,6 +40,18 @@ def _bucket(day: Column, width: int) -> Column:
     return F.floor(F.unix_date(day) / F.lit(width))
 
 
+def _event_buckets(event_day: Column, days: int) -> Column:
+    """The buckets that a window of ``days`` on either side of a day touches."""
+    width = 2 * days + 1
+    return F.explode(F.sequence(_bucket(F.date_sub(event_day, days), width), _bucket(F.date_add(event_day, days), width)))
+
+
+def rows_near_events(rows: DataFrame, quote: Column, day: Column, events: DataFrame, days: int, event_col: str) -> DataFrame:
+    """The raw rows in or near some event's window, to be reduced before costlier steps."""
+    keys = events.select(F.col("quote").alias("_quote"), _event_buckets(F.col(event_col), days).alias("_bucket")).distinct()
+    return rows.join(keys, (quote == F.col("_quote")) & (_bucket(day, 2 * days + 1) == F.col("_bucket")), "left_semi")
+
+
 def event_window_join(
     events: DataFrame,
     prices: DataFrame,
@@ -63,10 +75,7 @@ def event_window_join(
     """
     width = 2 * days + 1
     e = F.col(event_col)
-    ev = events.withColumn(
-        "_bucket",
-        F.explode(F.sequence(_bucket(F.date_sub(e, days), width), _bucket(F.date_add(e, days), width))),
-    )
+    ev = events.withColumn("_bucket", _event_buckets(e, days))
     pr = prices.select(*match_cols, "quote", "date", *value_cols).withColumn("_bucket", _bucket(F.col("date"), width))
     d = F.col("date")
     cond = d.between(F.date_sub(e, days), F.date_add(e, days)) & (d != e)

@@ -59,13 +59,16 @@ STORED_REPORT_DDL = REPORT_DDL + ", runAsOf DATE"
 def merge_report(table: VersionedTable, report: DataFrame, as_of) -> None:
     """Merge one run's report into the stored table, keyed by release.
 
-    A run's row replaces the stored row of the same (quote, qtr, relDate);
-    stored rows the run does not produce stay; nothing is deleted.  The merge
-    is committed once, under the run's ``as_of`` as its tag.
+    A run's row replaces the stored row of the same (quote, qtr, relDate),
+    unless that comes from a later run; stored rows the run does not produce
+    stay; nothing is deleted.  Stored and new rows are read once and reduced
+    together.  The merge is committed once, under the run's ``as_of`` as its tag.
     """
     run = report.withColumn("runAsOf", F.lit(as_date(as_of)))
-    kept = table.read().join(run.select(*RELEASE_KEYS), RELEASE_KEYS, "left_anti")
-    table.commit(kept.unionByName(run), tag=f"run:{as_date(as_of)}")
+    both = table.read().withColumn("_new", F.lit(0)).unionByName(run.withColumn("_new", F.lit(1)))
+    row = F.struct(*(c for c in run.columns if c not in RELEASE_KEYS))
+    latest = both.groupBy(*RELEASE_KEYS).agg(F.max_by(row, F.struct("runAsOf", "_new")).alias("_row"))
+    table.commit(latest.select(*RELEASE_KEYS, "_row.*").select(*run.columns), tag=f"run:{as_date(as_of)}")
 
 
 def report_upsert(spark: SparkSession, data_dir: str, runs=("2025-03-10", "2026-03-10"), root: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventmoves.functions.dates import DEFAULT_AS_OF, as_date, years_before
 from eventmoves.functions.text import normalize_quote, usable_close
 from eventmoves.operators import filters, screens
-from eventmoves.operators.windows import AFTER, BEFORE, event_window_join
+from eventmoves.operators.windows import AFTER, BEFORE, event_window_join, rows_near_events
 from eventmoves.plans.inputs import (
     normalized_ticker,
     profile_prices,
@@ -27,6 +27,7 @@ from eventmoves.plans.profiles import EXTREMA, SPAN, SPAN21, Profile
 from eventmoves.plans.reports import event_moves, flat_report, nest_report, unsigned_report
 from eventmoves.session import scratch_path
 from eventmoves.sources import tables
+from eventmoves.sources.records import price_of_record
 from eventmoves.sources.report_csv import read_report_csv, write_report_csv
 
 
@@ -284,16 +285,23 @@ def _target_report(moves: DataFrame) -> DataFrame:
     )
 
 
+def _prices_near_targets(spark: SparkSession, data_dir: str, targets: DataFrame, days: int) -> DataFrame:
+    """Prices of record around the targets; the feed is reduced before it is de-duplicated."""
+    feed = tables.daily_prices(spark, data_dir)
+    near = rows_near_events(feed, normalize_quote("quote"), F.col("trade_date"), targets, days, "targetDate")
+    return price_of_record(near, with_adj_close=False)
+
+
 def moves_around_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed span moves in the four weeks before and after each target date
     users entered, over the symbol's whole price history."""
-    prices = typed_prices(spark, data_dir, with_adj_close=False)
-    moves = event_moves(_targets(spark, data_dir), prices, SPAN, keys=["quote", "targetDate"], event_col="targetDate")
+    targets = _targets(spark, data_dir)
+    moves = event_moves(targets, _prices_near_targets(spark, data_dir, targets, SPAN.days), SPAN, keys=["quote", "targetDate"], event_col="targetDate")
     return _target_report(moves)
 
 
 def extrema_moves_around_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-to-low moves in the four weeks before and after each target date."""
-    prices = typed_prices(spark, data_dir, with_adj_close=False)
-    moves = event_moves(_targets(spark, data_dir), prices, EXTREMA, keys=["quote", "targetDate"], event_col="targetDate")
+    targets = _targets(spark, data_dir)
+    moves = event_moves(targets, _prices_near_targets(spark, data_dir, targets, EXTREMA.days), EXTREMA, keys=["quote", "targetDate"], event_col="targetDate")
     return _target_report(moves)

@@ -3,9 +3,11 @@
 A page's script sets an object whose first key,
 ``"earnings_announcements_earnings_table"``, holds an array of rows of text
 cells.  The first match of :data:`TABLE_PATTERN` is taken and its group 1 must
-be a JSON array of arrays of strings: the text is parsed as a VARIANT and its
-inferred schema must be exactly ``ARRAY<ARRAY<STRING>>``, so numbers, objects
-or nested arrays in a cell reject the page.  Each inner array is a row: cell 1
+be a JSON array of arrays of strings: the text is parsed as a VARIANT whose
+inferred schema must be ``ARRAY<ARRAY<STRING>>``, so numbers, objects or nested
+arrays in a cell reject the page.  The schema ignores nulls (and is
+``ARRAY<ARRAY<VOID>>`` for rows without cells), so null rows and cells are looked
+for in the parsed array.  Each inner array is a row: cell 1
 is the release date ``M/d/yyyy``, cell 2 the period ``M/yyyy``, whose month
 gives the quarter.  All of it runs as built-in expressions per page.
 """
@@ -31,13 +33,16 @@ def page_tables(release_pages: DataFrame) -> DataFrame:
     pages = release_pages.select(
         F.col("page_id").alias("pageId"), "quote", "http_status", found.alias("_t")
     ).withColumn("_v", F.try_parse_json(F.when(F.col("_t") != "", F.col("_t"))))
-    strict = F.schema_of_variant(F.col("_v")) == F.lit("ARRAY<ARRAY<STRING>>")
+    strings = F.schema_of_variant(F.col("_v")).isin("ARRAY<ARRAY<STRING>>", "ARRAY<ARRAY<VOID>>")
+    parsed = F.from_json(F.col("_t"), "array<array<string>>")
+    has_null = F.exists(parsed, lambda row: row.isNull() | F.exists(row, lambda cell: cell.isNull()))
+    strict = strings & ~F.coalesce(has_null, F.lit(True))
     reason = (
         F.when(F.col("http_status") != 200, F.lit("status"))
         .when(F.col("_t") == "", F.lit("no_table"))
         .when(F.col("_v").isNull() | ~strict, F.lit("bad_json"))
     )
-    rows = F.when(reason.isNull(), F.from_json(F.col("_t"), "array<array<string>>"))
+    rows = F.when(reason.isNull(), parsed)
     return pages.select("pageId", "quote", rows.alias("rows"), reason.alias("reason"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventmoves.functions.text import normalize_quote, period_month, quarter_of_month, strip_blanks, us_date
 
 # Month, day and four-digit year, separated by '/' or '-' in any mix.
-US_DATE_SHAPE = r"^([0-9]{1,2})[/-]([0-9]{1,2})[/-]([0-9]{4})$"
+US_DATE_SHAPE = r"^([0-9]{1,2})[/-]([0-9]{1,2})[/-]([0-9]{4})\z"
 
 
 def typed_release_rows(release_rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import random
 import re
 
 from eventmoves.sources import price_files as pf
+from eventmoves.sources import release_pages as rp
 from eventmoves.sources import release_rows as rr
 
 NUMBERS = ["10.5", "0", "-3", "+4.25", ".5", "5.", "1e5", "2.5E-3", "null", "NaN", "nan", "Infinity", "-Infinity",
@@ -71,8 +72,8 @@ def test_price_line_rules(spark):
 
 
 RELEASE_TEXTS = ["2/18/2016", "02/18/2016", "2/30/2016", "13/1/2016", "0/1/2016", "2/0/2016", "2/18/16", "2-18-2016",
-                 "2/18/02016", " 2/18/2016", "2/18/2016\t", "\t 2/18/2016 ", "1/1/0000", "12/31/1999", None, "--", "TBA"]
-PERIOD_TEXTS = ["1/2016", "01/2016", "12/2016", "13/2016", "0/2016", "1/16", "Q1 2016", None, " 3/2016 ", "3-2016"]
+                 "2/18/02016", "2/18/2016\n", "2/18/2016\r", " 2/18/2016", "2/18/2016\t", "\t 2/18/2016 ", "1/1/0000", "12/31/1999", None, "--", "TBA"]
+PERIOD_TEXTS = ["1/2016", "01/2016", "12/2016", "13/2016", "0/2016", "1/16", "Q1 2016", None, " 3/2016 ", "3-2016", "3/2016\n", "3/2016\r"]
 
 
 def _us_date(text):
@@ -107,3 +108,28 @@ def test_release_row_rules(spark):
         assert got[row_id][2] == reason, (release, period)
         if reason is None:
             assert got[row_id][:2] == (d, q)
+
+
+def test_line_ends_are_not_part_of_a_value(spark):
+    """A carriage return that the split leaves behind, or a newline, refuses the field before it."""
+    good = "2016-02-19,1,2,0.5,10.5,100,9.5"
+    body = "\n".join([good, good + "\r", good + "\r\r", good.replace("10.5", "10.5\r"), good.replace("02-19", "02-19\r")]) + "\r"
+    files = spark.createDataFrame([(1, "AAA", dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc), 200, body + "\n" + good + "\r")],
+                                  "fetch_id BIGINT, quote STRING, fetched_at TIMESTAMP, http_status INT, body STRING")
+    got = {r["lineNo"]: r["reason"] for r in pf.price_file_lines(files).collect()}
+    assert got == {1: None, 2: None, 3: "adj_close", 4: "close", 5: "date", 6: "adj_close"}
+    rows = spark.createDataFrame([(1, "2/15/2017"), (2, "2/15/2017\n"), (3, "2/15/2017\r")], "row_id BIGINT, release_text STRING")
+    assert {r["rowId"]: r["accepted"] for r in rr.validate_us_dates(rows).collect()} == {1: True, 2: False, 3: False}
+
+
+def test_page_tables_hold_only_strings(spark):
+    row = '["2/18/2016", "1/2016"]'
+    made = {f"[{row}]": (None, None), f"[{row}, null, {row}]": ("bad_json", None), '[["2/18/2016", null]]': ("bad_json", None), "[[ ]]": (None, "short_row"),
+            f"[[ ], {row}]": (None, "short_row"), "[[1, 2]]": ("bad_json", None), "[[null]]": ("bad_json", None),
+            '[["2/18/2016", "1/2016\\n"]]': (None, "bad_period"), '[["2/18/2016\\n", "1/2016"]]': (None, "bad_date")}
+    html = '<script>x = {{"earnings_announcements_earnings_table": {}}}</script>'
+    pages = spark.createDataFrame([(i, "a", 200, html.format(t)) for i, t in enumerate(made)], "page_id BIGINT, quote STRING, http_status INT, html STRING")
+    parsed = rp.page_tables(pages)
+    reasons = {r["pageId"]: r["reason"] for r in parsed.collect()}
+    first = {r["pageId"]: r["reason"] for r in rp.table_rows(parsed).where("rowNo = 1").collect()}
+    assert [(reasons[i], first.get(i)) for i in range(len(made))] == list(made.values())

@@ -54,3 +54,10 @@ def test_window_join_is_an_equi_join_on_symbol_and_bucket(spark, sf_small):
     plan = _plan(windows.event_window_join_closed(spark, sf_small))
     assert "HashJoin" in plan or "SortMergeJoin" in plan
     assert "_bucket" in plan
+
+
+def test_feed_is_reduced_to_the_targets_before_it_is_deduplicated(spark, sf_small):
+    plan = trend.moves_around_date(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    record = next(i for i, line in enumerate(lines) if "Aggregate" in line and "max(struct(fetched_at" in line)
+    assert any("Join LeftSemi" in line for line in lines[record:])

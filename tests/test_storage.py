@@ -70,6 +70,9 @@ def test_report_upsert_survives_reruns_and_stops(spark, sf_small, scratch):
     storage.merge_report(table, trend.trend_report(prices, releases, "2026-03-10"), "2026-03-10")
     storage.merge_report(table, trend.trend_report(prices, releases, "2026-03-10"), "2026-03-10")
     assert rows_of(table.read()) == rows_of(clean)
+    # An earlier run repeated later doesn't take its rows back.
+    storage.merge_report(table, trend.trend_report(prices, releases, "2025-03-10"), "2025-03-10")
+    assert rows_of(table.read()) == rows_of(clean)
     latest = trend.flagship(spark, sf_small, "2026-03-10").withColumn("runAsOf", F.lit(dt.date(2026, 3, 10)))
     keys = ["quote", "qtr", "relDate"]
     assert clean.join(latest, keys, "left_anti").where(F.col("runAsOf") == dt.date(2026, 3, 10)).count() == 0
