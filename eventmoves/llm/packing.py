@@ -38,7 +38,7 @@ SEQUENCE = 4096
 END_TOKEN = 1
 GROUP = 2000
 #: Words whose ids a worker remembers.
-REMEMBERED = 1_200_000
+REMEMBERED = 700_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -55,19 +55,23 @@ def _word_ids(tokenizer: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
 
 def _stem(word: bytes) -> bytes:
     """The word in lower case (A to Z) without a comma or full stop after a letter, which is a token of its own."""
-    if b"<|" in word:
+    if word.isalpha() and word.islower() or b"<|" in word:
         return word
     word = word.lower()
     return word[:-1] if word[-1:] in (b",", b".") and word[-4:-1].decode(errors="ignore").lower()[-1:].isalpha() else word
 
 
 def _learn_words(words: set[bytes], encoder: Tokenizer, known: dict[bytes, bytes]) -> None:
-    stems = {w: _stem(w) for w in words}
-    new = list({*stems.values(), b",", b"."}.difference(known))
-    for stem, made in zip(new, encoder.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-        known[stem] = array("I", made.ids).tobytes()
-    for word, stem in stems.items():
-        known[word] = known[stem] if len(word) == len(stem) else known[stem] + known[word[-1:]]
+    words = list(words)
+    stems = list(map(_stem, words))
+    new = list({*stems, b",", b"."}.difference(known))
+    encoded = encoder.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+    known.update(zip(new, (array("I", made.ids).tobytes() for made in encoded)))
+    for word, stem in zip(words, stems):
+        if len(word) != len(stem):
+            known[word] = known[stem] + known[word[-1:]]
+        elif word != stem:
+            known[word] = known[stem]
 
 
 def token_ids(texts: Iterable[bytes], tokenizer: str) -> Iterator[bytes]:
