@@ -28,23 +28,27 @@ def _stars(links: DataFrame, large: bool) -> DataFrame:
     return moved.where("a != b").distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a lesser one is linked to that one alone."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(links.select("b", F.lit(0)))
+    unfinished = ends.groupBy("node").agg(F.sum("up").alias("ups"), F.count("*").alias("ends")).where("ups > 0 and ends > 1")
+    return unfinished.agg(F.count("*")).first()[0] == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every linked node; a component is named by its least node.
 
-    ``links`` has two columns of 64-bit integers.  Alternating large and small steps
-    turn each component into one star; their number grows with the logarithm of the
-    graph's size.  Each round is written to the checkpoint folder.
+    ``links`` has two columns of 64-bit integers and may repeat.  Alternating large and
+    small steps turn each component into one star; their number grows with the logarithm
+    of the graph's size.  The links and each round are written to the checkpoint folder.
     """
     spark = links.sparkSession
-    first, second = links.columns
-    links = links.select(F.col(first).alias("a"), F.col(second).alias("b")).where("a != b")
-    before = None
+    links = links.select(F.greatest(*links.columns).alias("a"), F.least(*links.columns).alias("b")).where("a != b").distinct()
     while True:
         path = scratch_path(spark, "links")
-        _stars(_stars(links, large=True), large=False).write.parquet(path)
+        links.write.parquet(path)
         links = spark.read.parquet(path)
-        now = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if now == before:
+        if _are_stars(links):
             break
-        before = now
+        links = _stars(_stars(links, large=True), large=False)
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())

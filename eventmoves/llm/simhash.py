@@ -70,7 +70,7 @@ def _block_keys(max_bits: int) -> F.Column:
 
 
 def close_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links ``a, b`` that connect all distinct fingerprints at most ``max_bits`` bits apart."""
+    """Links ``a, b`` that connect all distinct fingerprints at most ``max_bits`` bits apart; they may repeat."""
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
     keyed = prints.select("print", F.inline(_block_keys(max_bits)))
@@ -91,7 +91,7 @@ def close_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     own = F.min(F.when(F.col("print") == F.col("value"), F.col("print"))) if max_bits == 1 else F.min("print")
     centres = near.groupBy("value").agg(own.alias("b"), F.count("*").alias("size")).where("size > 1 and b is not null")
     stars = near.join(centres.select("value", "b"), "value").select(F.col("print").alias("a"), "b").where("a != b")
-    return pairs.union(stars.where(F.lit(max_bits > 0))).distinct()
+    return pairs.union(stars.where(F.lit(max_bits > 0)))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
