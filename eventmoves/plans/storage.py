@@ -18,7 +18,7 @@ from eventmoves.sources.versioned import VersionedTable
 
 
 def price_range_layout(spark: SparkSession, data_dir: str, parts: int = 4, out: str | None = None) -> DataFrame:
-    """Store the prices of record as ``parts`` files of non-overlapping date
+    """Store the prices of record in ``parts`` folders of non-overlapping date
     ranges, ordered by date then quote inside each; return them read back."""
     out = out or scratch_path(spark, "price_range_layout")
     layout.write_range_layout(typed_prices(spark, data_dir), out, parts)
@@ -26,9 +26,10 @@ def price_range_layout(spark: SparkSession, data_dir: str, parts: int = 4, out:
 
 
 def partition_row_counts(spark: SparkSession, data_dir: str, parts: int = 4) -> DataFrame:
-    """Rows per part of the date-range layout of the prices of record."""
-    prices = typed_prices(spark, data_dir).repartitionByRange(parts, "date")
-    return layout.partition_row_counts(prices, parts)
+    """Rows per part of the stored date-range layout of the prices of record."""
+    out = scratch_path(spark, "price_range_layout")
+    layout.write_range_layout(typed_prices(spark, data_dir), out, parts)
+    return layout.partition_row_counts(spark, out, parts)
 
 
 def report_csv_sink(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:

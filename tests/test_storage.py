@@ -50,13 +50,27 @@ def test_range_layout_parts_do_not_overlap(spark, sf_small, scratch):
     out = os.path.join(scratch, "layout")
     stored = storage.price_range_layout(spark, sf_small, parts=4, out=out)
     assert rows_of(stored) == rows_of(trend.typed_prices(spark, sf_small))
-    ranges = sorted((r["firstDate"], r["lastDate"]) for r in layout.file_date_ranges(spark, out).collect())
-    assert len(ranges) == 4
-    for (_, end), (start, _) in zip(ranges, ranges[1:]):
-        assert end < start
-    for f in glob.glob(os.path.join(out, "*.parquet")):
-        keys = [(r["date"], r["quote"]) for r in spark.read.parquet(f).collect()]
-        assert keys == sorted(keys)
+    files = layout.file_date_ranges(spark, out).collect()
+    ranges = [[r for r in files if r["part"] == part] for part in range(4)]
+    for earlier, later in zip(ranges, ranges[1:]):
+        assert max(r["lastDate"] for r in earlier) < min(r["firstDate"] for r in later)
+    counts = {r["part"]: r["rows"] for r in layout.partition_row_counts(spark, out, 4).collect()}
+    assert counts == {part: sum(r["rows"] for r in found) for part, found in enumerate(ranges)}
+
+
+def test_range_layout_is_in_order_over_more_files_than_parts(spark, sf_small, scratch):
+    out = os.path.join(scratch, "files")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        storage.price_range_layout(spark, sf_small, parts=2, out=out)
+    finally:
+        spark.conf.set(setting, before)
+    files = [sorted(glob.glob(os.path.join(out, f"part={part}", "*.parquet"))) for part in range(2)]
+    assert sum(map(len, files)) > 2
+    keys = [(r["date"], r["quote"]) for part in files for f in part for r in spark.read.parquet(f).collect()]
+    assert keys == sorted(keys)
 
 
 def test_report_upsert_survives_reruns_and_stops(spark, sf_small, scratch):
