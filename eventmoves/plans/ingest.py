@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventmoves.functions.dates import DEFAULT_AS_OF
 from eventmoves.plans.trend import trend_report
 from eventmoves.schemas import PRICES_DDL, RELEASES_DDL
-from eventmoves.session import scratch_path
+from eventmoves.session import scratch_path, written
 from eventmoves.sources import price_files as pf
 from eventmoves.sources import release_pages as rp
 from eventmoves.sources import release_rows as rr
@@ -32,21 +32,13 @@ def _release_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, "release_pages", ["page_id", "quote", "http_status", "html"])
 
 
-def _written(rows: DataFrame, label: str) -> DataFrame:
-    """``rows`` written to the checkpoint folder and read back, so that they are
-    computed once, also when an executor is lost."""
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def ingest_price_files(spark: SparkSession, price_files: DataFrame, out: str) -> DataFrame:
     """Write typed prices to ``out/prices`` and the quarantine to
     ``out/price_rejects``; return the typed prices as stored.
 
     Bodies are parsed once, and both tables are made from the written lines.
     """
-    lines = _written(pf.price_file_lines(price_files), "price_lines")
+    lines = written(pf.price_file_lines(price_files), "price_lines")
     pf.prices_from_lines(lines).write.mode("errorifexists").parquet(f"{out}/prices")
     pf.price_line_rejects(price_files, lines).write.mode("errorifexists").parquet(f"{out}/price_rejects")
     return spark.read.schema(PRICES_DDL).parquet(f"{out}/prices")
@@ -56,7 +48,7 @@ def extract_release_pages(spark: SparkSession, release_pages: DataFrame, out: st
     """Write typed releases to ``out/releases`` and the quarantine to
     ``out/release_rejects``; return the typed releases as stored.  Pages are
     parsed once for both writes."""
-    pages = _written(rp.page_tables(release_pages), "release_tables")
+    pages = written(rp.page_tables(release_pages), "release_tables")
     rows = rp.table_rows(pages)
     rp.releases_from_rows(rows).write.mode("errorifexists").parquet(f"{out}/releases")
     rp.rejects_of(pages, rows).write.mode("errorifexists").parquet(f"{out}/release_rejects")

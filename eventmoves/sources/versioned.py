@@ -1,16 +1,11 @@
 """A table stored as immutable versions and a commit log.
 
 Without a transactional table format, an upsert that rewrote files in place
-could lose rows if it stopped half-way.  Here every change writes new files
-into a fresh folder, and only then appends one row per written part to the
-commit log (``<root>/_log``).  Readers take, for each part, the folder of the
-latest committed version, so a run that stops before its log rows are written
-leaves the table exactly as it was, and running it again is safe.
-
-A table may be split into parts by a column (for instance the year of a
-date); a change then rewrites only the parts it touches.  Each log row also
-carries a ``tag`` (such as a stream's batch id), so a change that was already
-committed can be recognised and skipped.
+could lose rows if it stopped half-way.  Here every change writes the table
+into a fresh folder, and only then appends one row to the commit log
+(``<root>/_log``).  Readers take the folder of the latest committed version,
+so a run that stops before its log row is written leaves the table exactly as
+it was, and running it again is safe.
 """
 
 from __future__ import annotations
@@ -18,78 +13,44 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-LOG_DDL = "version BIGINT, tag STRING, part STRING, path STRING, committedAt TIMESTAMP"
-WHOLE = "*"
+LOG_DDL = "version BIGINT, tag STRING, path STRING, committedAt TIMESTAMP"
 
 
 class VersionedTable:
     """Versions of a table under ``root``, read and changed with Spark."""
 
-    def __init__(self, spark: SparkSession, root: str, ddl: str, part_col: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, ddl: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.ddl = ddl
-        self.part_col = part_col
-
-    @property
-    def _log_path(self) -> str:
-        return f"{self.root}/_log"
 
     def log(self) -> DataFrame:
         """The commit log; empty before the first commit."""
         try:
-            return self.spark.read.schema(LOG_DDL).parquet(self._log_path)
-        except Exception as e:  # the log folder does not exist yet
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return self.spark.createDataFrame([], LOG_DDL)
-            raise
+            return self.spark.read.schema(LOG_DDL).parquet(f"{self.root}/_log")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], LOG_DDL)
 
-    def _latest(self) -> dict:
-        """Part value to (version, path) of its latest commit, in one pass
-        over the log; one entry per part, so it stays small."""
-        latest = self.log().groupBy("part").agg(F.max(F.struct("version", "path")).alias("v"))
-        return {r["part"]: (r["v"]["version"], r["v"]["path"]) for r in latest.collect()}
-
-    def has_tag(self, tag: str) -> bool:
-        """True when a change with this tag was already committed."""
-        return self.log().where(F.col("tag") == tag).limit(1).count() > 0
+    def _latest(self):
+        return self.log().orderBy("version", ascending=False).first()
 
     def read(self) -> DataFrame:
-        """The current rows: the latest committed version of every part."""
-        return self._read_paths([p for _, p in self._latest().values()])
-
-    def read_parts(self, parts) -> DataFrame:
-        """The current rows of the given parts only."""
-        wanted = {str(p) for p in parts}
-        return self._read_paths([p for part, (_, p) in self._latest().items() if part in wanted])
-
-    def _read_paths(self, paths: list) -> DataFrame:
-        if not paths:
+        """The rows of the latest committed version."""
+        latest = self._latest()
+        if latest is None:
             return self.spark.createDataFrame([], self.ddl)
-        return self.spark.read.schema(self.ddl).parquet(*paths)
-
-    def commit(self, rows: DataFrame, tag: str, parts=None) -> None:
-        """Write ``rows`` as the new content of the parts they cover and log it.
+        return self.spark.read.schema(self.ddl).parquet(latest["path"])
 
-        For a table with a part column, ``parts`` lists the part values being
-        replaced, and each of them must have rows in ``rows`` (a merge that
-        only adds or replaces rows always does); without a part column,
-        ``rows`` replace the whole table.
-        """
+    def commit(self, rows: DataFrame, tag: str) -> None:
+        """Store ``rows`` as the table's new content and log it under ``tag``."""
         latest = self._latest()
-        version = 1 + max((v for v, _ in latest.values()), default=-1)
-        base = f"{self.root}/data/v{version:09d}-{uuid.uuid4().hex}"
-        rows = rows.select(*self.spark.createDataFrame([], self.ddl).columns)
-        if self.part_col is None:
-            rows.write.mode("errorifexists").parquet(base)
-            entries = [(WHOLE, base)]
-        else:
-            staged = rows.withColumn("_part", F.col(self.part_col).cast("string"))
-            staged.write.mode("errorifexists").partitionBy("_part").parquet(base)
-            entries = [(str(p), f"{base}/_part={p}") for p in (parts or [])]
-        now = _dt.datetime.now(_dt.timezone.utc)
-        log_rows = [(version, tag, part, path, now) for part, path in entries]
-        self.spark.createDataFrame(log_rows, LOG_DDL).coalesce(1).write.mode("append").parquet(self._log_path)
+        version = 0 if latest is None else latest["version"] + 1
+        path = f"{self.root}/data/v{version:09d}-{uuid.uuid4().hex}"
+        rows.select(*self.spark.createDataFrame([], self.ddl).columns).write.parquet(path)
+        entry = (version, tag, path, _dt.datetime.now(_dt.timezone.utc))
+        self.spark.createDataFrame([entry], LOG_DDL).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")

@@ -1,5 +1,8 @@
-"""Streaming jobs: the raw tables read as file streams, merged batch by batch
-into stored tables that survive restarts.
+"""Streaming jobs: the raw tables read as file streams, added batch by batch
+to stored tables that survive restarts.
+
+A batch writes only its own rows; the stored tables are reduced to one row per
+key when they are read, and :func:`compact_prices` does that once for all.
 
 ``source`` is a folder (or glob) where files of one table land; by default it
 is the table's own Parquet data in the data folder.  ``root`` holds the stored
@@ -16,22 +19,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventmoves.functions.dates import DEFAULT_AS_OF, as_date, release_year_bounds, years_before
 from eventmoves.functions.text import normalize_quote, usable_close
-from eventmoves.operators.windows import event_window_join
+from eventmoves.operators.windows import event_window_join, rows_near_events
 from eventmoves.plans.profiles import EXTREMA
 from eventmoves.plans.reports import RELEASE_KEYS, event_moves, flat_report
 from eventmoves.schemas import REPORT_DDL
-from eventmoves.session import scratch_path
+from eventmoves.session import scratch_path, written
 from eventmoves.sources import price_files as pf
 from eventmoves.sources import release_pages as rp
-from eventmoves.sources.versioned import VersionedTable
+from eventmoves.sources.appended import append_batch, read_batches
 from eventmoves.streaming.merges import (
     STORED_PRICES_DDL,
     STORED_RELEASES_DDL,
-    merge_prices,
-    merge_releases,
-    write_quarantine,
+    changed_prices,
+    latest_report,
+    newest_prices,
 )
 
+# Landed files that one batch reads at most; the rest wait for the next batch.
+MAX_FILES = 1000
+
 PRICE_FILES_DDL = (
     "fetch_id BIGINT, quote STRING, requested_from DATE, requested_to DATE, fetched_at TIMESTAMP, "
     "http_status INT, body STRING"
@@ -52,76 +58,83 @@ def table_files(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet*"
 
 
-def _stream(spark: SparkSession, source: str, ddl: str, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(ddl)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+def _stream(spark: SparkSession, source: str, ddl: str, max_files: int) -> DataFrame:
+    return spark.readStream.schema(ddl).option("maxFilesPerTrigger", max_files).parquet(source)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, trigger_once: bool) -> StreamingQuery:
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            handler(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start() if trigger_once else writer.start()
     if trigger_once:
         query.awaitTermination()
     return query
 
 
-def stored_prices(spark: SparkSession, root: str) -> VersionedTable:
-    """The stored prices of record of a stream's ``root``, split by year."""
-    return VersionedTable(spark, f"{root}/prices", STORED_PRICES_DDL, part_col="year")
+def stored_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The prices of record of a stream's ``root``: ``quote, date, close, adjClose``."""
+    rows = newest_prices(read_batches(spark, f"{root}/prices", STORED_PRICES_DDL))
+    return rows.select("quote", "date", "close", "adjClose")
+
+
+def stored_releases(spark: SparkSession, root: str) -> DataFrame:
+    """The releases of a stream's ``root``: ``quote, releaseDate, qtr``."""
+    return read_batches(spark, f"{root}/releases", STORED_RELEASES_DDL).drop("batch").distinct()
 
 
-def _stored_releases(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root}/releases", STORED_RELEASES_DDL, part_col="year")
+def stored_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report that :func:`keep_report_current` keeps under ``root``."""
+    return latest_report(read_batches(spark, f"{root}/report", REPORT_DDL))
+
+
+def compact_prices(spark: SparkSession, root: str, out: str) -> None:
+    """Write the stored prices of ``root`` to the new folder ``out`` with one row per key.
+
+    Run it while the stream is stopped, then put ``out`` in the place of
+    ``root/prices``.  Nothing is deleted here.  The rows count as the last
+    batch's, so a batch that is still to be replayed misses no change.
+    """
+    rows = read_batches(spark, f"{root}/prices", STORED_PRICES_DDL)
+    last = rows.agg(F.max("batch")).first()[0]
+    if last is not None:
+        append_batch(newest_prices(rows), out, last)
 
 
 def ingest_price_files_stream(
-    spark: SparkSession, source: str, root: str, trigger_once: bool = True, max_files: int | None = None
+    spark: SparkSession, source: str, root: str, trigger_once: bool = True, max_files: int = MAX_FILES
 ) -> StreamingQuery:
     """Parse landed price files as they arrive into ``root/prices``; rejected
-    lines and skipped files go to ``root/price_rejects``."""
-    table = stored_prices(spark, root)
+    lines and skipped files go to ``root/price_rejects``, where a replayed
+    batch can repeat rows."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = pf.price_file_lines(batch).persist()
-        write_quarantine(pf.price_line_rejects(batch, lines), f"{root}/price_rejects", batch_id)
-        ok = lines.where(F.col("reason").isNull())
-        candidates = ok.select(normalize_quote("quote").alias("quote"), "date", "close", "adjClose", "fetchedAt", "fetchId")
-        merge_prices(table, candidates, f"batch:{batch_id}")
-        lines.unpersist()
+        lines = written(pf.price_file_lines(batch), "price_lines")
+        append_batch(pf.price_line_rejects(batch, lines), f"{root}/price_rejects", batch_id)
+        ok = lines.where(F.col("reason").isNull()).withColumn("quote", normalize_quote("quote"))
+        append_batch(newest_prices(ok), f"{root}/prices", batch_id)
 
     stream = _stream(spark, source, PRICE_FILES_DDL, max_files)
     return _run(stream, handle, f"{root}/_checkpoint", trigger_once)
 
 
 def extract_release_pages_stream(
-    spark: SparkSession, source: str, root: str, trigger_once: bool = True, max_files: int | None = None
+    spark: SparkSession, source: str, root: str, trigger_once: bool = True, max_files: int = MAX_FILES
 ) -> StreamingQuery:
     """Extract release tables from pages as they are saved into
-    ``root/releases``; rejected pages and rows go to ``root/release_rejects``."""
-    table = _stored_releases(spark, root)
+    ``root/releases``; rejected pages and rows go to ``root/release_rejects``,
+    where a replayed batch can repeat rows."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pages = rp.page_tables(batch).persist()
+        pages = written(rp.page_tables(batch), "release_tables")
         rows = rp.table_rows(pages)
-        write_quarantine(rp.rejects_of(pages, rows), f"{root}/release_rejects", batch_id)
-        merge_releases(table, rp.releases_from_rows(rows), f"batch:{batch_id}")
-        pages.unpersist()
+        append_batch(rp.rejects_of(pages, rows), f"{root}/release_rejects", batch_id)
+        append_batch(rp.releases_from_rows(rows), f"{root}/releases", batch_id)
 
     stream = _stream(spark, source, RELEASE_PAGES_DDL, max_files)
     return _run(stream, handle, f"{root}/_checkpoint", trigger_once)
 
 
 def feed_candidates(raw: DataFrame) -> DataFrame:
-    """Raw feed rows with a usable close, shaped for :func:`merge_prices`."""
+    """Raw feed rows with a usable close, shaped for the stored prices."""
     return raw.where(usable_close("close")).select(
         normalize_quote("quote").alias("quote"),
         F.col("trade_date").alias("date"),
@@ -133,48 +146,40 @@ def feed_candidates(raw: DataFrame) -> DataFrame:
 
 
 def upsert_price_feed_stream(
-    spark: SparkSession, source: str, root: str, trigger_once: bool = True, max_files: int | None = None
+    spark: SparkSession, source: str, root: str, trigger_once: bool = True, max_files: int = MAX_FILES
 ) -> StreamingQuery:
     """Upsert the raw price feed as it streams in into ``root/prices``."""
-    table = stored_prices(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_prices(table, feed_candidates(batch), f"batch:{batch_id}")
+        append_batch(newest_prices(feed_candidates(batch)), f"{root}/prices", batch_id)
 
     stream = _stream(spark, source, DAILY_PRICES_DDL, max_files)
     return _run(stream, handle, f"{root}/_checkpoint", trigger_once)
 
 
-def _prices_of(table: VersionedTable) -> DataFrame:
-    return table.read().select("quote", "date", "close", "adjClose")
-
-
 def price_files_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the landed price files into a stored prices table; return it."""
     root = root or scratch_path(spark, "price_files_stream")
     ingest_price_files_stream(spark, table_files(data_dir, "price_files"), root)
-    return _prices_of(stored_prices(spark, root))
+    return stored_prices(spark, root)
 
 
 def release_pages_stream_extract(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream saved calendar pages into a stored releases table; return it."""
     root = root or scratch_path(spark, "release_pages_stream")
     extract_release_pages_stream(spark, table_files(data_dir, "release_pages"), root)
-    return _stored_releases(spark, root).read().select("quote", "releaseDate", "qtr")
+    return stored_releases(spark, root)
 
 
 def price_stream_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the raw price feed into a stored table of prices of record."""
     root = root or scratch_path(spark, "price_stream_upsert")
     upsert_price_feed_stream(spark, table_files(data_dir, "daily_prices"), root)
-    return _prices_of(stored_prices(spark, root))
+    return stored_prices(spark, root)
 
 
 # --- the report kept current ---------------------------------------------------
 
-STORED_REPORT_DDL = REPORT_DDL
-
-
 def _changed_events(releases: DataFrame, price_keys: DataFrame, days: int) -> DataFrame:
     """Releases whose window (release day excluded) holds one of the keys."""
     hit = event_window_join(releases, price_keys, days, value_cols=())
@@ -188,22 +193,18 @@ def keep_report_current(
     root: str,
     as_of=DEFAULT_AS_OF,
     trigger_once: bool = True,
-    max_files: int | None = None,
+    max_files: int = MAX_FILES,
 ) -> StreamingQuery:
     """Keep the flagship report at ``as_of`` current in ``root/report`` while
     raw prices and releases stream in.
 
-    Both feeds are read as one stream.  Each batch upserts the prices of
-    record and the release calendar, finds the releases whose window holds a
-    price of the batch or that the batch added, and recomputes only their
-    report rows from the stored tables.
+    Both feeds are read as one stream.  Each batch adds its prices and releases
+    to the stored tables, finds the releases that it added or whose window
+    holds a close that it changed, and recomputes only their report rows.
     """
     as_of_day = as_date(as_of)
     price_lo = years_before(as_of_day, EXTREMA.history_years)
     rel_lo, rel_hi = release_year_bounds(as_of_day)
-    prices_t = stored_prices(spark, root)
-    releases_t = _stored_releases(spark, root)
-    report_t = VersionedTable(spark, f"{root}/report", STORED_REPORT_DDL, part_col="qtr")
 
     price_side = _stream(spark, prices_source, DAILY_PRICES_DDL, max_files).select(
         F.lit("p").alias("kind"),
@@ -219,43 +220,30 @@ def keep_report_current(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch:{batch_id}"
         raw_prices = batch.where(F.col("kind") == "p").select("p.*")
         raw_releases = batch.where(F.col("kind") == "r").select("r.*")
-        changed = merge_prices(prices_t, feed_candidates(raw_prices), tag)
-        new_releases = (
-            raw_releases.where(F.col("release_date").isNotNull() & F.col("qtr").isNotNull())
-            .select(normalize_quote("quote").alias("quote"), F.col("release_date").alias("releaseDate"),
-                    F.col("qtr").cast("int").alias("qtr"))
-            .distinct()
+        append_batch(newest_prices(feed_candidates(raw_prices)), f"{root}/prices", batch_id)
+        typed = raw_releases.where(F.col("release_date").isNotNull() & F.col("qtr").isNotNull()).select(
+            normalize_quote("quote").alias("quote"), F.col("release_date").alias("releaseDate"), F.col("qtr").cast("int").alias("qtr")
         )
-        merge_releases(releases_t, new_releases, tag)
-        if report_t.has_tag(tag):
-            return
-        in_scope = F.col("releaseDate").between(F.lit(rel_lo), F.lit(rel_hi))
-        releases = releases_t.read_parts(range(rel_lo.year, rel_hi.year + 1)).where(in_scope).select(
-            "quote", F.col("releaseDate").alias("relDate"), "qtr"
+        append_batch(typed.distinct(), f"{root}/releases", batch_id)
+
+        prices = read_batches(spark, f"{root}/prices", STORED_PRICES_DDL).where(
+            F.col("date").between(F.lit(price_lo), F.lit(as_of_day))
         )
-        changed_in_range = changed.where(F.col("date").between(F.lit(price_lo), F.lit(as_of_day)))
-        added = new_releases.where(in_scope).select("quote", F.col("releaseDate").alias("relDate"), "qtr")
-        touched = _changed_events(releases, changed_in_range, EXTREMA.days).unionByName(added).distinct()
-        touched = touched.persist()
-        try:
-            if touched.limit(1).count() == 0:
-                return
-            quarters = sorted(r[0] for r in touched.select("qtr").distinct().collect())
-            # Only the year parts of the history range are read.
-            history_years = range(price_lo.year, as_of_day.year + 1)
-            history = (
-                prices_t.read_parts(history_years).where(F.col("date").between(F.lit(price_lo), F.lit(as_of_day)))
-                .join(touched.select("quote").distinct(), "quote", "left_semi")
-                .select("quote", "date", "close")
-            )
-            fresh = flat_report(event_moves(touched, history, EXTREMA))
-            kept = report_t.read_parts(quarters).join(touched, RELEASE_KEYS, "left_anti")
-            report_t.commit(kept.unionByName(fresh), tag, parts=quarters)
-        finally:
-            touched.unpersist()
+        releases = (
+            read_batches(spark, f"{root}/releases", STORED_RELEASES_DDL)
+            .where(F.col("releaseDate").between(F.lit(rel_lo), F.lit(rel_hi)))
+            .groupBy("quote", F.col("releaseDate").alias("relDate"), "qtr")
+            .agg(F.min("batch").alias("since"))
+        )
+        added = releases.where(F.col("since") == batch_id).select(*RELEASE_KEYS)
+        changed = _changed_events(releases, changed_prices(prices, batch_id), EXTREMA.days)
+        touched = written(changed.unionByName(added).distinct(), "touched_releases")
+        if touched.isEmpty():
+            return
+        near = rows_near_events(prices, F.col("quote"), F.col("date"), touched, EXTREMA.days, "relDate")
+        append_batch(flat_report(event_moves(touched, newest_prices(near), EXTREMA)), f"{root}/report", batch_id)
 
     stream = price_side.unionByName(release_side)
     return _run(stream, handle, f"{root}/_checkpoint", trigger_once)
@@ -268,4 +256,4 @@ def streaming_trend_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
     keep_report_current(
         spark, table_files(data_dir, "daily_prices"), table_files(data_dir, "earnings_releases"), root, as_of
     )
-    return VersionedTable(spark, f"{root}/report", STORED_REPORT_DDL, part_col="qtr").read()
+    return stored_report(spark, root)

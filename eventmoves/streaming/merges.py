@@ -1,58 +1,46 @@
-"""Batch merges used by the streams, each idempotent and keyed for upsert."""
+"""How rows that streams appended reduce to one row per key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmoves.sources.versioned import VersionedTable
+from eventmoves.plans.reports import RELEASE_KEYS
 
 # Stored prices keep the fields that decide which row wins, so later batches
 # can still be compared with them.
-STORED_PRICES_DDL = (
-    "quote STRING, date DATE, close DOUBLE, adjClose DOUBLE, fetchedAt TIMESTAMP, fetchId BIGINT, year INT"
-)
-STORED_RELEASES_DDL = "quote STRING, releaseDate DATE, qtr INT, year INT"
+STORED_PRICES_DDL = "quote STRING, date DATE, close DOUBLE, adjClose DOUBLE, fetchedAt TIMESTAMP, fetchId BIGINT"
+STORED_RELEASES_DDL = "quote STRING, releaseDate DATE, qtr INT"
 
+_PRICE_ROW = ("fetchedAt", "fetchId", "close", "adjClose")
 
-def _years(df: DataFrame, col: str) -> list[int]:
-    """The distinct years a batch touches: at most one per year of history."""
-    return sorted(r[0] for r in df.select(F.year(col)).distinct().collect() if r[0] is not None)
 
+def newest_prices(rows: DataFrame) -> DataFrame:
+    """One row per (quote, date): the newest fetch wins, then the larger fetch
+    id, then the larger close."""
+    best = rows.groupBy("quote", "date").agg(F.max(F.struct(*_PRICE_ROW)).alias("w"))
+    return best.select("quote", "date", "w.close", "w.adjClose", "w.fetchedAt", "w.fetchId")
 
-def _newest(rows: DataFrame) -> DataFrame:
-    w = rows.groupBy("quote", "date").agg(F.max(F.struct("fetchedAt", "fetchId", "close", "adjClose")).alias("w"))
-    return w.select(
-        "quote", "date", "w.close", "w.adjClose", "w.fetchedAt", "w.fetchId", F.year("date").alias("year")
+
+def changed_prices(prices: DataFrame, batch_id: int) -> DataFrame:
+    """The (quote, date) keys whose close of record a batch added or changed.
+
+    ``prices`` are the appended rows.  Only earlier batches count as the state
+    before, so a replayed batch finds the same keys again.
+    """
+    keys = prices.where(F.col("batch") == batch_id).select("quote", "date").distinct()
+    row = F.struct(*_PRICE_ROW)
+    both = (
+        prices.where(F.col("batch") <= batch_id)
+        .join(keys, ["quote", "date"], "left_semi")
+        .groupBy("quote", "date")
+        .agg(F.max(F.when(F.col("batch") < batch_id, row)).alias("old"), F.max(row).alias("new"))
     )
+    return both.where(F.col("old").isNull() | (F.col("old.close") != F.col("new.close"))).select("quote", "date")
 
 
-def merge_prices(table: VersionedTable, candidates: DataFrame, tag: str) -> DataFrame:
-    """Upsert candidate prices ``quote, date, close, adjClose, fetchedAt,
-    fetchId`` into the stored prices: per (quote, date) the newest fetch
-    wins, then the larger fetch id, then the larger close.  Only the years the
-    batch touches are rewritten.  Returns the batch's winning keys."""
-    winners = _newest(candidates)
-    years = _years(winners, "date")
-    if not years or table.has_tag(tag):
-        return winners.select("quote", "date")
-    stored = table.read_parts(years)
-    both = stored.unionByName(winners)
-    merged = _newest(both)
-    table.commit(merged, tag, parts=years)
-    return winners.select("quote", "date")
-
-
-def merge_releases(table: VersionedTable, releases: DataFrame, tag: str) -> None:
-    """Add typed releases ``quote, releaseDate, qtr`` to the stored distinct set."""
-    rows = releases.select("quote", "releaseDate", "qtr", F.year("releaseDate").alias("year"))
-    years = _years(rows, "releaseDate")
-    if not years or table.has_tag(tag):
-        return
-    merged = table.read_parts(years).unionByName(rows).distinct()
-    table.commit(merged, tag, parts=years)
-
-
-def write_quarantine(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write a batch's rejects to their own folder, replacing it on replay."""
-    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+def latest_report(rows: DataFrame) -> DataFrame:
+    """One report row per release: that of the last batch that computed it."""
+    moves = [c for c in rows.columns if c not in (*RELEASE_KEYS, "batch")]
+    latest = rows.groupBy(*RELEASE_KEYS).agg(F.max_by(F.struct(*moves), "batch").alias("_row"))
+    return latest.select(*RELEASE_KEYS, "_row.*").select([c for c in rows.columns if c != "batch"])

@@ -1,4 +1,4 @@
-"""The versioned table: parts replaced by commits, tags, and partial reads."""
+"""The versioned table: each commit replaces the content, and restarts see it."""
 
 from __future__ import annotations
 
@@ -15,21 +15,12 @@ def _rows(spark, rows):
     return spark.createDataFrame(rows, DDL)
 
 
-def test_parts_are_replaced_and_kept(spark, scratch):
-    t = VersionedTable(spark, os.path.join(scratch, "t"), DDL, part_col="year")
-    assert t.read().count() == 0 and not t.has_tag("a")
-    t.commit(_rows(spark, [("x", 1, 2020), ("y", 2, 2021)]), "a", parts=[2020, 2021])
-    t.commit(_rows(spark, [("x", 5, 2020)]), "b", parts=[2020])
-    assert rows_of(t.read()) == [("x", 5, 2020), ("y", 2, 2021)]
-    assert rows_of(t.read_parts([2021])) == [("y", 2, 2021)]
-    assert t.has_tag("a") and t.has_tag("b") and not t.has_tag("c")
-    assert sorted(r["version"] for r in t.log().select("version").distinct().collect()) == [0, 1]
-
-
 def test_whole_table_versions(spark, scratch):
     t = VersionedTable(spark, os.path.join(scratch, "w"), DDL)
+    assert t.read().count() == 0
     t.commit(_rows(spark, [("x", 1, 2020)]), "a")
     t.commit(_rows(spark, [("z", 3, 2022)]), "b")
     assert rows_of(t.read()) == [("z", 3, 2022)]
+    assert [tuple(r) for r in t.log().select("version", "tag").orderBy("version").collect()] == [(0, "a"), (1, "b")]
     # A second handle on the same folder, as after a restart, sees the same table.
     assert rows_of(VersionedTable(spark, os.path.join(scratch, "w"), DDL).read()) == [("z", 3, 2022)]
