@@ -7,7 +7,7 @@ every step is a vector operation over a cache-sized run of documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,22 @@ BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 STEP_CODES = np.random.default_rng(21).integers(1, 2**62, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def releasing(run: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """``run`` for ``mapInArrow``, giving back the memory that Arrow holds for reuse when a task ends.
+
+    Spark keeps its Python workers between tasks, and what idle ones hold is missing for the next stage.
+    """
+
+    def released(batches: Batches) -> Batches:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return released
+
+
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all values and the ``len + 1`` offsets between them; null is empty."""
     if column.null_count:
@@ -82,6 +98,8 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 #: ASCII white space, which separates words.
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 BASE = int(ODD)
+#: Powers that a worker keeps.
+POWERS = 1 << 19
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -89,9 +107,11 @@ def _power(base: int, n: int) -> np.ndarray:
     """``base`` to the powers 0 to ``n``, modulo 2**64."""
     known = _powers.get(base)
     if known is None or len(known) <= n:
-        known = np.full(max(n + 1, 1 << 19), base, np.uint64)
+        known = np.full(max(n + 1, POWERS), base, np.uint64)
         known[0] = 1
-        _powers[base] = known = np.cumprod(known)
+        known = np.cumprod(known)
+        if len(known) == POWERS:  # those for a very long text aren't kept
+            _powers[base] = known
     return known[: n + 1]
 
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmoves.llm.bytetext import BYTE_CODES, ODD, STEP_CODES, column_bytes, document_runs, mix, ranges, span_hashes, word_spans
+from eventmoves.llm.bytetext import BYTE_CODES, ODD, STEP_CODES, column_bytes, document_runs, mix, ranges, releasing, span_hashes, word_spans
 from eventmoves.sources.tables import read_table
 
 EDITS = 0.2
@@ -201,7 +201,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     for block in range(blocks):
         rows = wanted.where(F.expr(f"pmod(xxhash64(item_id, text), {blocks})") == block).collect()
         index = ItemIndex([r.item_id for r in rows], [r.text for r in rows])
-        found.append(texts.mapInArrow(_search(index), MATCHES))
+        found.append(texts.mapInArrow(releasing(_search(index)), MATCHES))
     return reduce(DataFrame.union, found)
 
 

@@ -30,15 +30,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventmoves.llm.bytetext import document_runs
+from eventmoves.llm.bytetext import document_runs, releasing
 from eventmoves.session import scratch_path
 from eventmoves.sources.tables import read_table
 
 SEQUENCE = 4096
 END_TOKEN = 1
 GROUP = 2000
-#: Words whose ids a worker remembers.
+#: Words whose ids a task remembers, and how many new ones are encoded at once.
 REMEMBERED = 700_000
+ENCODED = 5000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -65,8 +66,10 @@ def _learn_words(words: set[bytes], encoder: Tokenizer, known: dict[bytes, bytes
     words = list(words)
     stems = list(map(_stem, words))
     new = list({*stems, b",", b"."}.difference(known))
-    encoded = encoder.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-    known.update(zip(new, (array("I", made.ids).tobytes() for made in encoded)))
+    for a in range(0, len(new), ENCODED):
+        part = new[a : a + ENCODED]
+        encoded = encoder.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+        known.update(zip(part, (array("I", made.ids).tobytes() for made in encoded)))
     for word, stem in zip(words, stems):
         if len(word) != len(stem):
             known[word] = known[stem] + known[word[-1:]]
@@ -107,8 +110,9 @@ def _pieces(tokenizer: str, sequence: int):
             if rows:
                 doc, piece, *rest = zip(*rows)
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc)), pa.array(piece, pa.int32()), *(pa.array(c, pa.int64()) for c in rest)], names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        _word_ids(tokenizer)[1].clear()
 
-    return run
+    return releasing(run)
 
 
 def best_fit(lengths: np.ndarray, room: tuple[float, float, float], weights: tuple[float, float, float] = (1, 1, 1), score: str = "norm") -> np.ndarray:

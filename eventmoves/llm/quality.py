@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmoves.llm.bytetext import BYTE_CODES, SPACE, STEP_CODES, column_bytes, document_runs, mix, span_hashes, word_spans
+from eventmoves.llm.bytetext import BYTE_CODES, SPACE, STEP_CODES, column_bytes, document_runs, mix, releasing, span_hashes, word_spans
 from eventmoves.session import scratch_path
 from eventmoves.sources.tables import read_table
 
@@ -121,7 +121,7 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.col(text_col).cast("string").alias("text"))
     path = scratch_path(spark, "quality")
     columns = ", ".join(f"{c} long" for c in FACTS)
-    texts.mapInArrow(_facts, f"doc_id long, host string, {columns}, lines array<struct<line long, words long, others long>>").write.parquet(path)
+    texts.mapInArrow(releasing(_facts), f"doc_id long, host string, {columns}, lines array<struct<line long, words long, others long>>").write.parquet(path)
     facts = spark.read.parquet(path)
     lines = facts.select("doc_id", "host", F.inline("lines"))
     hosts = facts.groupBy("host").agg(F.count("*").alias("docs"))

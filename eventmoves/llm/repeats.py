@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmoves.llm.bwt import merge_transforms, shard_transform
-from eventmoves.llm.bytetext import column_bytes, document_runs, gram_hashes, mix, ranges, sliding_min
+from eventmoves.llm.bytetext import column_bytes, document_runs, gram_hashes, mix, ranges, releasing, sliding_min
 from eventmoves.session import scratch_path
 from eventmoves.sources.tables import read_table
 
@@ -274,7 +274,7 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    contexts = texts.mapInArrow(_list_contexts(buckets), CONTEXTS)
+    contexts = texts.mapInArrow(releasing(_list_contexts(buckets)), CONTEXTS)
     path = scratch_path(spark, "contexts")
     contexts.groupBy("bucket").applyInArrow(_compare_contexts, FOUND).write.parquet(path)
     found = spark.read.parquet(path)
@@ -284,8 +284,8 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .agg(F.collect_list(F.struct("start", "count", "seed")).alias("items"))
     )
     cut = texts.join(mixed, F.col("doc_id") == F.col("of")).select("doc_id", "text", "items")
-    strings = cut.mapInArrow(_cut_contexts, "doc_id long, start int, seed long, before binary, after binary")
-    partial = strings.repartition("seed").mapInArrow(_merge_contexts, "doc_id long, start int, count int")
+    strings = cut.mapInArrow(releasing(_cut_contexts), "doc_id long, start int, seed long, before binary, after binary")
+    partial = strings.repartition("seed").mapInArrow(releasing(_merge_contexts), "doc_id long, start int, count int")
     return found.where("seed is null").select("doc_id", "start", "count").unionByName(partial)
 
 

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmoves.llm.bytetext import releasing
 from eventmoves.llm.components import components
 from eventmoves.session import scratch_path
 from eventmoves.sources.tables import read_table
@@ -99,7 +100,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     path = scratch_path(spark, "fingerprints")
-    texts.mapInArrow(_fingerprints(shingle), "doc_id long, print long").write.parquet(path)
+    texts.mapInArrow(releasing(_fingerprints(shingle)), "doc_id long, print long").write.parquet(path)
     prints = spark.read.parquet(path)
     firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
     found = components(close_prints(firsts.select("print"), max_bits)).select(F.col("node").alias("print"), "component")
