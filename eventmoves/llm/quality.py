@@ -4,12 +4,13 @@ consist of lines their host puts everywhere.
 Menus, banners and notices recur on many pages of a host.  A line is compared after
 lower-casing A to Z, replacing digits with 0 and trimming.  Its frequency is the
 number of documents of the host that hold it, where copies of one document count
-once: documents agree in the least hash of their other lines if they are copies.
+once: documents are copies if a digest of all their lines agrees.  The host's size is
+counted alike.
 Lines above the limit are removed, and a document that keeps too few of its words is
 rejected.  Copies are left to the near-duplicate operators.
 
-Null text has no words, and null hosts are one host.  Rows that share an id count as
-one document in the frequencies and are all returned.
+Null text has no words, and null hosts are one host.  Rows that share an id are all
+returned.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ def _again(hashes: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _measure(data: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, tuple[np.ndarray, ...]]:
-    """The facts of each document; its number of distinct lines; their hashes, words and other lines' least hash."""
+    """The facts of each document and the digest of its lines; its number of distinct lines; their hashes and words."""
     n = len(offsets) - 1
     starts, ends = word_spans(data, offsets)
     doc = np.searchsorted(offsets, starts, "right") - 1
@@ -85,9 +86,11 @@ def _measure(data: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndarray], n
     line_end = line_end - (data[line_end - 1] == 10)
     of = doc[first]
     later = _again(span_hashes(BYTE_CODES[data], line_start, line_end), of)[0]
-    facts = [words, chars, count(SYMBOLS[data]), np.bincount(of[later], minlength=n), repeat_words]
 
     line = span_hashes(NORMAL_CODES[data], starts[first], ends[first + held - 1])
+    last = np.cumsum(np.bincount(of, minlength=n))
+    digest = span_hashes(line, np.append(0, last[:-1]), last).view(np.int64)
+    facts = [words, chars, count(SYMBOLS[data]), np.bincount(of[later], minlength=n), repeat_words, digest]
     order = np.lexsort((line, of))
     line, of, held = line[order], of[order], held[order]
     new = np.ones(len(line), bool)
@@ -95,11 +98,7 @@ def _measure(data: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndarray], n
     at = np.flatnonzero(new)
     held = np.add.reduceat(held, at) if len(at) else held
     line, of = line[at], of[at]
-    lines = np.bincount(of, minlength=n)
-    begin = np.cumsum(lines) - lines
-    other = np.where(np.arange(len(line)) == begin[of], np.minimum(begin[of] + 1, len(line) - 1), begin[of])
-    others = np.where(lines[of] > 1, line[other], np.uint64(0)) if len(line) else line
-    return facts, lines, (line.view(np.int64), held.astype(np.int64), others.view(np.int64))
+    return facts, np.bincount(of, minlength=n), (line.view(np.int64), held.astype(np.int64))
 
 
 def _facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,8 +110,8 @@ def _facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         facts = [np.concatenate(x).astype(np.int64) for x in zip(*(d[0] for d in done))]
         lists = np.concatenate([[0], np.cumsum(np.concatenate([d[1] for d in done]))]).astype(np.int32)
         items = [pa.array(np.concatenate(x)) for x in zip(*(d[2] for d in done))]
-        lines = pa.ListArray.from_arrays(pa.array(lists), pa.StructArray.from_arrays(items, ["line", "words", "others"]))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, facts), lines], names=["doc_id", "host", *FACTS, "lines"])
+        lines = pa.ListArray.from_arrays(pa.array(lists), pa.StructArray.from_arrays(items, ["line", "words"]))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, facts), lines], names=["doc_id", "host", *FACTS, "digest", "lines"])
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
@@ -121,12 +120,12 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.col(text_col).cast("string").alias("text"))
     path = scratch_path(spark, "quality")
     columns = ", ".join(f"{c} long" for c in FACTS)
-    texts.mapInArrow(releasing(_facts), f"doc_id long, host string, {columns}, lines array<struct<line long, words long, others long>>").write.parquet(path)
+    texts.mapInArrow(releasing(_facts), f"doc_id long, host string, {columns}, digest long, lines array<struct<line long, words long>>").write.parquet(path)
     facts = spark.read.parquet(path)
-    lines = facts.select("doc_id", "host", F.inline("lines"))
-    hosts = facts.groupBy("host").agg(F.count("*").alias("docs"))
+    lines = facts.select("doc_id", "host", "digest", F.inline("lines"))
+    hosts = facts.groupBy("host", "digest").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("*").alias("docs"))
     frequent = (
-        lines.groupBy("host", "line", "others").agg(F.lit(1).alias("one"))
+        lines.groupBy("host", "line", "digest").agg(F.lit(1).alias("one"))
         .groupBy("host", "line").agg(F.count("*").alias("held_by"))
         .where(F.col("held_by") > LINE_DOCS)
         .join(hosts, "host")
@@ -139,7 +138,7 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     left = F.greatest(F.col("n_words") - F.coalesce("removed", F.lit(0)), F.lit(0))
     return (
-        facts.drop("lines")
+        facts.drop("digest", "lines")
         .join(removed, (F.col("doc_id") == F.col("of")) & (F.col("host") == F.col("at")), "left")
         .select("doc_id", *FACTS, left.alias("n_left_words"), failed.alias("base_failed"))
         .withColumn("kept", ~F.col("base_failed") & (F.col("n_left_words") >= MIN_LEFT * F.col("n_words")))

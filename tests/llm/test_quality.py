@@ -43,6 +43,18 @@ def test_frequent_lines_deplete_documents_but_copies_do_not(spark):
     assert all(v for k, v in kept.items() if k >= 100)
 
 
+def test_documents_that_share_most_lines_count_each(spark):
+    """Made-up pages: a long menu and a line of their own, beside many copies of one page."""
+    rng = random.Random(6)
+    line = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    menu = [line(4) for _ in range(30)]
+    rows = [(i, "\n".join([*menu, line(4)]), "a", "") for i in range(40)]
+    copy = line(30)
+    rows += [(100 + i, copy, "a", "") for i in range(3000)]
+    found = quality_verdicts(spark.createDataFrame(rows, SCHEMA)).where("doc_id < 100").collect()
+    assert {(r.n_left_words, r.kept) for r in found} == {(4, False)}
+
+
 def test_empty_and_repeated_rows(spark):
     assert quality_verdicts(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(1, "a b", "x", None)] * 2 + [(None, None, None, None)]
