@@ -8,7 +8,8 @@ document with a smaller id, or earlier in the same one) is a repeat.
    form one context.  Equal windows have equal seeds, so contexts are compared
    only with others of the same seed.
 2. Of equal contexts all but the first are repeats.  A seed with one distinct
-   context needs no more work.
+   context needs no more work, unless it occurs more than once in it, as in
+   periodic text: then windows inside the context can be equal.
 3. The other contexts, a few hundredths of all, go through Burrows-Wheeler
    transforms.  A context becomes a string with its seed as one symbol.  Each
    shard of documents gets its transform; the transforms are merged by
@@ -38,6 +39,8 @@ LENGTH = 100
 SEED = 64
 #: Windows that can share a seed, and so symbols of a window once its seed is one symbol.
 WIDTH = LENGTH - SEED + 1
+#: Added to a context's number of windows if its seed occurs more than once in it.
+TWICE = 128
 #: Shards that the documents are dealt to for their transforms.
 SHARDS = 4
 #: Contexts merged at once; a seed's contexts always stay together.
@@ -57,7 +60,7 @@ def _unpacked(blobs: list[bytes], sizes: list[int], kind: type) -> np.ndarray:
 
 
 def _contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Document, start, number of windows, seed and content hash of each context."""
+    """Document, start, number of windows (plus ``TWICE``), seed and content hash of each context."""
     grams = gram_hashes(data, SEED)
     seeds = sliding_min(grams, WIDTH)
     windows = np.maximum(np.diff(offsets) - LENGTH + 1, 0)
@@ -85,7 +88,11 @@ def _contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     last = starts + counts - 1 + LENGTH - SEED
     content = mix(grams[starts] + mix(grams[(starts + last) // 2] + mix(grams[last] + counts.astype(np.uint64))))
     doc = np.searchsorted(offsets, starts, "right") - 1
-    return doc, (starts - offsets[doc]).astype(np.int32), counts.astype(np.int32), seeds[starts], content
+    # a window that starts with its seed is the seed's last, unless the seed comes again
+    more = np.flatnonzero((grams[: len(seeds) - 1] == seeds[:-1]) & ~new[1:]) if len(seeds) else starts
+    counts = counts.astype(np.int32)
+    counts[np.unique(np.searchsorted(starts, more[inside[more]], "right") - 1)] += TWICE
+    return doc, (starts - offsets[doc]).astype(np.int32), counts, seeds[starts], content
 
 
 def _list_contexts(buckets: int):
@@ -118,15 +125,16 @@ def _list_contexts(buckets: int):
 
 
 def _compare_contexts(rows: pa.Table) -> pa.Table:
-    """Repeated contexts (seed null), and the first of each distinct context of a seed that has several."""
+    """Repeated contexts (seed null), and the first of each distinct context whose windows may have equals elsewhere or inside."""
     read = lambda name, kind: np.concatenate([np.frombuffer(b, kind) for b in rows[name].to_pylist()])
     count, seed, content = read("counts", np.uint8), read("seeds", np.uint64), read("contents", np.uint32)
     sizes = [len(b) for b in rows["counts"].to_pylist()]
     doc, start = _unpacked(rows["docs"].to_pylist(), sizes, np.int64), _unpacked(rows["starts"].to_pylist(), sizes, np.int32)
+    twice, count = count >= TWICE, count % TWICE
     order = np.argsort(seed, kind="stable")
     edge = np.flatnonzero(np.diff(seed[order], prepend=~seed[order[:1]]) != 0)
     several = np.repeat(np.diff(np.append(edge, len(order))), np.diff(np.append(edge, len(order)))) > 1
-    order = order[several]
+    order = order[several | twice[order]]
     order = order[np.lexsort((start[order], doc[order], content[order], seed[order]))]
     doc, start, count, seed, content = doc[order], start[order], count[order], seed[order], content[order]
     n = len(order)
@@ -134,7 +142,7 @@ def _compare_contexts(rows: pa.Table) -> pa.Table:
     new_seed[1:] = seed[1:] != seed[:-1]
     new[1:] = new_seed[1:] | (content[1:] != content[:-1])
     group = np.cumsum(new_seed) - 1
-    mixed = new & (np.bincount(group, new, minlength=1)[group] > 1) if n else new
+    mixed = new & ((np.bincount(group, new, minlength=1)[group] > 1) | twice[order]) if n else new
     at = np.maximum.accumulate(np.where(new, np.arange(n), 0))
     again = ~new & ((doc != doc[at]) | (start != start[at]))  # a row of the same id and place isn't earlier
     kept = mixed | again

@@ -34,6 +34,9 @@ def random_texts(seed: int) -> dict:
     texts = {i: " ".join(rng.choice([prose(rng.randint(1, 40)), rng.choice(shared)]) for _ in range(rng.randint(1, 8))) for i in range(80)}
     texts |= {100: None, 101: "", 102: "x" * 99, 103: "x" * 100, 104: "x" * 450, 105: "ab" * 300, 106: "ba" * 200, 107: texts[3], 108: texts[3]}
     texts |= {109: ("0123456789" * 8 + "z" * 9) * 6, 110: "q" + ("0123456789" * 8 + "z" * 9) * 4, 111: shared[4][:-1] + "!", 112: "?" + shared[4][1:]}
+    lone = {"-": 101, "=": 120, "*": 136, "+-": 102, "no ": 110, "(1) ": 135, "abcdefghijklmnopqrstuvwxyz 12345678": 136}
+    texts |= {200 + i: (run * n)[:n] for i, (run, n) in enumerate(lone.items())}
+    texts |= {300: "." * 136, 301: "." * 136, 302: "_" * 173}
     return texts
 
 
