@@ -114,7 +114,7 @@ def _list_contexts(buckets: int):
             found, first = np.unique(bucket[order], return_index=True)
             rows = []
             for b, i in zip(found.tolist(), np.split(order, first[1:])):
-                rows.append((b, _packed(doc[i]), _packed(start[i]), count[i].astype(np.uint8).tobytes(), seed[i].tobytes(), content[i].astype(np.uint32).tobytes()))
+                rows.append((b, _packed(doc[i]), _packed(start[i]), count[i].astype(np.uint8).tobytes(), seed[i].tobytes(), content[i].tobytes()))
             columns = list(zip(*rows))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
@@ -127,7 +127,7 @@ def _list_contexts(buckets: int):
 def _compare_contexts(rows: pa.Table) -> pa.Table:
     """Repeated contexts (seed null), and the first of each distinct context whose windows may have equals elsewhere or inside."""
     read = lambda name, kind: np.concatenate([np.frombuffer(b, kind) for b in rows[name].to_pylist()])
-    count, seed, content = read("counts", np.uint8), read("seeds", np.uint64), read("contents", np.uint32)
+    count, seed, content = read("counts", np.uint8), read("seeds", np.uint64), read("contents", np.uint64)
     sizes = [len(b) for b in rows["counts"].to_pylist()]
     doc, start = _unpacked(rows["docs"].to_pylist(), sizes, np.int64), _unpacked(rows["starts"].to_pylist(), sizes, np.int32)
     twice, count = count >= TWICE, count % TWICE

@@ -50,6 +50,14 @@ def test_equals_brute_force(spark):
     assert cut == {i: None if texts[i] is None else t.decode(errors="ignore") for i, t in got.items()}
 
 
+def test_different_text_whose_hashes_agree_in_half_their_bits(spark):
+    """Made-up notices that differ in one word, chosen so that the lower 32 bits of their contexts' hashes are equal."""
+    notice = "All rights reserved. Please ask before you copy this page. No. ( {} wrote the lines above."
+    texts = {i: notice.format(word) for i, word in enumerate(["mhjqbeensxwe", "wxlywdjtkmhu"])}
+    got = {r.doc_id: bytes(r.kept).decode() for r in remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert got == texts
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string, start int, seed string"
     assert remove_repeats(spark.createDataFrame([], schema)).count() == 0
