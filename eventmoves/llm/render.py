@@ -50,6 +50,8 @@ IMPLIED = {
     "body": ({"head"}, set()),
 }
 TABLE_PARTS = set("table thead tbody tfoot tr td th".split())
+#: What stands by itself in a list or table.
+PARTS = BLOCKS | TABLE_PARTS
 #: A block start also ends an open paragraph, unless one of these lies between.
 KEEPS_PARAGRAPH = {"table", "td", "th", "button", "object"}
 #: Elements nested deeper are put beside each other, which bounds the recursion.
@@ -132,7 +134,7 @@ class Layout:
 
     def add_text(self, text: str) -> None:
         text = SPACES.sub(" ", text)
-        if text[0] == " " and (not self.line or self.line[-1][-1] == " "):
+        if text[:1] == " " and (not self.line or self.line[-1][-1] == " "):
             text = text[1:]
         if text:
             self.line.append(text)
@@ -162,17 +164,36 @@ def _plain_text(node: Node) -> str:
     return "".join(c if isinstance(c, str) else "\n" if c.tag == "br" else "" if c.hidden else _plain_text(c) for c in node.children)
 
 
+def _parts(node: Node) -> list[Node]:
+    """The visible blocks and cells in a list or table; text and inline elements between two of them are one part."""
+    parts, joined = [], None
+    for child in node.children:
+        if isinstance(child, Node) and child.tag in PARTS:
+            joined = None
+            if not child.hidden:
+                parts.append(child)
+        elif joined:
+            joined.children.append(child)
+        else:
+            joined = Node("span")
+            joined.children.append(child)
+            parts.append(joined)
+    return parts
+
+
 def _table_lines(table: Node) -> list[str]:
-    """Other content such as the caption, then rows of cells, each column as wide as its widest cell."""
-    rows, others, waiting = [], [], table.children[::-1]
+    """Text outside the cells, the caption, then rows of cells, each column as wide as its widest cell."""
+    rows, others, captions, waiting = [], [], [], _parts(table)[::-1]
     while waiting:
         child = waiting.pop()
-        if isinstance(child, str) or child.hidden:
-            continue
         if child.tag in ("thead", "tbody", "tfoot"):
-            waiting += child.children[::-1]
+            waiting += _parts(child)[::-1]
         elif child.tag == "tr":
-            rows.append([" ".join(filter(None, _lines(c))) for c in child.children if isinstance(c, Node) and not c.hidden])
+            parts = _parts(child)
+            rows.append([" ".join(filter(None, _lines(c))) for c in parts if c.tag != "span"])
+            others += [x for c in parts if c.tag == "span" for x in _lines(c)]
+        elif child.tag == "caption":
+            captions += _lines(child)
         else:
             others += _lines(child)
     widths: list[int] = []
@@ -180,15 +201,13 @@ def _table_lines(table: Node) -> list[str]:
         widths += [0] * (len(row) - len(widths))
         widths[: len(row)] = [max(w, len(c)) for w, c in zip(widths, row)]
     lines = ["  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip() for row in rows]
-    return others + [x for x in lines if x]
+    return others + captions + [x for x in lines if x]
 
 
 def _list_lines(node: Node) -> list[str]:
-    """Items with a dash or number, later lines indented below the first."""
+    """Items with a dash or number, later lines indented below the first; other text on lines of its own."""
     lines, number = [], 0
-    for child in node.children:
-        if isinstance(child, str) or child.hidden:
-            continue
+    for child in _parts(node):
         own = [x for x in _lines(child) if x]
         if child.tag == "li":
             number += 1

@@ -19,6 +19,10 @@ CASES = {
     "a &amp; b &copy; <3 < 4": "a & b © <3 < 4",
     "<dl><dt>t<dd>d<dt>u<dd>e</dl>": "t\nd\nu\ne",
     "<div title='a>b'>x</div></div></p>y": "x\ny",
+    "<ul>Intro<li>a</ul>": "Intro\n- a",
+    "<ol>1 < 2 <b>holds</b><li>a</li>and<li>b</ol>": "1 < 2 holds\n1. a\nand\n2. b",
+    "<table>one <i>two</i><caption>Cap</caption><tbody>three<tr>four<td>a<td>b</table>": "one two\nthree\nfour\nCap\na  b",
+    "<ul><textarea></textarea><li>a</ul>": "- a",
     "": "",
     "<script>never ends": "",
     "<!-- never ends": "",
@@ -39,6 +43,12 @@ def test_deep_and_long_pages_take_linear_time():
     assert time.time() - began < 20
 
 
+@pytest.mark.parametrize("depth", range(190, 203))
+def test_no_text_is_lost_below_the_depth_limit(depth):
+    page = "<font>" * depth + "<table><caption>c</caption><tbody><tr><td>a</td><td>b</td></tr></table><ul><li>d</li></ul>"
+    assert sorted(filter(str.isalpha, visible_text(page))) == ["a", "b", "c", "d"]
+
+
 def test_rows(spark):
     schema = "page_id long, html string, text string"
     assert render_pages(spark.createDataFrame([], schema)).count() == 0
