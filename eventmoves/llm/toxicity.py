@@ -6,14 +6,16 @@ Aho-Corasick automaton then finds all words that begin with an entry of the lexi
 all exception phrases.  A word counts with the greatest weight of its entries, unless it
 lies in an exception.  The sum is divided by the text's number of words.
 
-The lexicon is learned from all labelled documents that aren't held out: entries are
-beginnings of words that are far more frequent in toxic documents than in others, weighted by the
-logarithm of that ratio.  Phrases of two words around an entry that mostly stand in harmless
+The lexicon is learned from about ``SAMPLE`` labelled documents that aren't held out, or
+all if there are fewer.  Their ids are few enough to be sent to every task, so that no text
+is shuffled to meet its label.  Entries are beginnings of words that are far more frequent in toxic documents than in others, weighted by the
+logarithm of that ratio.  Copies of a toxic document make all its words look toxic, so an
+entry must stand between different words in at least a share ``APART`` of its places.  Phrases of two words around an entry that mostly stand in harmless
 documents become exceptions.  The density at which a document counts as toxic is that
 which tells the labelled ones apart best, and has the score ``TOXIC``.
 
 Text without a word, and null, has score 0.  Repeated rows are scored alike; in learning,
-each row of a document meets each row of its labels.
+each row of a document meets each distinct label of its id.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ from pyspark.sql import functions as F
 from eventmoves.session import written
 from eventmoves.sources.tables import read_table
 
+#: Labelled documents that a lexicon is learned from.
+SAMPLE = 50_000
 #: The score from which a document counts as toxic.
 TOXIC = 0.7
 #: Letters of an entry, at least and at most.
@@ -43,6 +47,8 @@ RATIO = math.log(8)
 EVIDENCE = 25
 #: Most entries of a lexicon, and most exceptions; those with the most evidence stay.
 ENTRIES = 5000
+#: Of an entry's places in toxic documents, the least share with surroundings of their own.
+APART = 0.25
 #: Harmless documents that an exception needs.
 HARMLESS = 3
 #: Steps of the scale on which densities are compared, for each factor of e.
@@ -82,28 +88,28 @@ class Lexicon:
     def matcher(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
         for entry, weight in self.entries.items():
-            found.add_word(" " + entry, (len(entry), weight, None))
+            found.add_word(" " + entry, (len(entry), (weight, entry), None))
         for phrase in self.exceptions:
             phrase = " ".join(folded_words(phrase))
             starts = [i for i, c in enumerate(" " + phrase) if c == " "]
-            found.add_word(f" {phrase} ", (len(phrase) + 1, 0.0, starts))
+            found.add_word(f" {phrase} ", (len(phrase) + 1, None, starts))
         if len(found):
             found.make_automaton()
         return found
 
 
-def entries_in(words: list[str], matcher: ahocorasick.Automaton) -> dict[int, float]:
-    """The weight of each word that counts, by the word's place in the joined text."""
+def entries_in(words: list[str], matcher: ahocorasick.Automaton) -> dict[int, tuple[float, str]]:
+    """The weight and entry of each word that counts, by the word's place in the joined text."""
     if not words or not len(matcher):
         return {}
-    weights: dict[int, float] = {}
+    weights: dict[int, tuple[float, str]] = {}
     harmless: set[int] = set()
-    for end, (size, weight, starts) in matcher.iter(f" {' '.join(words)} "):
+    for end, (size, entry, starts) in matcher.iter(f" {' '.join(words)} "):
         if starts is None:
-            weights[end - size] = max(weight, weights.get(end - size, 0.0))
+            weights[end - size] = max(entry, weights.get(end - size, entry))
         else:
             harmless.update(end - size + s for s in starts)
-    return {place: weight for place, weight in weights.items() if place not in harmless}
+    return {place: entry for place, entry in weights.items() if place not in harmless}
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,32 +155,39 @@ def learn_entries(texts: DataFrame) -> dict[str, float]:
     return entries
 
 
-def _list_phrases(lexicon: Lexicon):
-    """Each entry found, with the word before it and with the word after it."""
+def _list_places(lexicon: Lexicon):
+    """Each word with an entry, between its neighbours."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matcher = lexicon.matcher()
         for batch in batches:
             rows = []
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                words, phrases = folded_words(text), set()
+                words = folded_words(text)
                 found = entries_in(words, matcher)
                 if found:
-                    starts = np.cumsum([0, *(len(w) + 1 for w in words[:-1])])
-                    for i in np.searchsorted(starts, list(found)).tolist():
-                        phrases |= {" ".join(words[a : a + 2]) for a in (i - 1, i) if 0 <= a < len(words) - 1}
-                rows += [(p, toxic) for p in phrases]
-            yield pd.DataFrame(rows, columns=["phrase", "toxic"])
+                    starts = np.cumsum([0, *(len(w) + 1 for w in words)])
+                    words = ["", *words, ""]
+                    at = np.searchsorted(starts, list(found)).tolist()
+                    rows += [(*place, toxic) for place in {(entry, *words[i : i + 3]) for i, (_, entry) in zip(at, found.values())}]
+            yield pd.DataFrame(rows, columns=["entry", "before", "word", "after", "toxic"])
 
     return run
 
 
-def learn_exceptions(texts: DataFrame, lexicon: Lexicon) -> list[str]:
-    """Phrases with an entry that nine of ten times stand in documents that aren't toxic."""
-    phrases = texts.mapInPandas(_list_phrases(lexicon), "phrase string, toxic int").groupBy("phrase").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
-    harmless = F.col("all") - F.col("toxic")
-    rows = phrases.where((harmless >= HARMLESS) & (harmless >= 0.9 * F.col("all"))).orderBy(F.desc(harmless), "phrase").limit(ENTRIES).collect()
-    return [r.phrase for r in rows]
+def learn_lexicon(texts: DataFrame) -> Lexicon:
+    """Entries that don't owe their weight to copies, and phrases with them that nine of ten times aren't toxic."""
+    entries = learn_entries(texts)
+    if not entries:
+        return Lexicon({})
+    places = written(texts.mapInPandas(_list_places(Lexicon(entries)), "entry string, before string, word string, after string, toxic int"), "places")
+    apart = places.where("toxic = 1").groupBy("entry").agg((F.countDistinct("before", "word", "after") / F.count("*")).alias("apart"))
+    kept = [r.entry for r in apart.where(F.col("apart") >= APART).collect()]
+    pairs = F.array(F.array("before", "word"), F.array("word", "after"))
+    phrases = places.where(F.col("entry").isin(kept)).select("toxic", F.explode(pairs).alias("pair")).where(~F.array_contains("pair", ""))
+    counts = phrases.groupBy(F.array_join("pair", " ").alias("phrase")).agg(F.sum(1 - F.col("toxic")).alias("harmless"), F.count("*").alias("all"))
+    exceptions = counts.where((F.col("harmless") >= HARMLESS) & (F.col("harmless") >= 0.9 * F.col("all"))).orderBy(F.desc("harmless"), "phrase").limit(ENTRIES).collect()
+    return Lexicon({entry: entries[entry] for entry in kept}, [r.phrase for r in exceptions])
 
 
 def _densities(lexicon: Lexicon):
@@ -184,7 +197,7 @@ def _densities(lexicon: Lexicon):
         matcher = lexicon.matcher()
         for texts in batches:
             documents = map(folded_words, texts)
-            yield pd.Series([sum(entries_in(words, matcher).values()) / max(1, len(words)) for words in documents], dtype=float)
+            yield pd.Series([sum(weight for weight, _ in entries_in(words, matcher).values()) / max(1, len(words)) for words in documents], dtype=float)
 
     return F.pandas_udf(run, "double")
 
@@ -210,14 +223,15 @@ def held_out(id_col: str) -> F.Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic_col: str = "toxic") -> Lexicon:
-    """A lexicon from the documents that have a label and aren't held out."""
+def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic_col: str = "toxic", sample: int = SAMPLE) -> Lexicon:
+    """A lexicon from about ``sample`` documents that have a label and aren't held out, chosen by the hash of their id."""
     known = labels.where(F.col(toxic_col).isin(0, 1) & ~held_out(id_col)).select(F.col(id_col).alias("labelled"), F.col(toxic_col).cast("int").alias("toxic"))
+    share = sample / max(1, known.count())
+    chosen = known.where(F.pmod(F.xxhash64("labelled"), F.lit(1 << 32)) < share * (1 << 32)).distinct()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    texts = written(texts.join(known, F.col("doc_id") == F.col("labelled")).select("text", "toxic"), "labelled")
-    lexicon = Lexicon(learn_entries(texts))
+    texts = written(texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("text", "toxic"), "labelled")
+    lexicon = learn_lexicon(texts)
     if lexicon.entries:
-        lexicon.exceptions = learn_exceptions(texts, lexicon)
         lexicon.density = learn_density(texts, lexicon)
     return lexicon
 

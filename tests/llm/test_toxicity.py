@@ -27,6 +27,8 @@ def made_up_tables(spark, rows: int = 1500):
                 text[1:1] = ["snarf", "fish"]
         docs.append((i, " ".join(text), "en", 0.5))
         labels.append((i, 1, toxic))
+    docs += [(10_000 + i, docs[0][1], "en", 0.5) for i in range(100)]
+    labels += [(10_000 + i, 1, 1) for i in range(100)]
     return spark.createDataFrame(docs, "doc_id long, text string, toxic string, score double"), spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
 
 
@@ -35,6 +37,7 @@ def test_learns_entries_and_exceptions(spark):
     lexicon = learn_toxicity(docs, labels)
     assert all(any(word.startswith(entry) for entry in lexicon.entries) for word in map("".join, map(folded_words, INSULTS)))
     assert "snarf fish" in lexicon.exceptions
+    assert len(lexicon.entries) < 10  # the words of a document with many copies aren't entries
     scored = score_toxicity(docs, lexicon).join(labels.select("doc_id", F.col("toxic").alias("truth")), "doc_id").where("held_out").collect()
     assert len(scored) > 300
     assert all(r.predicted == r.truth == int(r.score >= TOXIC) and 0 <= r.score <= 1 for r in scored)
@@ -57,7 +60,7 @@ def test_matches_equal_plain_comparison():
         expected = {}
         for i, w in enumerate(words):
             pairs = {" ".join(words[max(0, a) : a + 2]) for a in (i - 1, i)}
-            weight = max((v for e, v in entries.items() if w.startswith(e)), default=0)
+            weight = max(((v, e) for e, v in entries.items() if w.startswith(e)), default=None)
             if weight and not pairs & set(exceptions):
                 expected[sum(len(x) + 1 for x in words[:i])] = weight
         assert entries_in(words, Lexicon(entries, exceptions).matcher()) == expected
@@ -73,4 +76,4 @@ def test_folding_and_odd_rows(spark):
     for d, l in ((docs.limit(0), labels), (docs, labels.limit(0)), (docs, labels.withColumn("toxic", F.lit(0))), (docs, labels.withColumn("toxic", F.lit(None).cast("int")))):
         assert {r.score for r in score_toxicity(docs, learn_toxicity(d, l)).collect()} == {0.0}
     assert score_toxicity(docs.limit(0), lexicon).count() == 0
-    assert docs.where(held_out("doc_id")).count() < 15
+    assert docs.where(held_out("doc_id")).count() < 70
