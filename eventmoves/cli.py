@@ -20,11 +20,11 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from eventmoves.plans import ingest, records, storage, trend, windows
+from eventmoves.plans import feeds, ingest, records, storage, studies, trend, windows
 from eventmoves.session import build_session
 from eventmoves.streaming import jobs as streaming_jobs
 
-_MODULES = (records, windows, trend, ingest, storage, streaming_jobs)
+_MODULES = (records, windows, trend, studies, feeds, ingest, storage, streaming_jobs)
 
 
 def available_jobs() -> dict:

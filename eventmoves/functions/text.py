@@ -19,6 +19,8 @@ BLANKS = " \t"
 US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # Month/four-digit-year of a reported period.
 PERIOD_PATTERN = r"^([0-9]{1,2})/[0-9]{4}\z"
+# An amount per share on a calendar page.
+AMOUNT_PATTERN = r"^[$]-?[0-9]+([.][0-9]+)?\z"
 # ISO calendar day as written by the price feed.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A plain decimal number, optionally signed, with an optional exponent.
@@ -59,6 +61,18 @@ def period_month(c) -> Column:
     return F.when((m >= 1) & (m <= 12), m)
 
 
+def period_start(c) -> Column:
+    """First day of the month of ``M/yyyy`` period text, else null."""
+    c = _col(c)
+    return _common_era(F.when(period_month(c).isNotNull(), F.try_to_date(F.concat(F.lit("1/"), c), "d/M/yyyy")))
+
+
+def dollar_amount(c) -> Column:
+    """The number of text such as ``$1.23`` or ``$-0.4``; null for anything else."""
+    c = _col(c)
+    return F.when(c.rlike(AMOUNT_PATTERN), F.substring(c, F.lit(2), F.length(c)).cast("double"))
+
+
 def quarter_of_month(month: Column) -> Column:
     """Calendar quarter (1-4) of a month number."""
     return (F.floor((month - F.lit(1)) / F.lit(3)) + F.lit(1)).cast("int")

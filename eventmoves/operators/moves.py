@@ -152,7 +152,8 @@ def span_best_by_side(
     never count.  Partitioning the window by the event alone lets the closing
     aggregate reuse its partitioning, one shuffle fewer than a window per side.
     Output: ``keys`` and, per side ``s``, ``rows_s`` (its row count) and
-    ``move_s`` (``STRUCT<start, end, amount>``, null under ``min_rows`` rows).
+    ``move_s`` (``STRUCT<start, end, amount, width>``, ``width`` being the rows of
+    the run; null under ``min_rows`` rows).
     """
     order = Window.partitionBy(*keys).orderBy("date")
     earlier = order.rowsBetween(Window.unboundedPreceding, -(min_rows - 1))
@@ -187,7 +188,7 @@ def span_best_by_side(
         aggs += [
             F.count(F.when(F.col("side") == side, F.lit(1))).cast("int").alias(f"rows_{side}"),
             F.when(c.isNotNull(), F.struct(c["start"].alias("start"), c["end"].alias("end"),
-                                           c["amount"].alias("amount"))).alias(f"move_{side}"),
+                                           c["amount"].alias("amount"), c["width"].alias("width"))).alias(f"move_{side}"),
         ]
     return per_row.groupBy(*keys).agg(*aggs)
 

@@ -28,12 +28,12 @@ def _move_columns(prefix: str, move: Column) -> list[Column]:
 
 
 def _span_placeholder(event: Column, side: str, days: int) -> Column:
-    """Span move of an empty window: its open bounds and 0.0."""
+    """Span move of an empty window: its open bounds and 0.0, without a width."""
     if side == BEFORE:
         start, end = F.date_sub(event, days + 1), event
     else:
         start, end = event, F.date_add(event, days + 1)
-    return F.struct(start.alias("start"), end.alias("end"), F.lit(0.0).alias("amount"))
+    return F.struct(start.alias("start"), end.alias("end"), F.lit(0.0).alias("amount"), F.lit(None).cast("int").alias("width"))
 
 
 def event_moves(
@@ -47,7 +47,8 @@ def event_moves(
     price_to: str | None = None,
     match_cols=(),
 ) -> DataFrame:
-    """``keys`` plus ``maxMovePrior`` and ``maxMoveAfter`` move structs.
+    """``keys`` plus ``maxMovePrior`` and ``maxMoveAfter`` move structs; those of
+    span moves also have the ``width`` of the run, in trading days.
 
     ``events`` must be distinct on ``keys`` and contain ``quote`` and
     ``event_col``; ``prices`` has ``quote, date`` and ``value`` (and the

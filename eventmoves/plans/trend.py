@@ -99,6 +99,15 @@ def symbol_span_report(spark: SparkSession, data_dir: str, ticker: str = " hx7",
     return trend_report(prices, releases, as_of, SPAN)
 
 
+def symbol_moves_by_quarter(spark: SparkSession, data_dir: str, ticker: str = " hx7", q: int = 1, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One reported quarter's releases of one ticker as a user types it, with
+    the signed largest span move in the 20 days before and after each."""
+    quote = normalized_ticker(ticker)
+    prices = typed_prices(spark, data_dir, with_adj_close=False).where(F.col("quote") == quote)
+    releases = typed_releases(spark, data_dir).where(F.col("quote") == quote)
+    return trend_report(prices, releases, as_of, SPAN21, quarter=q)
+
+
 def watchlist_trend_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The flagship report for every watched symbol, in one run."""
     watched = filters.watched_quotes(tables.read_table(spark, data_dir, "watchlist", ["quote"]))
@@ -188,6 +197,11 @@ def nest_release_moves(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     return nest_report(trend_report(typed_prices(spark, data_dir, with_adj_close=False), typed_releases(spark, data_dir), as_of))
 
 
+def nest_span_moves(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The span-profile result as nested records, with signed moves."""
+    return nest_report(earnings_trend_span(spark, data_dir, as_of))
+
+
 def flatten_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The span-profile report with the sign of both moves dropped."""
     return unsigned_report(earnings_trend_span(spark, data_dir, as_of))

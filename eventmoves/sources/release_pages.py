@@ -23,15 +23,15 @@ from eventmoves.functions.text import normalize_quote, period_month, quarter_of_
 TABLE_PATTERN = r'(?s)\{\s*"earnings_announcements_earnings_table"\s*:\s*(\[\s*\[.+?\]\s*\])'
 
 
-def page_tables(release_pages: DataFrame) -> DataFrame:
-    """Every page with its parsed table and page-level reason.
+def page_tables(release_pages: DataFrame, carried=()) -> DataFrame:
+    """Every page with its parsed table, page-level reason and the ``carried`` columns.
 
     Output: ``pageId, quote (as stored), rows ARRAY<ARRAY<STRING>>, reason``
     with reason ``status``, ``no_table``, ``bad_json`` or null.
     """
     found = F.regexp_extract("html", TABLE_PATTERN, 1)
     pages = release_pages.select(
-        F.col("page_id").alias("pageId"), "quote", "http_status", found.alias("_t")
+        F.col("page_id").alias("pageId"), "quote", "http_status", *carried, found.alias("_t")
     ).withColumn("_v", F.try_parse_json(F.when(F.col("_t") != "", F.col("_t"))))
     strings = F.schema_of_variant(F.col("_v")).isin("ARRAY<ARRAY<STRING>>", "ARRAY<ARRAY<VOID>>")
     parsed = F.from_json(F.col("_t"), "array<array<string>>")
@@ -43,23 +43,26 @@ def page_tables(release_pages: DataFrame) -> DataFrame:
         .when(F.col("_v").isNull() | ~strict, F.lit("bad_json"))
     )
     rows = F.when(reason.isNull(), parsed)
-    return pages.select("pageId", "quote", rows.alias("rows"), reason.alias("reason"))
+    return pages.select("pageId", "quote", *carried, rows.alias("rows"), reason.alias("reason"))
 
 
-def table_rows(tables: DataFrame) -> DataFrame:
-    """Rows of the readable tables, typed and classified.
+def table_rows(tables: DataFrame, carried=()) -> DataFrame:
+    """Rows of the readable tables, typed and classified, with the ``carried`` columns;
+    ``cells`` holds a row's texts.
 
     Output: ``pageId, quote (as stored), rowNo (1-based), releaseDate, qtr,
     reason`` with reason ``short_row``, ``bad_date``, ``bad_period`` or null.
     """
     # Rejected pages carry no rows, so the explode needs no filter before it.
-    rows = tables.select("pageId", "quote", F.posexplode("rows").alias("_pos", "_cells"))
-    cells = F.col("_cells")
+    rows = tables.select("pageId", "quote", *carried, F.posexplode("rows").alias("_pos", "cells"))
+    cells = F.col("cells")
     release = us_date(F.get(cells, 0))
     month = period_month(F.get(cells, 1))
     typed = rows.select(
         "pageId",
         "quote",
+        *carried,
+        "cells",
         (F.col("_pos") + 1).cast("int").alias("rowNo"),
         F.size(cells).alias("_n"),
         release.alias("releaseDate"),

@@ -17,8 +17,8 @@ from eventmoves.functions.text import normalize_quote, period_month, quarter_of_
 US_DATE_SHAPE = r"^([0-9]{1,2})[/-]([0-9]{1,2})[/-]([0-9]{4})\z"
 
 
-def typed_release_rows(release_rows: DataFrame) -> DataFrame:
-    """One row per ``row_id`` with its typed values and reason.
+def typed_release_rows(release_rows: DataFrame, carried=()) -> DataFrame:
+    """One row per ``row_id`` with its typed values, reason and the ``carried`` columns.
 
     Output: ``rowId, quote (as stored), releaseText, periodText, releaseDate,
     qtr, reason`` with reason ``date``, ``period`` or null.
@@ -28,6 +28,7 @@ def typed_release_rows(release_rows: DataFrame) -> DataFrame:
         "quote",
         F.col("release_text").alias("releaseText"),
         F.col("period_text").alias("periodText"),
+        *carried,
     ).dropDuplicates(["rowId"])
     release = us_date(strip_blanks("releaseText"))
     qtr = quarter_of_month(period_month(strip_blanks("periodText")))

@@ -9,7 +9,7 @@ import math
 import duckdb
 import pytest
 
-from eventmoves.plans import ingest, records, storage, trend, windows
+from eventmoves.plans import feeds, ingest, records, storage, studies, trend, windows
 from eventmoves.streaming import jobs as streaming_jobs
 from eventmoves.plans.sql import reference_sql
 
@@ -72,6 +72,15 @@ JOBS = {
     "streaming_trend_report": streaming_jobs.streaming_trend_report,
     "normalize_releases": ingest.normalize_releases,
     "release_row_rejects": ingest.release_row_rejects,
+    "symbol_moves_by_quarter": trend.symbol_moves_by_quarter,
+    "release_moves_vs_ordinary": studies.release_moves_vs_ordinary,
+    "span_move_width_profile": studies.span_move_width_profile,
+    "surprise_move_response": studies.surprise_move_response,
+    "upcoming_release_outlook": studies.upcoming_release_outlook,
+    "price_gap_refetch_list": feeds.price_gap_refetch_list,
+    "price_source_reconciliation": feeds.price_source_reconciliation,
+    "price_version_history": feeds.price_version_history,
+    "merged_release_calendar": feeds.merged_release_calendar,
 }
 
 TABLES = [
@@ -83,6 +92,7 @@ def _norm(v):
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
+        v = v.replace(tzinfo=None)  # both sides are in UTC
         return v.date() if v.time() == dt.time(0) else v
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
@@ -119,6 +129,8 @@ ODD_CHECKS = [
     "price_of_record", "release_of_record", "price_feed_quality", "earnings_trend_report", "earnings_trend_span",
     "moves_by_quarter", "price_csv_ingest", "price_line_rejects", "earnings_html_extract", "release_page_rejects",
     "normalize_releases", "release_row_rejects", "validate_us_dates", "moves_around_date",
+    "release_moves_vs_ordinary", "span_move_width_profile", "surprise_move_response", "upcoming_release_outlook",
+    "price_gap_refetch_list", "price_source_reconciliation", "price_version_history", "merged_release_calendar",
 ]
 
 
