@@ -7,7 +7,7 @@ of symbols in one lazy DataFrame plan.  It is organised as:
 * ``functions`` - column expressions (symbol clean-up, strict date and number
   parsing) and plain date arithmetic for parameters;
 * ``sources`` - readers, raw-feed clean-up, landed-file parsers, CSV report
-  sink, stored layouts and versioned tables;
+  sink, stored layouts and appended tables;
 * ``operators`` - DataFrame to DataFrame building blocks (filters, event
   window joins, move searches, grouping, screens);
 * ``plans`` - end-to-end jobs that read the tables of a data folder;

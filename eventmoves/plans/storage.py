@@ -3,6 +3,8 @@ and reader, and the lasting report table merged run by run."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from eventmoves.plans.trend import trend_report
 from eventmoves.schemas import REPORT_DDL
 from eventmoves.session import scratch_path
 from eventmoves.sources import layout
+from eventmoves.sources.appended import append_batch, read_batches
 from eventmoves.sources.report_csv import read_report_csv, write_report_csv
-from eventmoves.sources.versioned import VersionedTable
 
 
 def price_range_layout(spark: SparkSession, data_dir: str, parts: int = 4, out: str | None = None) -> DataFrame:
@@ -57,27 +59,29 @@ def report_csv_read(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, pat
 STORED_REPORT_DDL = REPORT_DDL + ", runAsOf DATE"
 
 
-def merge_report(table: VersionedTable, report: DataFrame, as_of) -> None:
-    """Merge one run's report into the stored table, keyed by release.
+def merge_report(report: DataFrame, root: str, as_of) -> None:
+    """Add one run's report to the lasting table at ``root``; nothing stored is rewritten."""
+    run = report.withColumn("runAsOf", F.lit(as_date(as_of)))
+    append_batch(run, root, time.time_ns() // 1000)
+
 
-    A run's row replaces the stored row of the same (quote, qtr, relDate),
-    unless that comes from a later run; stored rows the run does not produce
-    stay; nothing is deleted.  Stored and new rows are read once and reduced
-    together.  The merge is committed once, under the run's ``as_of`` as its tag.
+def merged_report(spark: SparkSession, root: str) -> DataFrame:
+    """The lasting report table: for each release, the row of the latest run that has it.
+
+    Of runs with the same ``as_of`` the one written last counts, so a run can be repeated
+    after it stopped half-way, and an earlier run repeated later changes nothing.
     """
-    run = report.withColumn("runAsOf", F.lit(as_date(as_of)))
-    both = table.read().withColumn("_new", F.lit(0)).unionByName(run.withColumn("_new", F.lit(1)))
-    row = F.struct(*(c for c in run.columns if c not in RELEASE_KEYS))
-    latest = both.groupBy(*RELEASE_KEYS).agg(F.max_by(row, F.struct("runAsOf", "_new")).alias("_row"))
-    table.commit(latest.select(*RELEASE_KEYS, "_row.*").select(*run.columns), tag=f"run:{as_date(as_of)}")
+    stored = read_batches(spark, root, STORED_REPORT_DDL)
+    row = F.struct(*(c for c in stored.columns if c not in [*RELEASE_KEYS, "batch"]))
+    latest = stored.groupBy(*RELEASE_KEYS).agg(F.max_by(row, F.struct("runAsOf", "batch")).alias("_row"))
+    return latest.select(*RELEASE_KEYS, "_row.*").select(*(c for c in stored.columns if c != "batch"))
 
 
 def report_upsert(spark: SparkSession, data_dir: str, runs=("2025-03-10", "2026-03-10"), root: str | None = None) -> DataFrame:
     """Run the flagship report at each ``as_of`` in order, merging each into a
     lasting report table under ``root``; return the table after the last run."""
     root = root or scratch_path(spark, "report_table")
-    table = VersionedTable(spark, root, STORED_REPORT_DDL)
     prices, releases = typed_prices(spark, data_dir, with_adj_close=False), typed_releases(spark, data_dir)
     for as_of in runs:
-        merge_report(table, trend_report(prices, releases, as_of), as_of)
-    return table.read()
+        merge_report(trend_report(prices, releases, as_of), root, as_of)
+    return merged_report(spark, root)

@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add the rows of one batch to the table at ``path``."""
-    rows.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("batch").parquet(path)
+def append_batch(rows: DataFrame, path: str, batch_id: int, *parts: str) -> None:
+    """Add the rows of one batch to the table at ``path``, in a folder for each value
+    of the ``parts`` columns, so that readers can leave out the others."""
+    if parts:
+        rows = rows.hint("rebalance", *parts)  # few files a folder, and large folders still by many tasks
+    rows.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("batch", *parts).parquet(path)
 
 
 def read_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:

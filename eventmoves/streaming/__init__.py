@@ -1,8 +1,7 @@
 """Structured Streaming versions of the ingest and report jobs.
 
-Every stream writes through ``foreachBatch`` into a
-:class:`~eventmoves.sources.versioned.VersionedTable`.  A batch's merge is
-idempotent (newest-wins maxima, distinct sets, recomputed report rows) and is
-committed under the batch id, so a batch replayed after a restart from the
-checkpoint changes nothing twice and loses nothing.
+Every stream appends through ``foreachBatch`` to stored tables whose rows carry the
+number of their batch.  Readers reduce them to one row per key (newest-wins maxima,
+distinct sets, the last computed report row), so a batch replayed after a restart from
+the checkpoint changes nothing twice and loses nothing.
 """

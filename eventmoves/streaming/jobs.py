@@ -28,11 +28,13 @@ from eventmoves.sources import price_files as pf
 from eventmoves.sources import release_pages as rp
 from eventmoves.sources.appended import append_batch, read_batches
 from eventmoves.streaming.merges import (
-    STORED_PRICES_DDL,
     STORED_RELEASES_DDL,
+    append_prices,
     changed_prices,
+    in_years_of,
     latest_report,
     newest_prices,
+    read_prices,
 )
 
 # Landed files that one batch reads at most; the rest wait for the next batch.
@@ -72,7 +74,7 @@ def _run(stream: DataFrame, handler, checkpoint: str, trigger_once: bool) -> Str
 
 def stored_prices(spark: SparkSession, root: str) -> DataFrame:
     """The prices of record of a stream's ``root``: ``quote, date, close, adjClose``."""
-    rows = newest_prices(read_batches(spark, f"{root}/prices", STORED_PRICES_DDL))
+    rows = newest_prices(read_prices(spark, f"{root}/prices"))
     return rows.select("quote", "date", "close", "adjClose")
 
 
@@ -93,10 +95,10 @@ def compact_prices(spark: SparkSession, root: str, out: str) -> None:
     ``root/prices``.  Nothing is deleted here.  The rows count as the last
     batch's, so a batch that is still to be replayed misses no change.
     """
-    rows = read_batches(spark, f"{root}/prices", STORED_PRICES_DDL)
+    rows = read_prices(spark, f"{root}/prices")
     last = rows.agg(F.max("batch")).first()[0]
     if last is not None:
-        append_batch(newest_prices(rows), out, last)
+        append_prices(rows, out, last)
 
 
 def ingest_price_files_stream(
@@ -110,7 +112,7 @@ def ingest_price_files_stream(
         lines = written(pf.price_file_lines(batch), "price_lines")
         append_batch(pf.price_line_rejects(batch, lines), f"{root}/price_rejects", batch_id)
         ok = lines.where(F.col("reason").isNull()).withColumn("quote", normalize_quote("quote"))
-        append_batch(newest_prices(ok), f"{root}/prices", batch_id)
+        append_prices(ok, f"{root}/prices", batch_id)
 
     stream = _stream(spark, source, PRICE_FILES_DDL, max_files)
     return _run(stream, handle, f"{root}/_checkpoint", trigger_once)
@@ -151,7 +153,7 @@ def upsert_price_feed_stream(
     """Upsert the raw price feed as it streams in into ``root/prices``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(newest_prices(feed_candidates(batch)), f"{root}/prices", batch_id)
+        append_prices(feed_candidates(batch), f"{root}/prices", batch_id)
 
     stream = _stream(spark, source, DAILY_PRICES_DDL, max_files)
     return _run(stream, handle, f"{root}/_checkpoint", trigger_once)
@@ -222,13 +224,13 @@ def keep_report_current(
     def handle(batch: DataFrame, batch_id: int) -> None:
         raw_prices = batch.where(F.col("kind") == "p").select("p.*")
         raw_releases = batch.where(F.col("kind") == "r").select("r.*")
-        append_batch(newest_prices(feed_candidates(raw_prices)), f"{root}/prices", batch_id)
+        append_prices(feed_candidates(raw_prices), f"{root}/prices", batch_id)
         typed = raw_releases.where(F.col("release_date").isNotNull() & F.col("qtr").isNotNull()).select(
             normalize_quote("quote").alias("quote"), F.col("release_date").alias("releaseDate"), F.col("qtr").cast("int").alias("qtr")
         )
         append_batch(typed.distinct(), f"{root}/releases", batch_id)
 
-        prices = read_batches(spark, f"{root}/prices", STORED_PRICES_DDL).where(
+        prices = read_prices(spark, f"{root}/prices").where(
             F.col("date").between(F.lit(price_lo), F.lit(as_of_day))
         )
         releases = (
@@ -238,11 +240,13 @@ def keep_report_current(
             .agg(F.min("batch").alias("since"))
         )
         added = releases.where(F.col("since") == batch_id).select(*RELEASE_KEYS)
-        changed = _changed_events(releases, changed_prices(prices, batch_id), EXTREMA.days)
+        new = prices.where(F.col("batch") == batch_id)
+        changed = _changed_events(releases, changed_prices(in_years_of(prices, (new, F.col("date"))), batch_id), EXTREMA.days)
         touched = written(changed.unionByName(added).distinct(), "touched_releases")
         if touched.isEmpty():
             return
-        near = rows_near_events(prices, F.col("quote"), F.col("date"), touched, EXTREMA.days, "relDate")
+        windows = [(touched, F.date_add("relDate", n)) for n in (-EXTREMA.days, EXTREMA.days)]
+        near = rows_near_events(in_years_of(prices, *windows), F.col("quote"), F.col("date"), touched, EXTREMA.days, "relDate")
         append_batch(flat_report(event_moves(touched, newest_prices(near), EXTREMA)), f"{root}/report", batch_id)
 
     stream = price_side.unionByName(release_side)

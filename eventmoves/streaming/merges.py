@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmoves.plans.reports import RELEASE_KEYS
+from eventmoves.sources.appended import append_batch, read_batches
 
 # Stored prices keep the fields that decide which row wins, so later batches
 # can still be compared with them.
 STORED_PRICES_DDL = "quote STRING, date DATE, close DOUBLE, adjClose DOUBLE, fetchedAt TIMESTAMP, fetchId BIGINT"
 STORED_RELEASES_DDL = "quote STRING, releaseDate DATE, qtr INT"
 
+# Prices lie in a folder for each year, so that a batch reads only the years it touches.
+PRICE_PART = "year"
+
 _PRICE_ROW = ("fetchedAt", "fetchId", "close", "adjClose")
 
 
@@ -22,6 +26,25 @@ def newest_prices(rows: DataFrame) -> DataFrame:
     return best.select("quote", "date", "w.close", "w.adjClose", "w.fetchedAt", "w.fetchId")
 
 
+def append_prices(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add one batch's prices, one row per (quote, date), to the stored table at ``path``."""
+    append_batch(newest_prices(rows).withColumn(PRICE_PART, F.year("date")), path, batch_id, PRICE_PART)
+
+
+def read_prices(spark: SparkSession, path: str) -> DataFrame:
+    """All price rows added so far, with their ``batch`` and ``year``."""
+    return read_batches(spark, path, f"{STORED_PRICES_DDL}, {PRICE_PART} INT")
+
+
+def in_years_of(prices: DataFrame, *days: tuple[DataFrame, Column]) -> DataFrame:
+    """Stored prices of the years in which some of the ``days`` lie.
+
+    The years are collected, a few values whatever the size of the tables.
+    """
+    years = {r[0] for rows, day in days for r in rows.select(F.year(day)).distinct().collect()}
+    return prices.where(F.col(PRICE_PART).isin(*years))
+
+
 def changed_prices(prices: DataFrame, batch_id: int) -> DataFrame:
     """The (quote, date) keys whose close of record a batch added or changed.
 

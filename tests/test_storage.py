@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from eventmoves.plans import storage, trend
 from eventmoves.sources import layout
 from eventmoves.sources.report_csv import read_report_csv, report_header, write_report_csv
-from eventmoves.sources.versioned import VersionedTable
 
 from conftest import rows_of
 
@@ -76,17 +75,16 @@ def test_range_layout_is_in_order_over_more_files_than_parts(spark, sf_small, sc
 def test_report_upsert_survives_reruns_and_stops(spark, sf_small, scratch):
     clean = storage.report_upsert(spark, sf_small, root=os.path.join(scratch, "clean"))
     root = os.path.join(scratch, "interrupted")
-    table = VersionedTable(spark, root, storage.STORED_REPORT_DDL)
     prices, releases = trend.typed_prices(spark, sf_small), trend.typed_releases(spark, sf_small)
-    storage.merge_report(table, trend.trend_report(prices, releases, "2025-03-10"), "2025-03-10")
-    # A run that wrote its files but stopped before logging them leaves no trace.
-    trend.trend_report(prices, releases, "2026-03-10").write.parquet(os.path.join(root, "data", "v_orphan"))
-    storage.merge_report(table, trend.trend_report(prices, releases, "2026-03-10"), "2026-03-10")
-    storage.merge_report(table, trend.trend_report(prices, releases, "2026-03-10"), "2026-03-10")
-    assert rows_of(table.read()) == rows_of(clean)
+    run = {as_of: trend.trend_report(prices, releases, as_of) for as_of in ("2025-03-10", "2026-03-10")}
+    storage.merge_report(run["2025-03-10"], root, "2025-03-10")
+    # A run that stopped after part of its rows, with made-up wrong moves, is repeated.
+    storage.merge_report(run["2026-03-10"].where("qtr = 1").withColumn("bMove", F.lit(-1.0)), root, "2026-03-10")
+    storage.merge_report(run["2026-03-10"], root, "2026-03-10")
+    assert rows_of(storage.merged_report(spark, root)) == rows_of(clean)
     # An earlier run repeated later doesn't take its rows back.
-    storage.merge_report(table, trend.trend_report(prices, releases, "2025-03-10"), "2025-03-10")
-    assert rows_of(table.read()) == rows_of(clean)
+    storage.merge_report(run["2025-03-10"], root, "2025-03-10")
+    assert rows_of(storage.merged_report(spark, root)) == rows_of(clean)
     latest = trend.flagship(spark, sf_small, "2026-03-10").withColumn("runAsOf", F.lit(dt.date(2026, 3, 10)))
     keys = ["quote", "qtr", "relDate"]
     assert clean.join(latest, keys, "left_anti").where(F.col("runAsOf") == dt.date(2026, 3, 10)).count() == 0

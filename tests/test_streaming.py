@@ -11,7 +11,7 @@ from eventmoves.plans import ingest, trend
 from eventmoves.sources import tables
 from eventmoves.sources.appended import append_batch, read_batches
 from eventmoves.streaming import jobs
-from eventmoves.streaming.merges import STORED_PRICES_DDL, newest_prices
+from eventmoves.streaming.merges import STORED_PRICES_DDL, append_prices, newest_prices
 
 from conftest import rows_of
 
@@ -53,8 +53,8 @@ def test_price_feed_upsert_out_of_order(spark, sf_small, scratch):
 
 def test_replayed_batch_leaves_the_same_prices(spark, sf_small, scratch):
     candidates = newest_prices(jobs.feed_candidates(tables.read_table(spark, sf_small, "daily_prices")))
-    append_batch(candidates, f"{scratch}/prices", 0)
-    append_batch(candidates, f"{scratch}/prices", 0)
+    append_prices(candidates, f"{scratch}/prices", 0)
+    append_prices(candidates, f"{scratch}/prices", 0)
     assert rows_of(jobs.stored_prices(spark, scratch)) == rows_of(trend.typed_prices(spark, sf_small))
 
 
