@@ -115,6 +115,8 @@ def _list_contexts(buckets: int):
             rows = []
             for b, i in zip(found.tolist(), np.split(order, first[1:])):
                 rows.append((b, _packed(doc[i]), _packed(start[i]), count[i].astype(np.uint8).tobytes(), seed[i].tobytes(), content[i].tobytes()))
+            if not rows:  # several documents, each shorter than a window
+                continue
             columns = list(zip(*rows))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
@@ -336,8 +338,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with repeated passages cut from their text, along with any character cut in half."""
-    cut = F.pandas_udf(_cut_text, "string")
-    return _with_windows(docs, id_col, text_col).withColumn(text_col, cut(text_col, "repeated_windows")).select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    cut = F.pandas_udf(_cut_text, "string")("text", "repeated_windows")
+    return _with_windows(rows, "doc_id", "text").select(*((cut if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def repeats_table(spark: SparkSession, data_dir: str) -> DataFrame:

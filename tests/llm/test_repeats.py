@@ -58,6 +58,13 @@ def test_different_text_whose_hashes_agree_in_half_their_bits(spark):
     assert got == texts
 
 
+def test_short_documents_and_columns_of_the_same_names(spark):
+    rows = [(i, "short text of sixty bytes that holds no window of a hundred "[:60], i, "x") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, repeated_in int, repeated_windows string").coalesce(1)
+    assert [r.spans for r in remove_repeats(docs).collect()] == [[]] * 5
+    assert sorted(map(tuple, without_repeats(docs).collect())) == rows
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string, start int, seed string"
     assert remove_repeats(spark.createDataFrame([], schema)).count() == 0
