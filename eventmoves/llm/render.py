@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from eventmoves.sources.tables import read_table
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[^<]+|<""", re.S)
+#: A comment, the start of a tag or declaration, or text.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(?:[!?]|(/?)([a-zA-Z][^\s/>]*))|[^<]+|<""", re.S)
+ATTRIBUTES = re.compile(r"""(?:[^>"']|"[^"]*"|'[^']*')*+>""")
 #: Attributes without one of these words hide nothing.
 HINT = re.compile("hidden|none", re.I)
 HIDDEN_NAME = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)", re.I)
@@ -31,6 +33,8 @@ SPACES = re.compile(r"[ \t\n\r\f]+")
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is text up to their end tag.
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
+#: Of these, the ones whose entities are still decoded.
+DECODED = {"textarea", "title"}
 UNSEEN = set("head script style template noscript iframe noembed noframes title datalist object video audio canvas svg select".split())
 #: Blocks set off by an empty line, and other blocks.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote".split())
@@ -54,6 +58,8 @@ TABLE_PARTS = set("table thead tbody tfoot tr td th".split())
 PARTS = BLOCKS | TABLE_PARTS
 #: A block start also ends an open paragraph, unless one of these lies between.
 KEEPS_PARAGRAPH = {"table", "td", "th", "button", "object"}
+#: Longer cells stand whole, but other rows aren't padded to their width.
+WIDEST = 30
 #: Elements nested deeper are put beside each other, which bounds the recursion.
 DEPTH = 200
 
@@ -96,14 +102,27 @@ def _is_hidden(tag: str, attributes: str) -> bool:
 
 
 def build_tree(page: str) -> Node:
-    """The page's elements and texts, with implied end tags."""
+    """The page's elements and texts, with implied end tags.
+
+    A tag ends at the first ``>`` outside quotes.  Once a quote never closes, quotes no
+    longer count, and a tag that never ends is the last thing on the page.
+    """
     root = Node("html")
-    stack, at = [root], 0
+    stack, at, quotes = [root], 0, True
     while found := TOKEN.match(page, at):
         at = found.end()
+        if found[0].startswith("<!--"):
+            continue
+        if found[2] is None and found[0] not in ("<!", "<?"):
+            stack[-1].children.append(html.unescape(found[0]) if "&" in found[0] else found[0])
+            continue
+        ended = ATTRIBUTES.match(page, at) if quotes and found[2] else None
+        quotes = quotes and (ended is not None or not found[2])
+        end = ended.end() - 1 if ended else page.find(">", at)
+        if end < 0:
+            break
+        attributes, at = page[at:end], end + 1
         if found[2] is None:
-            if not found[0].startswith(("<!", "<?")):
-                stack[-1].children.append(html.unescape(found[0]) if "&" in found[0] else found[0])
             continue
         tag = found[2].lower()
         if found[1]:
@@ -113,12 +132,15 @@ def build_tree(page: str) -> Node:
             _close_implied(stack, *IMPLIED[tag])
         if tag in BLOCKS:
             _close_implied(stack, {"p"}, KEEPS_PARAGRAPH)
-        node = Node(tag, _is_hidden(tag, found[3]))
+        node = Node(tag, _is_hidden(tag, attributes))
         stack[-1].children.append(node)
         if tag in RAW:
-            end = re.compile(rf"</{tag}[^>]*>", re.I).search(page, at)
-            node.children.append(page[at : end.start() if end else len(page)])
-            at = end.end() if end else len(page)
+            closing = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(page, at)
+            text = page[at : closing.start() if closing else len(page)]
+            node.children.append(html.unescape(text) if tag in DECODED else text)
+            at = page.find(">", closing.end()) + 1 if closing else 0
+            if not at:
+                break
         elif tag not in VOID and len(stack) < DEPTH:
             stack.append(node)
     return root
@@ -182,7 +204,7 @@ def _parts(node: Node) -> list[Node]:
 
 
 def _table_lines(table: Node) -> list[str]:
-    """Text outside the cells, the caption, then rows of cells, each column as wide as its widest cell."""
+    """Text outside the cells, the caption, then rows of cells, each column as wide as its widest cell of at most ``WIDEST`` characters."""
     rows, others, captions, waiting = [], [], [], _parts(table)[::-1]
     while waiting:
         child = waiting.pop()
@@ -199,7 +221,7 @@ def _table_lines(table: Node) -> list[str]:
     widths: list[int] = []
     for row in rows:
         widths += [0] * (len(row) - len(widths))
-        widths[: len(row)] = [max(w, len(c)) for w, c in zip(widths, row)]
+        widths[: len(row)] = [max(w, len(c)) if len(c) <= WIDEST else w for w, c in zip(widths, row)]
     lines = ["  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip() for row in rows]
     return others + captions + [x for x in lines if x]
 

@@ -23,6 +23,11 @@ CASES = {
     "<ol>1 < 2 <b>holds</b><li>a</li>and<li>b</ol>": "1 < 2 holds\n1. a\nand\n2. b",
     "<table>one <i>two</i><caption>Cap</caption><tbody>three<tr>four<td>a<td>b</table>": "one two\nthree\nfour\nCap\na  b",
     "<ul><textarea></textarea><li>a</ul>": "- a",
+    "a<textarea>b &amp; c</textarea>": "ab & c",
+    "<p title='it>one</p><p>two": "one\n\ntwo",
+    "one<b two": "one",
+    "<style>x</style <p>one": "one",
+    "<!doctype html>a<?x?>b": "ab",
     "": "",
     "<script>never ends": "",
     "<!-- never ends": "",
@@ -43,6 +48,19 @@ def test_deep_and_long_pages_take_linear_time():
     assert time.time() - began < 20
 
 
+@pytest.mark.parametrize("part", ["<a ", "<a '", '<a ">" ', "<!", "</style", "<style></style ", "<table><tr><td>a<td>b<tr><td>", "<td>x"])
+def test_broken_pages_take_linear_time_and_room(part):
+    """A megabyte of made-up broken markup."""
+    began = time.time()
+    assert len(visible_text("<table><tr><td>a" + part * (1_000_000 // len(part)))) < 8_000_000
+    assert time.time() - began < 30
+
+
+def test_a_long_cell_does_not_widen_other_rows():
+    text = visible_text("<table>" + "<tr><td>a<td>b" * 10_000 + "<tr><td>" + "c" * 100_000 + "<td>d</table>")
+    assert len(text) < 200_000 and text.startswith("a  b\na  b\n") and text.endswith("c  d")
+
+
 @pytest.mark.parametrize("depth", range(190, 203))
 def test_no_text_is_lost_below_the_depth_limit(depth):
     page = "<font>" * depth + "<table><caption>c</caption><tbody><tr><td>a</td><td>b</td></tr></table><ul><li>d</li></ul>"
