@@ -9,8 +9,8 @@ counted alike.
 Lines above the limit are removed, and a document that keeps too few of its words is
 rejected.  Copies are left to the near-duplicate operators.
 
-Null text has no words, and null hosts are one host.  Rows that share an id are all
-returned.
+Null text has no words, and null hosts are one host.  Rows that share an id, or have none,
+are all returned, each judged by its own lines.
 """
 
 from __future__ import annotations
@@ -132,14 +132,14 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .where(F.col("held_by") > LINE_SHARE * F.col("docs"))
         .select("host", "line")
     )
-    held = lines.join(frequent, ["host", "line"]).dropDuplicates(["doc_id", "host", "line"])
-    removed = held.groupBy(F.col("doc_id").alias("of"), F.col("host").alias("at"))
+    held = lines.join(frequent, ["host", "line"]).dropDuplicates(["doc_id", "host", "digest", "line"])
+    removed = held.groupBy(F.col("doc_id").alias("of"), F.col("host").alias("at"), F.col("digest").alias("with"))
     removed = removed.agg(F.sum("words").alias("removed"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     left = F.greatest(F.col("n_words") - F.coalesce("removed", F.lit(0)), F.lit(0))
     return (
-        facts.drop("digest", "lines")
-        .join(removed, (F.col("doc_id") == F.col("of")) & (F.col("host") == F.col("at")), "left")
+        facts.drop("lines")
+        .join(removed, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("host") == F.col("at")) & (F.col("digest") == F.col("with")), "left")
         .select("doc_id", *FACTS, left.alias("n_left_words"), failed.alias("base_failed"))
         .withColumn("kept", ~F.col("base_failed") & (F.col("n_left_words") >= MIN_LEFT * F.col("n_words")))
     )
