@@ -43,6 +43,8 @@ ENCODED = 5000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
+IDS = ", ids binary"
+
 _loaded: dict[str, tuple[Tokenizer, dict[bytes, bytes]]] = {}
 
 
@@ -95,7 +97,7 @@ def token_ids(texts: Iterable[bytes], tokenizer: str) -> Iterator[bytes]:
                 yield b"".join(map(known.__getitem__, words))
 
 
-def _pieces(tokenizer: str, sequence: int):
+def _pieces(tokenizer: str, sequence: int, with_ids: bool):
     end = np.array([END_TOKEN], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,10 +108,12 @@ def _pieces(tokenizer: str, sequence: int):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * sequence)):
                     part = ids[at : at + 4 * sequence]
-                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part), part)[: 6 if with_ids else 5])
             if rows:
                 doc, piece, *rest = zip(*rows)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc)), pa.array(piece, pa.int32()), *(pa.array(c, pa.int64()) for c in rest)], names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                columns = [batch.column(0).take(pa.array(doc)), pa.array(piece, pa.int32()), *map(pa.array, rest, kinds)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(columns)])
         _word_ids(tokenizer)[1].clear()
 
     return releasing(run)
@@ -145,24 +149,28 @@ def best_fit(lengths: np.ndarray, room: tuple[float, float, float], weights: tup
     return chosen
 
 
-def pack(pieces: DataFrame, tokens: int = SEQUENCE, documents: int = SEQUENCE, attention: int = SEQUENCE**2, weights: tuple[float, float, float] = (1, 1, 1), score: str = "norm") -> DataFrame:
-    """Adds ``sequence_id`` and ``offset``, a piece's place in its sequence."""
+def pack(pieces: DataFrame, tokens: int = SEQUENCE, documents: int = SEQUENCE, attention: int = SEQUENCE**2, weights: tuple[float, float, float] = (1, 1, 1), score: str = "norm", group: int = GROUP) -> DataFrame:
+    """Adds ``sequence_id`` and ``offset``, a piece's place in its sequence.
+
+    A task holds the pieces of about ``group`` sequences, with their ids if they have them.
+    """
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], ignore_index=True)
-        number = best_fit(group["length"].to_numpy(), (tokens, documents, attention), weights, score)
-        group["sequence_id"] = group.pop("part").astype("int64") * 2**32 + number
-        group["offset"] = group.groupby("sequence_id")["length"].cumsum() - group["length"]
-        return group
+    def run(dealt: pd.DataFrame) -> pd.DataFrame:
+        dealt = dealt.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], ignore_index=True)
+        number = best_fit(dealt["length"].to_numpy(), (tokens, documents, attention), weights, score)
+        dealt["sequence_id"] = dealt.pop("part").astype("int64") * 2**32 + number
+        dealt["offset"] = dealt.groupby("sequence_id")["length"].cumsum() - dealt["length"]
+        return dealt
 
     total = pieces.agg(F.sum("length")).first()[0] or 0
-    parts = total // (tokens * GROUP) + 1
+    parts = total // (tokens * group) + 1
     dealt = pieces.withColumn("part", F.expr(f"pmod(xxhash64(doc_id, piece, ids_crc32), {parts})"))
-    return dealt.groupBy("part").applyInPandas(run, PIECES + ", sequence_id long, offset long")
+    return dealt.groupBy("part").applyInPandas(run, PIECES + IDS * ("ids" in pieces.columns) + ", sequence_id long, offset long")
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", sequence: int = SEQUENCE) -> DataFrame:
-    """Each document's pieces: ``doc_id, piece, start, length, ids_crc32``.
+def tokenized_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", sequence: int = SEQUENCE, with_ids: bool = False) -> DataFrame:
+    """Each document's pieces: ``doc_id, piece, start, length, ids_crc32``, and if asked ``ids``,
+    the token ids as little-endian 32-bit numbers.
 
     They are written to the checkpoint folder, so that texts are tokenized once.
     """
@@ -171,7 +179,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
         tokenizer = file.read()
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     path = scratch_path(spark, "pieces")
-    texts.mapInArrow(_pieces(tokenizer, sequence), PIECES).write.parquet(path)
+    texts.mapInArrow(_pieces(tokenizer, sequence, with_ids), PIECES + IDS * with_ids).write.parquet(path)
     return spark.read.parquet(path)
 
 
