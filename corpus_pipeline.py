@@ -2,8 +2,12 @@
 
 ``STAGES`` are applied in order.  Each takes the documents that the one before it kept
 and returns documents with the same columns; the last returns the pieces of the packed
-sequences.  ``run`` writes each stage's result to the checkpoint folder and reads it
+sequences with their token ids.  ``run`` writes each stage's result to the checkpoint folder and reads it
 again, so that a lost executor never repeats an earlier stage.
+
+Documents are rejected by a hash of their id and text, so one without an id is judged like
+others, and one that shares its id with another doesn't take it along.  Near-duplicates and
+repeated passages go by ids alone: rows that share an id are one document there.
 """
 
 from __future__ import annotations
@@ -16,17 +20,32 @@ from eventmoves.session import scratch_path
 from eventmoves.sources.tables import read_table
 
 
+#: Sequences that are packed together.
+GROUP = 500
+
+
+def _by_content() -> F.Column:
+    """A number that stands for a document's id and text."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents that aren't among the ``rejected``, given by the number of their content."""
+    numbers = rejected.select(F.col("doc_id").alias("rejected")).distinct()
+    return docs.join(numbers, _by_content() == numbers["rejected"], "left_anti").select(docs.columns)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops short, repetitive and depleted documents."""
-    rejected = quality.quality_verdicts(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, quality.quality_verdicts(docs.withColumn("doc_id", _by_content())).where("not kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents with close fingerprints, keeps the one with the least id."""
-    groups = simhash.near_duplicates(docs, shingle=simhash.SHINGLE, max_bits=simhash.MAX_BITS)
-    others = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of documents with close fingerprints, keeps the one with the least id; those without an id come last."""
+    numbered = F.coalesce("doc_id", F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("text"), 2))
+    groups = simhash.near_duplicates(docs.withColumn("doc_id", numbered), shingle=simhash.SHINGLE, max_bits=simhash.MAX_BITS)
+    others = groups.where("component_id < doc_id").select(F.col("doc_id").alias("other")).distinct()
+    return docs.join(others, numbered == others["other"], "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,13 +56,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    leaks = decontaminate.find_items(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, decontaminate.find_items(docs.withColumn("doc_id", _by_content()), read_table(spark, data_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Places each document's tokens in sequences of 4096."""
-    return packing.pack(packing.tokenized_pieces(docs, packing.word_tokenizer()))
+    """Places each document's tokens in sequences of 4096.
+
+    Groups are smaller than usual, since tasks hold the ids too.
+    """
+    return packing.pack(packing.tokenized_pieces(docs, packing.word_tokenizer(), with_ids=True), group=GROUP)
 
 
 STAGES = [
