@@ -6,16 +6,18 @@ and learned transitions say how likely writers switch language from one word to
 next.  Forward-backward gives each word's probability of each language given the whole
 text.  A document's language is that with the most words, counted by probability.
 
-The model is fitted on at most ``SAMPLE`` labelled documents, from each of which a run
+The model is fitted on about ``SAMPLE`` labelled documents, from each of which a run
 of words is taken; training sequences join runs of different documents, as code-switched
 text does.  Prediction reads whole texts and only the text.
 
-Text without a letter, and null, is ``und`` with score 0.
+Text without a letter, and null, is ``und`` with score 0.  Repeated rows are labelled alike,
+and a repeated id is chosen for learning with all its rows or none.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,7 +41,8 @@ SIZE = 1 << 16
 REMEMBERED = 300_000
 TOGETHER = 200_000
 
-WORDS = re.compile(r"[^\W\d_]+")
+#: Runs of letters; signs such as ² are no letters, though they count as word characters.
+WORDS = re.compile(rf"[^\W_{''.join(c for c in map(chr, range(128, sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())}0-9]+")
 
 
 def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -168,15 +171,14 @@ class Lexicon:
         self.number.update(zip(new, range(first, last)))
 
 
-def label_texts(texts: list[str | None], lexicon: Lexicon) -> list[np.ndarray]:
-    """For each text, the expected number of its words in each language."""
+def word_probabilities(found: list[list[str]], lexicon: Lexicon) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some of the texts at a time, given as lower-case words: their numbers, and each
+    word's probability of each language, words x texts x languages.  Places after a text's end are 0."""
     model = lexicon.model
-    found = [WORDS.findall(text.lower()) if text else [] for text in texts]
     lexicon.add(set().union(*found))
     documents = [np.fromiter(map(lexicon.number.__getitem__, d), np.int64, len(d)) for d in found]
     table = lexicon.table
     lengths = np.array([len(d) for d in documents])
-    totals = np.zeros((len(texts), len(model.labels)))
     order = np.argsort(-lengths, kind="stable")
     order = order[lengths[order] > 0]
     at = 0
@@ -186,11 +188,31 @@ def label_texts(texts: list[str | None], lexicon: Lexicon) -> list[np.ndarray]:
         own = lengths[part]
         padded = np.zeros((longest, len(part)), np.int64)
         padded[ranges(np.zeros(len(part)), own), np.repeat(np.arange(len(part)), own)] = np.concatenate([documents[i] for i in part])
-        totals[part] = forward_backward(table[padded], model.transitions, own)[0].sum(axis=0)
+        yield part, forward_backward(table[padded], model.transitions, own)[0]
         at += len(part)
+
+
+def label_texts(texts: list[str | None], lexicon: Lexicon) -> list[np.ndarray]:
+    """For each text, the expected number of its words in each language."""
+    totals = np.zeros((len(texts), len(lexicon.model.labels)))
+    for part, found in word_probabilities([WORDS.findall(text.lower()) if text else [] for text in texts], lexicon):
+        totals[part] = found.sum(axis=0)
     return list(totals)
 
 
+def label_words(texts: list[str | None], lexicon: Lexicon) -> list[list[tuple[str, int, int, int]]]:
+    """For each text, its runs of words in one language: the language, the characters
+    from and to which the run goes, and its number of words."""
+    places = [[m.span() for m in WORDS.finditer(text)] if text else [] for text in texts]
+    runs: list[list[tuple[str, int, int, int]]] = [[] for _ in texts]
+    for part, found in word_probabilities([[text[a:b].lower() for a, b in own] for text, own in zip(texts, places)], lexicon):
+        for column, i in enumerate(part.tolist()):
+            best = found[: len(places[i]), column].argmax(axis=1)
+            edges = [0, *(np.flatnonzero(np.diff(best)) + 1).tolist(), len(best)]
+            runs[i] = [(lexicon.model.labels[best[a]], places[i][a][0], places[i][b - 1][1], b - a) for a, b in zip(edges, edges[1:])]
+    return runs
+
+
 def _predict(model: Model):
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         lexicon = Lexicon(model)
@@ -214,12 +236,18 @@ def held_out(id_col: str) -> F.Column:
 
 
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE) -> Model:
-    """A model of at most ``sample`` labelled documents that aren't held out, chosen by the hash of their id."""
-    labelled = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull() & ~held_out(id_col))
+    """A model of about ``sample`` labelled documents that aren't held out, chosen by the hash of their id.
+
+    Only parts of the chosen texts reach the Spark driver, however many documents there are.
+    """
+    labelled = docs.where(F.col(lang_col).isNotNull() & ~held_out(id_col))
+    share = sample / max(1, labelled.count())
+    key = F.xxhash64(id_col)
+    chosen = labelled.where(F.col(text_col).isNotNull() & (F.pmod(key, F.lit(1 << 32)) < share * (1 << 32)))
     part = 100 * RUN  # characters, from a random place
     start = F.pmod(F.xxhash64(text_col), F.greatest(F.length(text_col) - part, F.lit(1))).cast("int") + 1
-    rows = labelled.orderBy(F.xxhash64(id_col), id_col, text_col).select(F.substr(F.col(text_col), start, F.lit(part)).alias("text"), F.col(lang_col).alias("lang")).limit(sample).collect()
-    return fit([(r.text, r.lang) for r in rows])
+    rows = chosen.select(key.alias("key"), F.substr(F.col(text_col), start, F.lit(part)).alias("text"), F.col(lang_col).alias("lang")).collect()
+    return fit([(r.text, r.lang) for r in sorted(rows)])
 
 
 def predict_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -231,6 +259,27 @@ def predict_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", tex
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
+def language_runs(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, runs`` for each row: where its text is in which language.
+
+    A run is ``lang, start, end, words``: words in one language, from the first one's first
+    character to the last one's end.
+    """
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        lexicon = Lexicon(model)
+        for texts in batches:
+            rows = []
+            for at in range(0, len(texts), 500):
+                if len(lexicon.number) > REMEMBERED:
+                    lexicon = Lexicon(model)
+                rows += label_words(texts.iloc[at : at + 500].tolist(), lexicon) if model.labels else [[]] * len(texts.iloc[at : at + 500])
+            yield pd.Series([[dict(zip(("lang", "start", "end", "words"), r)) for r in own] for own in rows], dtype=object)
+
+    label = F.pandas_udf(run, "array<struct<lang string, start int, end int, words int>>")
+    return docs.select(F.col(id_col).alias("doc_id"), label(F.col(text_col).cast("string")).alias("runs"))
+
+
 def languages_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from those that aren't held out."""
     docs = read_table(spark, data_dir, "documents")

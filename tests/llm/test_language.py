@@ -7,7 +7,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
-from eventmoves.llm.language import Lexicon, fit, forward_backward, label_texts, languages_table, learn_languages, predict_languages
+from eventmoves.llm.language import Lexicon, fit, forward_backward, label_texts, language_runs, languages_table, learn_languages, predict_languages
 from eventmoves.sources.tables import read_table
 
 
@@ -43,12 +43,20 @@ def test_code_switched_words_are_told_apart(spark, sf_mid):
     first = {r.lang: r.text.split()[:50] for r in docs[40:]}
     mixed, = label_texts([" ".join(first["de"] + first["es"][:25])], Lexicon(model))
     assert 0.6 < mixed[model.labels.index("de")] / mixed.sum() < 0.75
+    text = "1) " + " ".join(first["de"]) + " / " + " ".join(first["es"])
+    rows = spark.createDataFrame([(1, text), (2, None), (3, "½ ²"), (4, " ".join(first["es"]))], "doc_id long, text string").coalesce(1)
+    runs = {r.doc_id: r.runs for r in language_runs(rows, model).collect()}
+    assert runs[2] == runs[3] == [] and {r.lang for r in runs[4]} == {"es"}
+    border = text.index("/")
+    right = sum(r.words for r in runs[1] if (r.lang == "de") == (r.end < border + 20))
+    assert right > 0.9 * sum(r.words for r in runs[1]) and runs[1][0].start == text.index(first["de"][0])
+    assert {text[r.start : r.end].strip() == text[r.start : r.end] for r in runs[1]} == {True}
 
 
 def test_odd_rows(spark):
     schema = "doc_id long, text string, lang string, score int"
     rows = [(i, t, l, 0) for i, (t, l) in enumerate([("the cat", "en"), ("die Katze", "de")] * 20)]
-    rows += [(100, None, "en", 0), (101, "12 !", None, 0), (None, "the the", None, None), (102, "the " * 20_000, "en", 0), (102, "the", "en", 0)]
+    rows += [(100, None, "en", 0), (101, "12 ! ½ ² ①", None, 0), (None, "the the", None, None), (102, "the " * 20_000, "en", 0), (102, "the", "en", 0)]
     docs = spark.createDataFrame(rows, schema)
     got = [tuple(r) for r in predict_languages(docs, learn_languages(docs)).where("doc_id >= 100 or doc_id is null").collect()]
     assert [(r[0], r[2]) for r in got] == [(100, "und"), (101, "und"), (None, "en"), (102, "en"), (102, "en")]
