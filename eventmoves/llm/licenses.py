@@ -5,7 +5,9 @@ Each match votes for a diagonal: its place in the text less its place in the tem
 A copied license puts all its votes on one diagonal, and words that were added or left
 out move the rest to a neighbouring one, so diagonals at most ``SHIFT`` apart are
 merged.  A span counts if its votes cover enough of the template and it isn't much longer.
-Phrases are short templates that must stand word by word.
+Phrases are short templates that must stand word by word.  ``license_texts`` holds whole
+license texts and notices, without the lines that name their holders; sentences stand for
+licenses that are too long to be copied along.
 
 Everything is DataFrame operations; only the templates, which are fixed, are broadcast.
 Rows with the same id and the same text give one row.  Null text has no words.
@@ -14,6 +16,7 @@ Rows with the same id and the same text give one row.  Null text has no words.
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +32,8 @@ PHRASES = [
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 ]
+#: Whole texts, by the label that is the file's name.
+TEXTS = [(path.stem, path.read_text().lower()) for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
 #: Sentences that identify a license when its name is missing.
 TEMPLATES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction"),
@@ -47,7 +52,7 @@ TEMPLATES = [
 def _template_runs(spark: SparkSession) -> DataFrame:
     """One row for each run of three words of each template."""
     rows = []
-    for number, (label, text) in enumerate([*PHRASES, *TEMPLATES]):
+    for number, (label, text) in enumerate([*PHRASES, *TEMPLATES, *TEXTS]):
         words = re.findall("[a-z0-9]+", text)
         rows += [(*words[i : i + 3], number, label, number < len(PHRASES), i, len(words)) for i in range(len(words) - 2)]
     columns = "t1 string, t2 string, t3 string, template int, label string, phrase boolean, place int, size int"
@@ -82,7 +87,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
     score = F.least(F.col("votes") / (F.col("size") - 2), F.lit(1.0))
     length = F.col("last") + 3 - F.col("first")
-    verified = F.when(F.col("phrase"), score == 1).otherwise((score >= COVERED) & (length <= F.col("size") + 2 * SHIFT))
+    verified = F.when(F.col("phrase"), score == 1).otherwise((score >= COVERED) & (length <= 1.1 * F.col("size") + 2 * SHIFT))
     found = F.when(F.col("template").isNotNull() & verified, F.struct("label", "phrase", "first", (F.col("last") + 2).alias("last"), score.alias("score")))
     return merged.groupBy(*text).agg(F.collect_list(found).alias("spans")).drop("version")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from eventmoves.llm.licenses import PHRASES, TEMPLATES, WORD, find_licenses
+from eventmoves.llm.licenses import PHRASES, TEMPLATES, TEXTS, WORD, find_licenses
 
 
 def test_phrases_equal_plain_python(spark):
@@ -39,6 +39,24 @@ def test_quoted_licenses(spark):
         assert not got[200 + i]
 
 
+def test_whole_texts_also_shortened_and_altered(spark):
+    """Copies between other words, as they are, without their last fifth, and with words changed here and there."""
+    rng = random.Random(2)
+    copies = {}
+    for i, (_, text) in enumerate(TEXTS):
+        words = text.upper().split()
+        altered = [w if rng.random() > 0.04 else rng.choice(["X", "", f"{w} X"]) for w in words]
+        for kind, own in enumerate((words, words[: len(words) * 4 // 5], altered)):
+            copies[10 * i + kind] = " ".join(["# copyright 2024 somebody #", *own, "# end"])
+    got = {r.doc_id: r.spans for r in find_licenses(spark.createDataFrame(list(copies.items()), "doc_id long, text string")).collect()}
+    whole = lambda spans: {s["label"] for s in spans if s["last"] - s["first"] > 60}
+    for i, (label, text) in enumerate(TEXTS):
+        for kind in range(3):
+            assert whole(got[10 * i + kind]) == {label}, (label, kind)
+        span, = (s for s in got[10 * i] if s["last"] - s["first"] > 60)
+        assert (span["first"], span["last"]) == (3, 2 + len(re.findall(WORD, text))) and span["score"] == 1
+
+
 def test_empty_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert find_licenses(spark.createDataFrame([], schema)).count() == 0
