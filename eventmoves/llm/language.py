@@ -17,7 +17,6 @@ and a repeated id is chosen for learning with all its rows or none.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,8 +40,17 @@ SIZE = 1 << 16
 REMEMBERED = 300_000
 TOGETHER = 200_000
 
-#: Runs of letters; signs such as ² are no letters, though they count as word characters.
-WORDS = re.compile(rf"[^\W_{''.join(c for c in map(chr, range(128, sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())}0-9]+")
+#: Runs of letters, and of signs such as ² that count as word characters.
+RUNS = re.compile(r"[^\W\d_]+")
+
+
+def has_letter(run: str) -> bool:
+    return run.isalpha() or any(map(str.isalpha, run))
+
+
+def lower_words(text: str | None) -> list[str]:
+    found = RUNS.findall(text.lower()) if text else []
+    return found if not text or text.isascii() else list(filter(has_letter, found))
 
 
 def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +123,7 @@ def fit(samples: list[tuple[str, str]]) -> Model:
     rng = np.random.default_rng(0)
     runs = []
     for text, lang in samples:
-        words = WORDS.findall(text.lower())
+        words = lower_words(text)
         if words:
             at = int(rng.integers(max(1, len(words) - RUN + 1)))
             runs.append((words[at : at + RUN], labels.index(lang)))
@@ -195,7 +203,7 @@ def word_probabilities(found: list[list[str]], lexicon: Lexicon) -> Iterator[tup
 def label_texts(texts: list[str | None], lexicon: Lexicon) -> list[np.ndarray]:
     """For each text, the expected number of its words in each language."""
     totals = np.zeros((len(texts), len(lexicon.model.labels)))
-    for part, found in word_probabilities([WORDS.findall(text.lower()) if text else [] for text in texts], lexicon):
+    for part, found in word_probabilities(list(map(lower_words, texts)), lexicon):
         totals[part] = found.sum(axis=0)
     return list(totals)
 
@@ -203,7 +211,7 @@ def label_texts(texts: list[str | None], lexicon: Lexicon) -> list[np.ndarray]:
 def label_words(texts: list[str | None], lexicon: Lexicon) -> list[list[tuple[str, int, int, int]]]:
     """For each text, its runs of words in one language: the language, the characters
     from and to which the run goes, and its number of words."""
-    places = [[m.span() for m in WORDS.finditer(text)] if text else [] for text in texts]
+    places = [[m.span() for m in RUNS.finditer(text) if has_letter(m[0])] if text else [] for text in texts]
     runs: list[list[tuple[str, int, int, int]]] = [[] for _ in texts]
     for part, found in word_probabilities([[text[a:b].lower() for a, b in own] for text, own in zip(texts, places)], lexicon):
         for column, i in enumerate(part.tolist()):
