@@ -13,15 +13,16 @@ is found where at most ``EDITS`` of them were replaced, added or left out.
   the largest distance, which the tests measure.
 * Candidates are verified by their exact edit distance.
 
-Benchmark items are taken in blocks of about ``BLOCK``, so their number isn't bounded
-by memory.  Items under ``MIN_WORDS`` words are too short to tell a leak from chance
-and match nothing.  Null text has no words.
+Items under ``MIN_WORDS`` words are too short for edits: they are found where all their
+words stand in a row.  Items without words, or null, match nothing.  Null text has no words.
+
+Benchmark items are taken in blocks of about ``BLOCK``.  Each block searches all documents
+and writes what it finds before the next begins, so memory holds one block at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmoves.llm.bytetext import BYTE_CODES, ODD, STEP_CODES, column_bytes, document_runs, mix, ranges, releasing, span_hashes, word_spans
+from eventmoves.session import scratch_path
 from eventmoves.sources.tables import read_table
 
 EDITS = 0.2
@@ -54,10 +56,13 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return span_hashes(LOWER_CODES[data], starts, ends), np.searchsorted(starts, offsets)
 
 
-def _runs(words: np.ndarray) -> np.ndarray:
-    """A hash of each three words in a row."""
-    n = max(0, len(words) - 2)
-    return mix(words[:n] * STEP_CODES[0] + words[1 : n + 1] * STEP_CODES[1] + words[2:])
+def _runs(words: np.ndarray, size: int = 3) -> np.ndarray:
+    """A hash of each ``size`` words in a row."""
+    n = max(0, len(words) - size + 1)
+    total = words[size - 1 :]
+    for k in range(size - 1):
+        total = total + words[k : n + k] * STEP_CODES[k]
+    return mix(total)
 
 
 _random = np.random.default_rng(9)
@@ -104,11 +109,18 @@ class ItemIndex:
 
     def __init__(self, ids: list[int], texts: list[str | None]):
         words, at = words_of(*column_bytes(pa.array(texts, pa.string())))
-        items = [(i, words[a:b]) for i, a, b in zip(ids, at, at[1:]) if b - a >= MIN_WORDS]
+        items = [(i, words[a:b]) for i, a, b in zip(ids, at, at[1:]) if b > a]
         self.ids = np.array([i for i, _ in items], np.int64)
         self.words = [w for _, w in items]
         self.sizes = np.array([len(w) for w in self.words], np.int64)
-        runs = [_runs(w) for w in self.words]
+        #: Hashes of the short items of each size, in order, and their numbers.
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in np.unique(self.sizes[self.sizes < MIN_WORDS]).tolist():
+            own = np.flatnonzero(self.sizes == size)
+            phrases = np.concatenate([_runs(self.words[k], size) for k in own])
+            order = np.argsort(phrases, kind="stable")
+            self.short[size] = phrases[order], own[order]
+        runs = [_runs(w) if len(w) >= MIN_WORDS else w[:0] for w in self.words]
         run = np.concatenate([*runs, np.zeros(0, np.uint64)])
         order = np.argsort(run, kind="stable")
         self.runs = run[order]
@@ -124,6 +136,22 @@ class ItemIndex:
             row[: len(own)] = own
         self.keys = table_keys(padded, self.sizes)
 
+    def phrases(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Document number, short item and the first place where all the item's words stand."""
+        for size, (phrases, items) in self.short.items():
+            runs = _runs(words, size)
+            entry = np.minimum(np.searchsorted(phrases, runs), len(phrases) - 1)
+            at = np.flatnonzero(phrases[entry] == runs)
+            doc = np.searchsorted(offsets, at, "right") - 1
+            inside = at + size <= offsets[doc + 1]
+            at, doc = at[inside], doc[inside]
+            # Items with equal words share the first entry, so each place counts once before they are listed.
+            pairs, place = np.unique(doc * len(phrases) + entry[at], return_index=True)
+            doc, first = np.divmod(pairs, len(phrases))
+            equal = np.searchsorted(phrases, phrases[first], "right") - first
+            start = at[place] - offsets[doc]
+            yield from zip(np.repeat(doc, equal).tolist(), items[ranges(first, equal)].tolist(), np.repeat(start, equal).tolist())
+
     def windows(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Document number, item, first word and words of each window; ``around`` words on either side come along."""
         runs = _runs(words)
@@ -168,6 +196,7 @@ def _search(index: ItemIndex):
 
         for a, b in document_runs(offsets):
             words, at = words_of(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+            best.update({(doc + a, item): (0, start) for doc, item, start in index.phrases(words, at)})
             doc, *rest = index.windows(words, at)
             waiting.append((doc + a, *rest))
             held += len(doc)
@@ -197,12 +226,12 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     wanted = items.select(F.col(item_id_col).cast("long").alias("item_id"), F.col(item_text_col).cast("string").alias("text")).distinct()
     blocks = wanted.count() // BLOCK + 1
-    found = []
+    path = scratch_path(docs.sparkSession, "items")
     for block in range(blocks):
         rows = wanted.where(F.expr(f"pmod(xxhash64(item_id, text), {blocks})") == block).collect()
         index = ItemIndex([r.item_id for r in rows], [r.text for r in rows])
-        found.append(texts.mapInArrow(releasing(_search(index)), MATCHES))
-    return reduce(DataFrame.union, found)
+        texts.mapInArrow(releasing(_search(index)), MATCHES).write.mode("append").parquet(path)
+    return docs.sparkSession.read.schema(MATCHES).parquet(path)
 
 
 def leaks_table(spark: SparkSession, data_dir: str) -> DataFrame:

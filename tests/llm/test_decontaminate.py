@@ -83,3 +83,46 @@ def test_blocks_of_items_and_empty_tables(spark, monkeypatch):
     got = sorted((r.doc_id, r.item_id, r.at_word, r.edits) for r in find_items(docs, wanted).collect())
     assert got == sorted([(k, k, 1, 0) for k in range(10)] * 2)
     assert find_items(docs.limit(0), wanted).count() == find_items(docs, wanted.limit(0)).count() == 0
+
+
+def least_edits(item: list[str], text: list[str]) -> int:
+    """The fewest edits between the item and any part of the text, by the plain recurrence."""
+    row = [0] * (len(text) + 1)
+    for i, x in enumerate(item, 1):
+        new = [i]
+        for j, y in enumerate(text, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
+        row = new
+    return min(row)
+
+
+def test_whole_result_against_every_pair(spark):
+    """Leaks with up to the largest number of edits, where they may stand at either end of a document."""
+    rng = random.Random(4)
+    items = [[word(rng) for _ in range(rng.randint(8, 30))] for _ in range(12)]
+    docs = [[word(rng) for _ in range(rng.randint(0, 30))] for _ in range(150)]
+    for i, words in enumerate(docs):
+        item = items[i % len(items)]
+        at = rng.choice([0, len(words), len(words) // 2])
+        words[at:at] = edited(item, rng.randint(0, len(item) // 5 + 2), rng)
+    expected = {(i, k): n for i, words in enumerate(docs) for k, item in enumerate(items) if (n := least_edits(item, words)) <= int(decontaminate.EDITS * len(item))}
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], f"{name} long, text string")
+    got = {(r.doc_id, r.item_id): r.edits for r in find_items(table(docs, "doc_id"), table(items, "item_id")).collect()}
+    assert got.keys() <= expected.keys() and len(got) >= 0.95 * len(expected) > 90
+    assert all(expected[pair] <= edits for pair, edits in got.items())
+
+
+def test_short_items_match_word_for_word(spark):
+    rng = random.Random(5)
+    items = ["a", "b a", "B, a!", "a b a", "c a b b a c a", "a a a a a a a", "d", "", None]
+    docs = [" ".join(rng.choice("abc") for _ in range(rng.randint(0, 12))) for _ in range(120)] + [None, "", "A-B-A", "ab a"]
+    words = lambda text: "".join(c.lower() if c.isalnum() else " " for c in text or "").split()
+    expected = set()
+    for i, text in enumerate(map(words, docs)):
+        for k, item in enumerate(map(words, items)):
+            places = [at for at in range(len(text) - len(item) + 1) if text[at : at + len(item)] == item]
+            if item and places:
+                expected.add((i, k, places[0], len(item), 0))
+    docs = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").repartition(3)
+    got = [tuple(r) for r in find_items(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()]
+    assert len(got) == len(expected) and set(got) == expected
