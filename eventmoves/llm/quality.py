@@ -33,6 +33,8 @@ WINDOW = 8
 #: A line is removed if more documents of its host hold it than this number and this share of the host.
 LINE_DOCS = 20
 LINE_SHARE = 0.02
+#: Parts into which the documents of a frequent line are split, since most of a host may hold it.
+PARTS = 16
 #: A document is rejected if less than this share of its words is left.
 MIN_LEFT = 0.3
 
@@ -130,9 +132,10 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .where(F.col("held_by") > LINE_DOCS)
         .join(hosts, "host")
         .where(F.col("held_by") > LINE_SHARE * F.col("docs"))
-        .select("host", "line")
+        .select("host", "line", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
     )
-    held = lines.join(frequent, ["host", "line"]).dropDuplicates(["doc_id", "host", "digest", "line"])
+    parts = lines.withColumn("part", F.pmod(F.xxhash64("doc_id", "digest"), F.lit(PARTS)).cast("int"))
+    held = parts.join(frequent, ["host", "line", "part"]).dropDuplicates(["doc_id", "host", "digest", "line"])
     removed = held.groupBy(F.col("doc_id").alias("of"), F.col("host").alias("at"), F.col("digest").alias("with"))
     removed = removed.agg(F.sum("words").alias("removed"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from eventmoves.llm.quality import quality_verdicts
+from eventmoves.llm.quality import LINE_DOCS, LINE_SHARE, quality_verdicts
 
 SCHEMA = "doc_id long, text string, source string, host string"
 
@@ -59,3 +59,28 @@ def test_empty_and_repeated_rows(spark):
     assert quality_verdicts(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(1, "a b", "x", None)] * 2 + [(None, None, None, None)]
     assert quality_verdicts(spark.createDataFrame(rows, SCHEMA)).count() == 3
+
+
+def test_line_rule_against_plain_python(spark):
+    """Every row's remaining words, with rows that share an id or have none."""
+    rng = random.Random(7)
+    pool = [" ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(rng.randint(1, 9))) for _ in range(60)]
+    rows = []
+    for i in range(600):
+        lines = [x for k, x in enumerate(pool) if rng.random() < 0.6 / (k + 1)] + [f"{rng.choice(pool)} {'xyz'[i % 3] * (i + 1)}"]
+        rows.append((None if i % 9 == 0 else i // 2, "\n".join(lines), "h" if i % 3 else "g", ""))
+    rows += rows[:50]
+    held, size = {}, {}
+    for _, text, host, _ in set(rows):
+        lines = text.split("\n")
+        size.setdefault(host, set()).add(tuple(sorted(lines)))
+        for line in lines:
+            held.setdefault((host, line), set()).add(tuple(sorted(lines)))
+    frequent = {key for key, docs in held.items() if len(docs) > max(LINE_DOCS, LINE_SHARE * len(size[key[0]]))}
+    expected = []
+    for i, text, host, _ in rows:
+        left = sum(len(x.split()) for x in text.split("\n") if (host, x) not in frequent)
+        expected.append((i or -1, len(text.split()), left))
+    got = [(r.doc_id or -1, r.n_words, r.n_left_words) for r in quality_verdicts(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()]
+    assert sorted(got) == sorted(expected)
+    assert 0 < len(frequent) < len(held)
