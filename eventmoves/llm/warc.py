@@ -6,12 +6,18 @@ record.  Of records with equal payloads, that with the least id is the response
 others are revisits that refer to it.  Records are put together again by joining the two,
 and every payload that is read is first verified against its digest.
 
+Each payload is compressed by itself before anything is shuffled, and stays so until its
+record is put together.  A payload that very many records share is joined to them in
+parts of about ``TOGETHER`` records.
+
 Null payloads are empty, null URIs are left out of the header.  Rows that repeat an id
 with the same payload are records of the same type.
 """
 
 from __future__ import annotations
 
+import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +26,28 @@ from eventmoves.sources.tables import read_table
 
 #: Payloads under this many bytes are stored as responses each time.
 MIN_BYTES = 0
+#: Records that are joined to one copy of their payload.
+TOGETHER = 1000
 RECORD_ID = "urn:page:"
 
 
+def _compress(payloads: pd.Series) -> pd.Series:
+    return payloads.map(zstandard.ZstdCompressor().compress)
+
+
+def _decompress(payloads: pd.Series) -> pd.Series:
+    """The payloads, null for bytes that can't be read."""
+    reader = zstandard.ZstdDecompressor()
+
+    def read(payload: bytes) -> bytes | None:
+        try:
+            return reader.decompress(payload)
+        except zstandard.ZstdError:
+            return None
+
+    return payloads.map(read)
+
+
 def base32_sha1(payload: Column) -> Column:
     """The SHA-1 in upper-case base32: every 5 hexadecimal digits are 4 digits to base 32."""
     digest = F.sha1(payload)
@@ -34,11 +59,12 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", uri_co
     """Writes a record for each page into a new archive; ``date`` is the time of the crawl."""
     pages = pages.select(F.col(id_col).alias("id"), F.col(uri_col).alias("uri"), F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload"))
     records = pages.select("id", "uri", F.sha2("payload", 256).alias("digest"), F.length("payload").alias("size"), base32_sha1(F.col("payload")).alias("sha1"))
-    firsts = records.groupBy("digest").agg(F.min("id").alias("first"))
+    firsts = records.groupBy("digest").agg(F.min("id").alias("first"), F.ceil(F.count("*") / TOGETHER).cast("int").alias("parts"))
     # The response's row brings the payload; where its id is repeated, one of its rows.
     key = lambda name: F.concat_ws(" ", "digest", F.col(name).cast("string")).alias("key")
-    holders = pages.withColumn("digest", F.sha2("payload", 256)).select(key("id"), "payload").join(firsts.select(key("first")), "key")
-    one_each = holders.dropDuplicates(["key"]).select(F.substring_index("key", " ", 1).alias("digest"), "payload")
+    compressed = F.pandas_udf(_compress, "binary")("payload").alias("payload")
+    holders = pages.withColumn("digest", F.sha2("payload", 256)).select(key("id"), compressed).join(firsts.select(key("first"), "parts"), "key")
+    one_each = holders.dropDuplicates(["key"]).select(F.substring_index("key", " ", 1).alias("digest"), "parts", "payload")
     one_each.write.parquet(f"{folder}/payloads")
 
     revisit = ~F.col("id").eqNullSafe(F.col("first")) & (F.col("size") >= min_bytes)
@@ -56,14 +82,20 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", uri_co
         line("Content-Length", F.when(revisit, F.lit(0)).otherwise(F.col("size")).cast("string")),
         F.lit("\r\n"),
     )
-    records.join(firsts, "digest").select(header.alias("header"), "digest").write.parquet(f"{folder}/headers")
+    part = F.pmod(F.xxhash64("id", "uri"), "parts").cast("int").alias("part")
+    records.join(firsts, "digest").select(header.alias("header"), "digest", part).write.parquet(f"{folder}/headers")
+
+
+def _verified(rows: DataFrame) -> DataFrame:
+    """The rows with their payloads as they were, once these match their digests."""
+    broken = F.raise_error(F.concat(F.lit("payload doesn't match its digest "), F.col("digest"))).cast("binary")
+    plain = rows.withColumn("payload", F.pandas_udf(_decompress, "binary")("payload"))
+    return plain.withColumn("payload", F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(broken))
 
 
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """``digest, payload`` of each distinct payload; fails on bytes that don't match their digest."""
-    stored = spark.read.parquet(f"{folder}/payloads")
-    broken = F.raise_error(F.concat(F.lit("payload doesn't match its digest "), F.col("digest")))
-    return stored.select("digest", F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(broken.cast("binary")).alias("payload"))
+    return _verified(spark.read.parquet(f"{folder}/payloads").select("digest", "payload"))
 
 
 def header_field(name: str) -> Column:
@@ -79,22 +111,27 @@ def _record_number(field: str) -> Column:
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """``record, payload``: each record as it stands in a WARC file, and the whole payload, also for revisits."""
     headers = spark.read.parquet(f"{folder}/headers")
+    stored = spark.read.parquet(f"{folder}/payloads")
+    copies = stored.select("digest", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "payload")
     body = F.when(header_field("WARC-Type") == "response", F.col("payload")).otherwise(F.lit(b""))
     record = F.concat(F.col("header").cast("binary"), body, F.lit(b"\r\n\r\n"))
-    return headers.join(read_payloads(spark, folder), "digest").select(record.alias("record"), "payload")
+    return _verified(headers.join(copies, ["digest", "part"])).select(record.alias("record"), "payload")
 
 
 def record_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each record's fields, with the length and digest of the payload that its header leads to.
+    """The fields of each record that is put together, with the length and digest of its payload.
 
-    Payloads are measured once each, before the join, and so aren't multiplied.
+    Fails on a record whose body isn't as long as its header says.
     """
-    facts = read_payloads(spark, folder).select("digest", F.length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"))
-    headers = spark.read.parquet(f"{folder}/headers")
-    return headers.join(facts, "digest").select(
+    header = F.concat(F.substring_index(F.col("record").cast("string"), "\r\n\r\n", 1), F.lit("\r\n"))
+    records = read_records(spark, folder).select(header.alias("header"), F.octet_length("record").alias("size"), "payload")
+    # a blank line ends the header, and two line ends follow the body
+    whole = F.octet_length("header") + 2 + header_field("Content-Length").cast("long") + 4 == F.col("size")
+    broken = F.raise_error(F.concat(F.lit("wrong length of record "), header_field("WARC-Record-ID"))).cast("long")
+    return records.select(
         _record_number("WARC-Record-ID").alias("page_id"),
-        "payload_bytes",
-        "payload_digest",
+        F.when(whole, F.octet_length("payload").cast("long")).otherwise(broken).alias("payload_bytes"),
+        base32_sha1(F.col("payload")).alias("payload_digest"),
         header_field("WARC-Type").alias("record_type"),
         _record_number("WARC-Refers-To").alias("refers_to"),
     )

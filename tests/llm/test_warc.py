@@ -7,7 +7,9 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from eventmoves.llm import warc
 from eventmoves.llm.warc import read_payloads, read_records, record_facts, write_archive
 
 SCHEMA = "page_id long, url string, html string, digest string"
@@ -51,3 +53,22 @@ def test_broken_payload_is_noticed(spark, tmp_path):
     spark.createDataFrame([("00", b"x")], "digest string, payload binary").write.parquet(f"{tmp_path}/d/payloads")
     with pytest.raises(Exception, match="doesn't match its digest"):
         read_payloads(spark, f"{tmp_path}/d").collect()
+
+
+def test_payload_shared_by_many_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "TOGETHER", 10)
+    rows = [(i, f"http://a/{i}", "shared" if i % 3 else f"own {i}", "x") for i in range(300)]
+    write_archive(spark.createDataFrame(rows, SCHEMA), f"{tmp_path}/e")
+    assert read_payloads(spark, f"{tmp_path}/e").count() == 101
+    got = {r.page_id: (r.payload_bytes, r.refers_to) for r in record_facts(spark, f"{tmp_path}/e").collect()}
+    assert got == {i: (len(text), 1 if i % 3 and i > 1 else None) for i, _, text, _ in rows}
+    assert read_records(spark, f"{tmp_path}/e").count() == 300
+
+
+def test_record_of_wrong_length_is_noticed(spark, tmp_path):
+    write_archive(spark.createDataFrame([(1, "u", "text", "x")], SCHEMA), f"{tmp_path}/f")
+    headers = spark.read.parquet(f"{tmp_path}/f/headers")
+    headers.withColumn("header", F.replace("header", F.lit("Content-Length: 4"), F.lit("Content-Length: 5"))).write.parquet(f"{tmp_path}/g/headers")
+    spark.read.parquet(f"{tmp_path}/f/payloads").write.parquet(f"{tmp_path}/g/payloads")
+    with pytest.raises(Exception, match="wrong length of record"):
+        record_facts(spark, f"{tmp_path}/g").collect()
