@@ -7,14 +7,18 @@ document with a smaller id, or earlier in the same one) is a repeat.
    bytes with the least hash in it.  Neighbouring windows mostly share a seed and
    form one context.  Equal windows have equal seeds, so contexts are compared
    only with others of the same seed.
-2. Of equal contexts all but the first are repeats.  A seed with one distinct
-   context needs no more work, unless it occurs more than once in it, as in
-   periodic text: then windows inside the context can be equal.
+2. Of equal contexts all but the first are repeats.  Each batch of documents keeps
+   its first one for the comparison and only reports the others.  A seed with one
+   distinct context needs no more work, unless it occurs more than once in it, as
+   in periodic text: then windows inside the context can be equal.
 3. The other contexts, a few hundredths of all, go through Burrows-Wheeler
    transforms.  A context becomes a string with its seed as one symbol.  Each
    shard of documents gets its transform; the transforms are merged by
    refining their interleave (see ``bwt``).  Rows with a common prefix as long as a
    window are equal windows, and all but the first of them are repeats.
+4. At the edge of a passage that very many documents share, a seed has a different
+   context in each of them.  Such a *crowded* seed isn't merged in one place: its
+   contexts are taken apart, and each window is compared as a context of its own.
 
 Rows that share an id count as one document, and a row with a null id is
 returned whole.  Null text is empty.
@@ -39,15 +43,18 @@ LENGTH = 100
 SEED = 64
 #: Windows that can share a seed, and so symbols of a window once its seed is one symbol.
 WIDTH = LENGTH - SEED + 1
-#: Added to a context's number of windows if its seed occurs more than once in it.
-TWICE = 128
+#: Distinct contexts of a seed that are merged together; a seed with more is crowded.
+CROWD = 100
+#: Added to a context's number of windows if its seed is crowded, if the seed occurs
+#: more than once in it, or if an equal context is known to come earlier.
+CROWDED, TWICE, AGAIN = 64, 128, 192
 #: Shards that the documents are dealt to for their transforms.
 SHARDS = 4
 #: Contexts merged at once; a seed's contexts always stay together.
 TOGETHER = 2000
 
 CONTEXTS = "bucket int, docs binary, starts binary, counts binary, seeds binary, contents binary"
-FOUND = "doc_id long, start int, count int, seed long"
+FOUND = "doc_id long, start int, count int, seed long, crowded boolean"
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -95,6 +102,50 @@ def _contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return doc, (starts - offsets[doc]).astype(np.int32), counts, seeds[starts], content
 
 
+def _again(doc: np.ndarray, start: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """Whether the same content also stands earlier; rows of the same id and place aren't earlier than each other."""
+    again = np.zeros(len(doc), bool)
+    order = np.argsort(content, kind="stable")
+    same = content[order[1:]] == content[order[:-1]]
+    order = order[np.append(same, False) | np.append(False, same)] if len(order) else order
+    order = order[np.lexsort((start[order], doc[order], content[order]))]
+    first = np.ones(len(order), bool)
+    first[1:] = content[order[1:]] != content[order[:-1]]
+    at = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))] if len(order) else order
+    again[order] = (doc[order] != doc[at]) | (start[order] != start[at])
+    return again
+
+
+def _dealt(doc: np.ndarray, start: np.ndarray, count: np.ndarray, seed: np.ndarray, content: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """The contexts of one batch, packed for the buckets in which they are compared.
+
+    A seed's contexts share a bucket.  Those known to be repeats, and all but one of a
+    crowded seed, need no comparison there and are spread by document.
+    """
+    again = _again(doc, start, content)
+    first = np.flatnonzero(~again)
+    _, one, group, size = np.unique(seed[first], return_index=True, return_inverse=True, return_counts=True)
+    crowded = first[size[group] > CROWD]
+    count = count.astype(np.uint8)
+    count[crowded] = count[crowded] % CROWDED + CROWDED
+    count[again] = count[again] % CROWDED + AGAIN
+    spread = again.copy()
+    spread[crowded] = True
+    spread[first[one]] = False
+    bucket = (mix(np.where(spread, doc.view(np.uint64), seed)) % np.uint64(buckets)).astype(np.uint16 if buckets < 1 << 16 else np.int64)
+    order = np.argsort(bucket, kind="stable")
+    found, edges = np.unique(bucket[order], return_index=True)
+    rows = []
+    for b, i in zip(found.tolist(), np.split(order, edges[1:])):
+        compared = i[~again[i]]
+        rows.append((b, _packed(doc[i]), _packed(start[i]), count[i].tobytes(), seed[compared].tobytes(), content[compared].tobytes()))
+    columns = list(zip(*rows))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
+        names=["bucket", "docs", "starts", "counts", "seeds", "contents"],
+    )
+
+
 def _list_contexts(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,58 +157,79 @@ def _list_contexts(buckets: int):
                 if offsets[b] - offsets[a] >= LENGTH:
                     doc, *rest = _contexts(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
                     parts.append((ids[a + doc], *rest))
-            if not parts:
-                continue
-            doc, start, count, seed, content = (np.concatenate(p) for p in zip(*parts))
-            bucket = (mix(seed) % np.uint64(buckets)).astype(np.uint16 if buckets < 1 << 16 else np.int64)
-            order = np.argsort(bucket, kind="stable")
-            found, first = np.unique(bucket[order], return_index=True)
-            rows = []
-            for b, i in zip(found.tolist(), np.split(order, first[1:])):
-                rows.append((b, _packed(doc[i]), _packed(start[i]), count[i].astype(np.uint8).tobytes(), seed[i].tobytes(), content[i].tobytes()))
-            if not rows:  # several documents, each shorter than a window
-                continue
-            columns = list(zip(*rows))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                names=["bucket", "docs", "starts", "counts", "seeds", "contents"],
-            )
+            if any(len(p[0]) for p in parts):  # several documents may each be shorter than a window
+                yield _dealt(*map(np.concatenate, zip(*parts)), buckets)
 
     return run
 
 
 def _compare_contexts(rows: pa.Table) -> pa.Table:
-    """Repeated contexts (seed null), and the first of each distinct context whose windows may have equals elsewhere or inside."""
+    """Repeated contexts (seed null), and the first of each distinct context whose windows may have equals elsewhere or inside.
+
+    Those of a crowded seed are marked so, and have no seed either.
+    """
     read = lambda name, kind: np.concatenate([np.frombuffer(b, kind) for b in rows[name].to_pylist()])
     count, seed, content = read("counts", np.uint8), read("seeds", np.uint64), read("contents", np.uint64)
     sizes = [len(b) for b in rows["counts"].to_pylist()]
     doc, start = _unpacked(rows["docs"].to_pylist(), sizes, np.int64), _unpacked(rows["starts"].to_pylist(), sizes, np.int32)
-    twice, count = count >= TWICE, count % TWICE
-    order = np.argsort(seed, kind="stable")
-    edge = np.flatnonzero(np.diff(seed[order], prepend=~seed[order[:1]]) != 0)
-    several = np.repeat(np.diff(np.append(edge, len(order))), np.diff(np.append(edge, len(order)))) > 1
-    order = order[several | twice[order]]
-    order = order[np.lexsort((start[order], doc[order], content[order], seed[order]))]
-    doc, start, count, seed, content = doc[order], start[order], count[order], seed[order], content[order]
-    n = len(order)
-    new_seed, new = np.ones(n, bool), np.ones(n, bool)
-    new_seed[1:] = seed[1:] != seed[:-1]
-    new[1:] = new_seed[1:] | (content[1:] != content[:-1])
-    group = np.cumsum(new_seed) - 1
-    mixed = new & ((np.bincount(group, new, minlength=1)[group] > 1) | twice[order]) if n else new
-    at = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-    again = ~new & ((doc != doc[at]) | (start != start[at]))  # a row of the same id and place isn't earlier
-    kept = mixed | again
+    kind, count = count // CROWDED * CROWDED, count % CROWDED
+    again = kind == AGAIN
+    compared = np.flatnonzero(~again)
+    again[compared] = _again(doc[compared], start[compared], content)
+    new = ~again[compared]
+    first, seed = compared[new], seed[new]
+    _, group, size = np.unique(seed, return_inverse=True, return_counts=True)
+    crowded = ((size > CROWD) | (np.bincount(group, kind[first] == CROWDED, len(size)) > 0))[group]
+    mixed = crowded | (size[group] > 1) | (kind[first] == TWICE)
+    repeats = np.flatnonzero(again)
+    listed = np.concatenate([repeats, first[mixed]])
+    crowded = np.concatenate([np.zeros(len(repeats), bool), crowded[mixed]])
+    seed = np.concatenate([np.zeros(len(repeats), np.uint64), seed[mixed]])
     return pa.table(
         {
-            "doc_id": doc[kept],
-            "start": start[kept],
-            "count": count[kept].astype(np.int32),
-            "seed": pa.array(seed[kept].view(np.int64), mask=again[kept]),
+            "doc_id": doc[listed],
+            "start": start[listed],
+            "count": count[listed].astype(np.int32),
+            "seed": pa.array(seed.view(np.int64), mask=again[listed] | crowded),
+            "crowded": crowded,
         }
     )
 
 
+def _listed(batch: pa.RecordBatch, offsets: np.ndarray, crowded: bool) -> tuple[np.ndarray, ...]:
+    """Row, start, number of windows and seed of the contexts listed beside each text."""
+    lists = batch.column(2)
+    of = np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths()))
+    items = lists.flatten()
+    start, count = np.asarray(items.field(0), np.int64), np.asarray(items.field(1), np.int64)
+    seed = np.asarray(items.field(2).fill_null(0), np.int64).view(np.uint64)
+    kept = np.asarray(items.field(2).is_null()) == crowded
+    kept &= offsets[of] + start + count + LENGTH - 1 <= offsets[of + 1]
+    return of[kept], start[kept], count[kept], seed[kept]
+
+
+def _list_windows(buckets: int):
+    """Each window of the crowded contexts as a context of its own, with its hash as its seed."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = column_bytes(batch.column(1))
+            ids = np.asarray(batch.column(0), np.int64)
+            of, start, count, _ = _listed(batch, offsets, crowded=True)
+            parts = []
+            for a in range(0, len(of), 4096):
+                part = slice(a, a + 4096)
+                size = count[part] + LENGTH - 1
+                hashes = gram_hashes(data[ranges(offsets[of[part]] + start[part], size)], SEED)
+                at = ranges(np.cumsum(size) - size, count[part])
+                window = mix(hashes[at] + mix(hashes[at + LENGTH - SEED]))
+                parts.append((np.repeat(ids[of[part]], count[part]), ranges(start[part], count[part]).astype(np.int32), np.ones(len(at), np.uint8), window, window))
+            if parts:
+                yield _dealt(*map(np.concatenate, zip(*parts)), buckets)
+
+    return run
+
+
 def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text around each mixed context's seed.
 
@@ -166,13 +238,7 @@ def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """
     for batch in batches:
         data, offsets = column_bytes(batch.column(1))
-        lists = batch.column(2)
-        of = np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths()))
-        items = lists.flatten()
-        start, count = np.asarray(items.field(0), np.int64), np.asarray(items.field(1), np.int64)
-        seed = np.asarray(items.field(2), np.int64).view(np.uint64)
-        inside = offsets[of] + start + count + LENGTH - 1 <= offsets[of + 1]
-        of, start, count, seed = of[inside], start[inside], count[inside], seed[inside]
+        of, start, count, seed = _listed(batch, offsets, crowded=False)
         grams = count + WIDTH - 1
         rows = []
         for a in range(0, len(of), 4096):
@@ -239,31 +305,36 @@ def _merge_group(doc: np.ndarray, start: np.ndarray, core: np.ndarray, before: p
     row_doc, row_start = np.concatenate(docs)[order], np.concatenate(starts)[order]
     interval = np.cumsum(common < WIDTH)
     whole = row_start >= 0
-    row_doc, row_start, interval = row_doc[whole], row_start[whole], interval[whole]
-    order = np.lexsort((row_start, row_doc, interval))
-    row_doc, row_start, interval = row_doc[order], row_start[order], interval[order]
-    first = np.ones(len(order), bool)
-    first[1:] = interval[1:] != interval[:-1]
-    at = np.maximum.accumulate(np.where(first, np.arange(len(order)), 0)) if len(order) else np.zeros(0, int)
-    again = (row_doc != row_doc[at]) | (row_start != row_start[at])
+    row_doc, row_start = row_doc[whole], row_start[whole]
+    again = _again(row_doc, row_start, interval[whole])
     return row_doc[again], row_start[again]
 
 
 def _merge_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-    if table is None or not table.num_rows:
+    """Merges contexts that come in order of their seeds, holding only those of a batch and the seed before it."""
+    held: pa.Table | None = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = pa.concat_tables([held, table]).combine_chunks() if held else table
+        seed = np.asarray(held["seed"], np.int64)
+        last = int(np.searchsorted(seed, seed[-1])) if len(seed) else 0
+        yield from _merge_seeds(held[:last])
+        held = held[last:]
+    if held is not None:
+        yield from _merge_seeds(held)
+
+
+def _merge_seeds(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    if not table.num_rows:
         return
-    table = table.combine_chunks()
     seed = np.asarray(table["seed"], np.int64)
-    order = np.argsort(seed, kind="stable")
-    new = np.flatnonzero(np.diff(seed[order], prepend=~seed[order[:1]]))
     cuts, last = [0], 0
-    for a in new.tolist():
+    for a in np.flatnonzero(np.diff(seed, prepend=seed[0])).tolist():
         if a - last >= TOGETHER:
             cuts.append(last := a)
-    for a, b in zip(cuts, [*cuts[1:], len(order)]):
-        part = table.take(order[a:b])
-        core = np.unique(seed[order[a:b]], return_inverse=True)[1].astype(np.uint16)
+    for a, b in zip(cuts, [*cuts[1:], len(seed)]):
+        part = table[a:b]
+        core = np.unique(seed[a:b], return_inverse=True)[1].astype(np.uint16)
         column = lambda name: part[name].combine_chunks()
         doc, start = _merge_group(np.asarray(part["doc_id"], np.int64), np.asarray(part["start"], np.int64), core, column("before"), column("after"))
         order_out = np.lexsort((start, doc))
@@ -289,14 +360,17 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     contexts.groupBy("bucket").applyInArrow(_compare_contexts, FOUND).write.parquet(path)
     found = spark.read.parquet(path)
     mixed = (
-        found.where("seed is not null")
+        found.where("seed is not null or crowded")
         .groupBy(F.col("doc_id").alias("of"))
         .agg(F.collect_list(F.struct("start", "count", "seed")).alias("items"))
     )
     cut = texts.join(mixed, F.col("doc_id") == F.col("of")).select("doc_id", "text", "items")
     strings = cut.mapInArrow(releasing(_cut_contexts), "doc_id long, start int, seed long, before binary, after binary")
-    partial = strings.repartition("seed").mapInArrow(releasing(_merge_contexts), "doc_id long, start int, count int")
-    return found.where("seed is null").select("doc_id", "start", "count").unionByName(partial)
+    partial = strings.repartition("seed").sortWithinPartitions("seed").mapInArrow(releasing(_merge_contexts), "doc_id long, start int, count int")
+    windows = cut.where(F.exists("items", lambda item: item.seed.isNull())).mapInArrow(releasing(_list_windows(buckets)), CONTEXTS)
+    single = windows.groupBy("bucket").applyInArrow(_compare_contexts, FOUND)
+    whole = found.where("seed is null and not crowded").unionByName(single)
+    return whole.select("doc_id", "start", "count").unionByName(partial)
 
 
 def _cut(data: bytes, windows: list[dict] | None) -> tuple[list[list[int]], bytes]:

@@ -50,6 +50,18 @@ def test_equals_brute_force(spark):
     assert cut == {i: None if texts[i] is None else t.decode(errors="ignore") for i, t in got.items()}
 
 
+def test_crowded_seeds_equal_brute_force(spark):
+    """A passage in most documents, with other text on both sides, beside exact copies."""
+    rng = random.Random(4)
+    passage = " ".join("".join(rng.choice("abcdef") for _ in range(5)) for _ in range(40))
+    side = lambda: "".join(rng.choice("xy ") for _ in range(rng.randint(0, 60)))
+    texts = {i: side() + passage + side() for i in range(400)} | {1000 + i: passage[:150] * 3 for i in range(50)}
+    texts |= {2000 + i: t for i, t in random_texts(5).items()}
+    df, expected = spark.createDataFrame(list(texts.items()), "doc_id long, text string"), brute_force(texts)
+    for parts in (6, 1):  # crowded over all batches only, and within one
+        assert {r.doc_id: bytes(r.kept) for r in remove_repeats(df.repartition(parts)).collect()} == expected
+
+
 def test_different_text_whose_hashes_agree_in_half_their_bits(spark):
     """Made-up notices that differ in one word, chosen so that the lower 32 bits of their contexts' hashes are equal."""
     notice = "All rights reserved. Please ask before you copy this page. No. ( {} wrote the lines above."
