@@ -21,21 +21,25 @@ def window_sizes(prices: DataFrame, days: int) -> DataFrame:
 def relative_sizes(prices: DataFrame, days: int) -> DataFrame:
     """Highest over lowest close, less 1, of the ``days`` calendar days that start at each price.
 
-    Output: ``quote, end, size``, ``end`` being the last of these days.
+    Output: the prices with ``end, size``, ``end`` being the last of these days.
     """
     ahead = Window.partitionBy("quote").orderBy(F.unix_date("date")).rangeBetween(0, days - 1)
-    return prices.select("quote", F.date_add("date", days - 1).alias("end"), (F.max("close").over(ahead) / F.min("close").over(ahead) - 1).alias("size"))
+    return prices.select("*", F.date_add("date", days - 1).alias("end"), (F.max("close").over(ahead) / F.min("close").over(ahead) - 1).alias("size"))
 
 
 def typical_before(events: DataFrame, sizes: DataFrame, days: int) -> DataFrame:
     """The events with the ``typical`` size of their stock's windows that ended in the ``days`` before.
 
     It is the geometric mean of 1 plus each size, less 1, which a few large windows move little.
+    Each event is paired with the windows before it; a running mean over the whole history
+    would add up as many windows again for every day, most of them without an event.
     """
-    rows = events.withColumn("end", F.date_sub("relDate", 1)).unionByName(sizes, allowMissingColumns=True)
-    order = Window.partitionBy("quote").orderBy(F.unix_date("end")).rangeBetween(1 - days, 0)
-    typical = F.exp(F.avg(F.log1p("size")).over(order)) - 1
-    return rows.withColumn("typical", typical).where("relDate is not null").drop("end", "size")
+    dated = events.where("relDate is not null")
+    past = sizes.select(F.col("quote").alias("_quote"), "end", "size")
+    before = F.col("end").between(F.date_sub("relDate", days), F.date_sub("relDate", 1))
+    pairs = dated.select("quote", "relDate").distinct().join(past, F.col("quote").eqNullSafe(F.col("_quote")) & before)
+    means = pairs.groupBy("_quote", F.col("relDate").alias("_day")).agg((F.exp(F.avg(F.log1p("size"))) - 1).alias("typical"))
+    return dated.join(means, F.col("quote").eqNullSafe(F.col("_quote")) & (F.col("relDate") == F.col("_day")), "left").drop("_quote", "_day")
 
 
 def share_below(rows: DataFrame, sizes: DataFrame, values: list[str], kept: list[str]) -> DataFrame:

@@ -19,6 +19,7 @@ from eventmoves.plans.inputs import profile_prices, profile_releases, typed_pric
 from eventmoves.plans.profiles import EXTREMA, SPAN
 from eventmoves.plans.reports import event_moves
 from eventmoves.plans.trend import flagship, trend_report
+from eventmoves.session import written
 from eventmoves.sources import tables
 from eventmoves.sources.release_pages import page_tables, table_rows
 
@@ -120,10 +121,12 @@ def release_move_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     day, start = as_date(as_of), as_date(as_of).replace(year=as_date(as_of).year - 1, month=1, day=1)
     prices = adjusted_history(tables.daily_prices(spark, data_dir)).where(F.col("date") <= F.lit(day)).select("quote", "date", F.col("adjClose").alias("close"))
     releases = typed_releases(spark, data_dir).where(F.col("releaseDate") >= F.lit(start)).select("quote", "qtr", F.col("releaseDate").alias("relDate"))
-    sizes = studies.relative_sizes(prices, EXTREMA.days).where(F.col("end") <= F.lit(day))
-    typical = studies.typical_before(releases, sizes, history_days)
+    # Written, so that the steps below don't each adjust the whole price history again.
+    sized = written(studies.relative_sizes(prices, EXTREMA.days), "window_sizes")
+    sizes = sized.where(F.col("end") <= F.lit(day))
+    typical = studies.typical_before(releases, sizes.where(F.col("end") >= F.date_sub(F.lit(start), history_days)), history_days)
     others = sizes.where(F.col("end") < F.lit(start)).agg(F.exp(F.avg(F.log1p("size"))).alias("all")).first()["all"] or 1.0
-    after = event_window_join(releases, prices, EXTREMA.days).where(F.col("side") == AFTER).where(F.date_add("relDate", EXTREMA.days) <= F.lit(day))
+    after = event_window_join(releases, sized.where(F.col("date") > F.lit(start)), EXTREMA.days).where(F.col("side") == AFTER).where(F.date_add("relDate", EXTREMA.days) <= F.lit(day))
     actual = after.groupBy("quote", "qtr", "relDate").agg((F.max("close") / F.min("close") - 1).alias("actual"))
     return typical.join(actual, ["quote", "qtr", "relDate"], "left").select(
         "quote", "qtr", "relDate", "actual", F.coalesce("typical", F.lit(others - 1)).alias("predicted")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 from collections import defaultdict
 
 import pytest
 
 from eventmoves.operators.history import adjusted_history, compare_prices, price_gaps, price_versions
-from eventmoves.operators.studies import event_study, share_below, window_sizes
+from eventmoves.operators.studies import event_study, relative_sizes, share_below, typical_before, window_sizes
 from eventmoves.plans import studies, trend
 from tests.conftest import rows_of
 
@@ -108,6 +109,34 @@ def test_event_study_equals_plain_python(spark):
         assert row.cumExcess == pytest.approx(sum(sum(v) / len(v) for (q, j), v in found.items() if q == qtr and j <= k))
 
 
+def test_typical_sizes_average_only_windows_before_events(spark, capsys):
+    rng = random.Random(4)
+    closes = {(q, n): rng.uniform(5, 9) for q in ("A", "B", None) for n in range(60) if rng.random() < 0.7}
+    events = [(q, rng.randint(1, 2), day(rng.randrange(-5, 80))) for q in ("A", "B", "C", None) for _ in range(8)]
+    events += events[:2] + [("A", 1, None)]
+    prices = spark.createDataFrame([(q, day(n), c) for (q, n), c in closes.items()], "quote string, date date, close double")
+    sizes = spark.createDataFrame(relative_sizes(prices, 5).collect(), "quote string, date date, close double, end date, size double")
+    typical = typical_before(spark.createDataFrame(events, "quote string, qtr int, relDate date"), sizes, 10)
+    expected = []
+    for quote, qtr, date in events[:-1]:
+        past = []
+        for q, n in closes:
+            if q == quote and date - dt.timedelta(10) <= day(n + 4) < date:
+                ahead = [closes[q, m] for m in range(n, n + 5) if (q, m) in closes]
+                past.append(max(ahead) / min(ahead))
+        expected.append((str(quote), qtr, date, round(math.prod(past) ** (1 / len(past)) - 1, 9) if past else None))
+    got = [(str(r.quote), r.qtr, r.relDate, r.typical if r.typical is None else round(r.typical, 9)) for r in typical.collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+    # A frame over the history would be summed anew for each of its days.
+    typical.explain()
+    assert "Window" not in capsys.readouterr().out
+
+
+def test_forecast_adjusts_the_price_history_once(spark, sf_small):
+    files = studies.release_move_forecast(spark, sf_small).inputFiles()
+    assert any("earnings_releases" in f for f in files) and not any("daily_prices" in f for f in files)
+
+
 def test_forecast_beats_one_size_for_all(spark, data_root):
     rows = studies.release_move_forecast(spark, f"{data_root}/sf0.1").collect()
     assert all(r.predicted >= 0 for r in rows) and len({(r.quote, r.qtr, r.relDate) for r in rows}) == len(rows)
